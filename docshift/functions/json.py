@@ -37,7 +37,8 @@ def is_json_null(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    """True for a JSON object (a cast to an empty struct only checks the kind)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def as_array(v: Column) -> Column:
@@ -62,20 +63,26 @@ def json_type(v: Column) -> Column:
     )
 
 
-def fits(v: Column, dtype: T.DataType) -> Column:
-    """True when the present variant ``v`` has the shape of ``dtype`` (JSON null always fits)."""
+def fits(v: Column, dtype: T.DataType, depth: int = 8) -> Column:
+    """True when the present variant ``v`` has the shape of ``dtype`` (JSON null always fits).
+
+    Containers are checked ``depth`` levels down: below that only their kind
+    (object or array) is checked and their contents are cast leniently.
+    Each level is a higher-order function evaluated per element, so a small
+    depth keeps validation cheap on large documents.
+    """
     if isinstance(dtype, T.StructType):
-        checks = [F.lit(True)]
-        for f in dtype.fields:
-            sub = field(v, f.name)
-            checks.append(sub.isNull() | fits(sub, f.dataType))
         shape = is_object(v)
-        for c in checks:
-            shape = shape & c
+        if depth > 1:
+            for f in dtype.fields:
+                sub = field(v, f.name)
+                shape = shape & (sub.isNull() | fits(sub, f.dataType, depth - 1))
         return is_json_null(v) | shape
     if isinstance(dtype, T.ArrayType):
         arr = as_array(v)
-        return is_json_null(v) | (arr.isNotNull() & F.forall(arr, lambda e: fits(e, dtype.elementType)))
+        if depth <= 1:
+            return is_json_null(v) | arr.isNotNull()
+        return is_json_null(v) | F.coalesce(F.forall(arr, lambda e: fits(e, dtype.elementType, depth - 1)), F.lit(False))
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return is_json_null(v) | (
             kind(v).isin(*INTEGER_KINDS) & F.try_variant_get(v, "$", dtype.simpleString()).isNotNull()
@@ -99,10 +106,16 @@ def typed(v: Column, dtype: T.DataType) -> Column:
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
-def first_misfit(v: Column, struct: T.StructType) -> Column:
-    """Name of the first top-level field of ``struct`` whose value does not fit, else NULL."""
+def first_misfit(v: Column, struct: T.StructType, depth: int = 3) -> Column:
+    """Name of the first top-level field of ``struct`` whose value does not fit, else NULL.
+
+    With the default depth a field's own kind, its elements' kind and their
+    scalar fields are checked (for a sale body: ``bus`` is an array of
+    objects whose ``id`` is an integer, ``tech_histo`` an array of objects
+    with an integer ``code``); deeper levels are cast leniently.
+    """
     out = F.lit(None).cast("string")
     for f in reversed(struct.fields):
         sub = field(v, f.name)
-        out = F.when(sub.isNotNull() & ~fits(sub, f.dataType), F.lit(f.name)).otherwise(out)
+        out = F.when(sub.isNotNull() & ~fits(sub, f.dataType, depth), F.lit(f.name)).otherwise(out)
     return out

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from docshift.operators import changes as C
 from docshift.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from docshift.plans.common import attach, run_database
-from docshift.sources.feed import action_or_unknown, distinct_changes, parse_changes
+from docshift.session import materialize
+from docshift.sources.feed import action_or_unknown, distinct_changes, parse_feed, quarantined_changes, valid_changes
 from docshift.sources.tables import read_table
 
 
@@ -19,14 +20,18 @@ def doc_changes(spark: SparkSession, root: str) -> DataFrame:
 def parse_change_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Valid changes as typed partial documents; invalid rows are written to a quarantine table."""
     db = run_database(spark)
-    valid, quarantined = parse_changes(doc_changes(spark, root))
-    quarantined.write.format("parquet").saveAsTable(f"{db}.change_quarantine")
-    return valid
+    parsed = materialize(parse_feed(doc_changes(spark, root)))
+    quarantined_changes(parsed).write.format("parquet").saveAsTable(f"{db}.change_quarantine")
+    return valid_changes(parsed)
 
 
 def merge_feed(base: DataFrame, feed: DataFrame):
-    """Return ``(replica_after, rejected)`` for the whole feed applied to ``base`` in event order."""
-    valid, quarantined = parse_changes(feed)
+    """Return ``(replica_after, rejected)`` for the whole feed applied to ``base`` in event order.
+
+    The feed is parsed once and checkpointed, as both results read it.
+    """
+    parsed = materialize(parse_feed(feed))
+    valid, quarantined = valid_changes(parsed), quarantined_changes(parsed)
     after, conditional = C.apply_changes(base, valid)
     rejected = quarantined.select("change_id", "_id", F.col("action"), "event_ts", "reason").unionByName(conditional)
     return after, rejected

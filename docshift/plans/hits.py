@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docshift.plans.common import run_database
+from docshift.session import materialize
 from docshift.sources import hits as H
 from docshift.sources.store import Collection
 from docshift import schema as S
@@ -18,7 +19,8 @@ def hit_lines(spark: SparkSession, root: str) -> DataFrame:
 def json_hits_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the export into a typed collection keyed by ``_id``; unfit lines go to quarantine."""
     db = run_database(spark)
-    docs, quarantined = H.load_hits(hit_lines(spark, root))
+    parsed = materialize(H.parse_hits(hit_lines(spark, root)))
+    docs, quarantined = H.latest_per_id(H.typed_hits(parsed)), H.hit_quarantine(parsed)
     quarantined.write.format("parquet").saveAsTable(f"{db}.hit_quarantine")
     coll = Collection(spark, f"{db}.sale_import")
     coll.create(S.SALE_DOC)

@@ -33,6 +33,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Later plans read the checkpointed rows instead of recomputing them, and a
+    lost executor cannot take them away.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -58,30 +58,49 @@ def classify(feed: DataFrame) -> DataFrame:
     )
 
 
-def typed_changes(classified: DataFrame) -> DataFrame:
-    """Valid changes as typed partial documents, with ``has_<field>`` naming the fields the body sets."""
+def parse_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One frame with every change: its ``reason`` (NULL when valid) and, for valid ones, the typed body.
+
+    The JSON body is parsed and checked once here; keep this frame (or
+    checkpoint it) when both the valid changes and the quarantine are needed.
+    Columns: change_id, _id, action (normalised), raw_action, event_ts,
+    ingest_ts, body, reason, the body fields and ``has_<field>`` flags.
+    """
+    rows = distinct_changes(feed) if dedupe else feed
+    classified = classify(rows)
     v = F.col("_body")
     doc = J.typed(v, S.SALE_BODY)
+    valid = F.col("reason").isNull()
     cols = [
         "change_id",
         "_id",
         F.col("action_n").alias("action"),
+        F.col("action").alias("raw_action"),
         "event_ts",
+        "ingest_ts",
+        "body",
+        "reason",
     ]
-    cols += [doc[f].alias(f) for f in BODY_FIELDS]
-    cols += [J.field(v, f).isNotNull().alias(f"has_{f}") for f in BODY_FIELDS]
-    return classified.where(F.col("reason").isNull()).select(*cols)
+    cols += [F.when(valid, doc[f]).alias(f) for f in BODY_FIELDS]
+    cols += [(valid & J.field(v, f).isNotNull()).alias(f"has_{f}") for f in BODY_FIELDS]
+    return classified.select(*cols)
 
 
-def quarantine(classified: DataFrame) -> DataFrame:
-    """Invalid rows with their reason."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        "change_id", "_id", "action", "event_ts", "ingest_ts", "body", "reason"
+def valid_changes(parsed: DataFrame) -> DataFrame:
+    """Valid changes as typed partial documents, with ``has_<field>`` naming the fields the body sets."""
+    return parsed.where(F.col("reason").isNull()).select(
+        "change_id", "_id", "action", "event_ts", *BODY_FIELDS, *[f"has_{f}" for f in BODY_FIELDS]
+    )
+
+
+def quarantined_changes(parsed: DataFrame) -> DataFrame:
+    """Invalid rows with their reason, as delivered."""
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "change_id", "_id", F.col("raw_action").alias("action"), "event_ts", "ingest_ts", "body", "reason"
     )
 
 
 def parse_changes(feed: DataFrame, dedupe: bool = True):
     """Return ``(valid, quarantined)`` for a change feed."""
-    rows = distinct_changes(feed) if dedupe else feed
-    classified = classify(rows)
-    return typed_changes(classified), quarantine(classified)
+    parsed = parse_feed(feed, dedupe)
+    return valid_changes(parsed), quarantined_changes(parsed)

@@ -44,26 +44,43 @@ def classify_hits(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_hit", J.parse(F.col("line"))).withColumn("_src", src).withColumn("reason", reason)
 
 
-def typed_hits(classified: DataFrame) -> DataFrame:
-    """Valid hits as sale documents, with their ``line_no``."""
+def parse_hits(lines: DataFrame) -> DataFrame:
+    """One frame per line: ``reason`` (NULL when valid) and, for valid lines, the typed document.
+
+    Each line is parsed and checked once; keep or checkpoint this frame when
+    both the documents and the quarantine are needed.
+    """
+    classified = classify_hits(lines)
     doc = J.typed(F.col("_src"), S.SALE_BODY)
-    return classified.where(F.col("reason").isNull()).select(
-        F.try_variant_get(F.col("_hit"), "$._id", "string").alias("_id"),
-        *[doc[f].alias(f) for f in S.SALE_BODY.fieldNames()],
+    valid = F.col("reason").isNull()
+    return classified.select(
         "line_no",
+        "shard",
+        "line",
+        "reason",
+        F.when(valid, F.try_variant_get(F.col("_hit"), "$._id", "string")).alias("_id"),
+        *[F.when(valid, doc[f]).alias(f) for f in S.SALE_BODY.fieldNames()],
     )
 
 
-def hit_quarantine(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select("line_no", "shard", "line", "reason")
+def typed_hits(parsed: DataFrame) -> DataFrame:
+    """Valid hits as sale documents, with their ``line_no``."""
+    return parsed.where(F.col("reason").isNull()).select(*S.SALE_COLUMNS, "line_no")
+
+
+def hit_quarantine(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select("line_no", "shard", "line", "reason")
+
+
+def latest_per_id(docs: DataFrame) -> DataFrame:
+    """One document per ``_id``: the one from the greatest ``line_no``."""
+    return resolve_by_key(docs, "_id", ["line_no"], S.SALE_COLUMNS + ["line_no"]).select(*S.SALE_COLUMNS)
 
 
 def load_hits(lines: DataFrame):
     """Return ``(documents, quarantined)``; a repeated ``_id`` keeps the line with the greatest ``line_no``."""
-    classified = classify_hits(lines)
-    docs = typed_hits(classified)
-    latest = resolve_by_key(docs, "_id", ["line_no"], S.SALE_COLUMNS + ["line_no"])
-    return latest.select(*S.SALE_COLUMNS), hit_quarantine(classified)
+    parsed = parse_hits(lines)
+    return latest_per_id(typed_hits(parsed)), hit_quarantine(parsed)
 
 
 def duplicate_ids(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.operators.changes import change_extremes, fold_into
-from docshift.sources.feed import classify, quarantine, typed_changes
+from docshift.sources.feed import parse_feed, quarantined_changes, valid_changes
 from docshift.sources.store import Collection
 from docshift.streaming.sources import run_to_end
 
@@ -37,14 +37,14 @@ def append_new(spark: SparkSession, table: str, rows: DataFrame, key: str) -> No
 def run_feed_merge(changes: DataFrame, base: DataFrame, replica: Collection, rejects_table: str, checkpoint: str) -> None:
     """Consume the change stream ``changes`` into ``replica``; ``base`` is the replica before the stream."""
     spark = changes.sparkSession
-    classified = classify(changes)
+    parsed = parse_feed(changes, dedupe=False)
 
     def save_rejects(batch: DataFrame, batch_id: int) -> None:
-        append_new(spark, rejects_table, quarantine(batch), "change_id")
+        append_new(spark, rejects_table, quarantined_changes(batch), "change_id")
 
-    run_to_end(classified.writeStream.foreachBatch(save_rejects), f"{checkpoint}/rejects")
+    run_to_end(parsed.writeStream.foreachBatch(save_rejects), f"{checkpoint}/rejects")
 
-    extremes = change_extremes(typed_changes(classified))
+    extremes = change_extremes(valid_changes(parsed))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docshift import schema as S
 from docshift.operators.split import resolve_by_key
-from docshift.sources.hits import classify_hits, hit_quarantine, typed_hits
+from docshift.sources.hits import hit_quarantine, parse_hits, typed_hits
 from docshift.sources.store import Collection
 from docshift.streaming.feed_merge import append_new
 from docshift.streaming.sources import run_to_end
@@ -27,9 +27,9 @@ def run_hits_ingest(lines: DataFrame, docs: Collection, quarantine_table: str, c
     spark = lines.sparkSession
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_hits(batch)
-        append_new(spark, quarantine_table, hit_quarantine(classified), LINE)
-        incoming = typed_hits(classified).select(*S.SALE_COLUMNS, LINE)
+        parsed = parse_hits(batch)
+        append_new(spark, quarantine_table, hit_quarantine(parsed), LINE)
+        incoming = typed_hits(parsed)
         merged = incoming if not docs.exists() else docs.read().unionByName(incoming)
         docs.commit(resolve_by_key(merged, "_id", [LINE], S.SALE_COLUMNS + [LINE]))
 
