@@ -20,7 +20,8 @@ def change_feed_stream_merge(spark: SparkSession, root: str, max_files: int | No
     base = attach(spark, db, "replica_base", root, "replica_docs").read()
     replica = attach(spark, db, "replica_docs", root)
     changes = table_stream(spark, root, "doc_changes", max_files)
-    run_feed_merge(changes, base, replica, f"{db}.change_rejects", run_folder(spark, "feed_merge"))
+    rejects = Collection(spark, f"{db}.change_rejects")
+    run_feed_merge(changes, base, replica, rejects, run_folder(spark, "feed_merge"))
     return replica.read()
 
 
@@ -36,7 +37,8 @@ def stream_json_hits_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the raw export as a stream into a typed collection with quarantine."""
     db = run_database(spark)
     docs = Collection(spark, f"{db}.sale_import")
-    run_hits_ingest(table_stream(spark, root, "hit_lines"), docs, f"{db}.hit_quarantine", run_folder(spark, "hits_ingest"))
+    quarantine = Collection(spark, f"{db}.hit_quarantine")
+    run_hits_ingest(table_stream(spark, root, "hit_lines"), docs, quarantine, run_folder(spark, "hits_ingest"))
     return documents(docs)
 
 

@@ -12,8 +12,7 @@ Invalid rows go to a side table keyed by ``change_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from docshift.operators.changes import change_extremes, fold_into
 from docshift.sources.feed import parse_feed, quarantined_changes, valid_changes
@@ -21,26 +20,27 @@ from docshift.sources.store import Collection
 from docshift.streaming.sources import run_to_end
 
 
-def append_new(spark: SparkSession, table: str, rows: DataFrame, key: str) -> None:
-    """Append the rows of ``rows`` whose ``key`` the table lacks (creating it on first use).
+def append_new(side: Collection, rows: DataFrame, key: str) -> None:
+    """Add to the side collection the rows of ``rows`` whose ``key`` it lacks.
 
-    A replayed micro-batch finds its rows present and adds nothing.
+    The side collection's next generation is written from its current one
+    plus the new rows, so a replayed micro-batch finds its rows present and
+    adds nothing.
     """
     fresh = rows.dropDuplicates([key])
-    if spark.catalog.tableExists(table):
-        fresh = fresh.join(spark.table(table).select(key), key, "left_anti")
-        fresh.select(*spark.table(table).columns).write.insertInto(table)
+    if side.exists():
+        current = side.read()
+        side.commit(current.unionByName(fresh.join(current.select(key), key, "left_anti")))
     else:
-        fresh.write.format("parquet").saveAsTable(table)
+        side.commit(fresh)
 
 
-def run_feed_merge(changes: DataFrame, base: DataFrame, replica: Collection, rejects_table: str, checkpoint: str) -> None:
+def run_feed_merge(changes: DataFrame, base: DataFrame, replica: Collection, rejects: Collection, checkpoint: str) -> None:
     """Consume the change stream ``changes`` into ``replica``; ``base`` is the replica before the stream."""
-    spark = changes.sparkSession
     parsed = parse_feed(changes, dedupe=False)
 
     def save_rejects(batch: DataFrame, batch_id: int) -> None:
-        append_new(spark, rejects_table, quarantined_changes(batch), "change_id")
+        append_new(rejects, quarantined_changes(batch), "change_id")
 
     run_to_end(parsed.writeStream.foreachBatch(save_rejects), f"{checkpoint}/rejects")
 

@@ -10,7 +10,6 @@ replayed batch therefore changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docshift import schema as S
 from docshift.operators.split import resolve_by_key
@@ -22,13 +21,12 @@ from docshift.streaming.sources import run_to_end
 LINE = "line_no"
 
 
-def run_hits_ingest(lines: DataFrame, docs: Collection, quarantine_table: str, checkpoint: str) -> None:
-    """Consume the stream of export ``lines`` into ``docs`` (with its ``line_no``) and the quarantine."""
-    spark = lines.sparkSession
+def run_hits_ingest(lines: DataFrame, docs: Collection, quarantine: Collection, checkpoint: str) -> None:
+    """Consume the stream of export ``lines`` into ``docs`` (with its ``line_no``) and ``quarantine``."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_hits(batch)
-        append_new(spark, quarantine_table, hit_quarantine(parsed), LINE)
+        append_new(quarantine, hit_quarantine(parsed), LINE)
         incoming = typed_hits(parsed)
         merged = incoming if not docs.exists() else docs.read().unionByName(incoming)
         docs.commit(resolve_by_key(merged, "_id", [LINE], S.SALE_COLUMNS + [LINE]))
