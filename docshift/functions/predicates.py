@@ -58,5 +58,9 @@ def holds_version(history: Column, code: int) -> Column:
 
 
 def in_time_range(ts: Column, start, end) -> Column:
-    """``start <= ts < end``; a NULL ``ts`` never matches."""
-    return is_true((ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp")))
+    """``start <= ts < end``; a NULL ``ts`` never matches.
+
+    Written without ``coalesce`` so the optimizer can push the bounds into
+    the Parquet scan; the explicit NULL test keeps the result two-valued.
+    """
+    return ts.isNotNull() & (ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))

@@ -1,6 +1,8 @@
 """Approximate summaries sized to bound work, with the error they guarantee.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``),
+* distinct counts: the DataSketches HLL sketch (``hll_sketch_agg``), exact
+  while a group is small (its sparse mode keeps the hashes) and within about
+  1.04 / sqrt(2^lg_k) relative error beyond; sketches of groups merge,
 * quantiles: Greenwald-Khanna (``percentile_approx``),
 * heavy hitters: a mergeable top-m summary per partition.
 
@@ -78,8 +80,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float, slack: float) -> DataFr
     )
 
 
-def approx_distinct(col: str, rsd: float = 0.01):
-    return F.approx_count_distinct(col, rsd).cast("double")
+def approx_distinct(col: str, lg_k: int = 14):
+    """Estimated distinct count of ``col``; lg_k 14 has about 0.8 % standard error."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
 
 
 def approx_quantiles(col, qs: list[float], accuracy: int = 10000):

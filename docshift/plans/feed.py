@@ -72,7 +72,7 @@ def approx_distinct_changed_docs(spark: SparkSession, root: str) -> DataFrame:
     rows = distinct_changes(doc_changes(spark, root)).where(F.col("event_ts").isNotNull())
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("event_ts")) / F.lit(86400)).cast("int"))
     return rows.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("changes"), approx_distinct("_id", 0.01).alias("docs_est")
+        F.count(F.lit(1)).alias("changes"), approx_distinct("_id", 14).alias("docs_est")
     )
 
 

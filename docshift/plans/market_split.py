@@ -71,7 +71,7 @@ def split_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_split_ids(spark: SparkSession, root: str) -> DataFrame:
     """Children with a new id (exact) and an estimate of their distinct new ids (HyperLogLog++)."""
     children = X.market_children(sale_docs(spark, root)).where(F.col("new_id").isNotNull())
-    return children.agg(F.count(F.lit(1)).alias("children"), approx_distinct("new_id", 0.005).alias("distinct_est"))
+    return children.agg(F.count(F.lit(1)).alias("children"), approx_distinct("new_id", 16).alias("distinct_est"))
 
 
 def split_counts(docs: DataFrame) -> DataFrame:
