@@ -33,9 +33,14 @@ def field(v: Column, name: str) -> Column:
 
 
 def is_json_null(v: Column) -> Column:
+    """True for a JSON null; false for any other value and for an absent (SQL NULL) one."""
     return F.is_variant_null(v)
 
 
+def absent_or_null(v: Column) -> Column:
+    return v.isNull() | F.is_variant_null(v)
+
+
 def is_object(v: Column) -> Column:
     """True for a JSON object (a cast to an empty struct only checks the kind)."""
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
@@ -63,41 +68,45 @@ def json_type(v: Column) -> Column:
     )
 
 
+def _allowed(v: Column, kinds: list[str]) -> Column:
+    """True when ``v`` is absent, JSON null, or a scalar of one of ``kinds``."""
+    return F.coalesce(kind(v).isin(*kinds, "VOID"), F.lit(True))
+
+
 def fits(v: Column, dtype: T.DataType, depth: int = 8) -> Column:
-    """True when the present variant ``v`` has the shape of ``dtype`` (JSON null always fits).
+    """True when the variant ``v`` is absent, JSON null, or has the shape of ``dtype``.
 
     Containers are checked ``depth`` levels down: below that only their kind
     (object or array) is checked and their contents are cast leniently.
     Each level is a higher-order function evaluated per element, so a small
-    depth keeps validation cheap on large documents.
+    depth keeps validation cheap on large documents.  Every value is looked
+    up once per check, which keeps the generated code small.
     """
     if isinstance(dtype, T.StructType):
         shape = is_object(v)
         if depth > 1:
             for f in dtype.fields:
-                sub = field(v, f.name)
-                shape = shape & (sub.isNull() | fits(sub, f.dataType, depth - 1))
-        return is_json_null(v) | shape
+                shape = shape & fits(field(v, f.name), f.dataType, depth - 1)
+        return absent_or_null(v) | shape
     if isinstance(dtype, T.ArrayType):
         arr = as_array(v)
-        if depth <= 1:
-            return is_json_null(v) | arr.isNotNull()
-        return is_json_null(v) | F.coalesce(F.forall(arr, lambda e: fits(e, dtype.elementType, depth - 1)), F.lit(False))
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return is_json_null(v) | (
-            kind(v).isin(*INTEGER_KINDS) & F.try_variant_get(v, "$", dtype.simpleString()).isNotNull()
-        )
+        shape = arr.isNotNull()
+        if depth > 1:
+            shape = shape & F.forall(arr, lambda e: fits(e, dtype.elementType, depth - 1))
+        return absent_or_null(v) | shape
+    if isinstance(dtype, T.LongType):
+        return _allowed(v, INTEGER_KINDS)
+    if isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
+        return _allowed(v, INTEGER_KINDS) & (absent_or_null(v) | F.try_variant_get(v, "$", dtype.simpleString()).isNotNull())
     if isinstance(dtype, T.StringType):
-        return is_json_null(v) | (kind(v) == F.lit("STRING"))
+        return _allowed(v, ["STRING"])
     if isinstance(dtype, T.BooleanType):
-        return is_json_null(v) | (kind(v) == F.lit("BOOLEAN"))
+        return _allowed(v, ["BOOLEAN"])
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return is_json_null(v) | kind(v).isin(*INTEGER_KINDS) | kind(v).startswith("DECIMAL") | kind(v).isin(
-            "DOUBLE", "FLOAT"
-        )
+        return absent_or_null(v) | kind(v).isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | kind(v).startswith("DECIMAL")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         text = F.try_variant_get(v, "$", "string")
-        return is_json_null(v) | ((kind(v) == F.lit("STRING")) & F.try_to_timestamp(text).isNotNull())
+        return _allowed(v, ["STRING"]) & (absent_or_null(v) | F.try_to_timestamp(text).isNotNull())
     raise TypeError(f"no JSON shape rule for {dtype.simpleString()}")
 
 
@@ -116,6 +125,5 @@ def first_misfit(v: Column, struct: T.StructType, depth: int = 3) -> Column:
     """
     out = F.lit(None).cast("string")
     for f in reversed(struct.fields):
-        sub = field(v, f.name)
-        out = F.when(sub.isNotNull() & ~fits(sub, f.dataType, depth), F.lit(f.name)).otherwise(out)
+        out = F.when(~fits(field(v, f.name), f.dataType, depth), F.lit(f.name)).otherwise(out)
     return out

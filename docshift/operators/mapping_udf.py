@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from docshift.session import spread
+
 from docshift.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -37,7 +39,7 @@ def map_documents(
                 out.append({n: result.get(n) for n in names})
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return docs.mapInArrow(run, schema)
+    return spread(docs).mapInArrow(run, schema)
 
 
 def count_first_locale_images(doc: dict, key: str) -> dict:

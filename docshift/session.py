@@ -33,14 +33,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+def materialize(df, purpose: str = "stage"):
+    """Compute ``df`` once into Parquet under the shared folder and return a reader of the result.
 
-    Later plans read the checkpointed rows instead of recomputing them, and a
-    lost executor cannot take them away.
+    Later plans read the written rows instead of recomputing them, and a
+    lost executor cannot take them away.  (A reliable ``checkpoint()`` would
+    compute the plan twice, once to count and once to save.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df):
+    """Spread ``df`` over at least as many partitions as there are cores, before CPU-heavy work.
+
+    A small input file is read as one partition, which would leave JSON
+    parsing or a Python function to a single task.  Inputs that already
+    have enough partitions (any large input) are returned unchanged.
+    Streams are always spread, as a micro-batch may come from one file.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def run_id() -> str:

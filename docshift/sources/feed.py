@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docshift import schema as S
 from docshift.functions import json as J
+from docshift.session import materialize, spread
 
 ACTIONS = ["index", "create", "update"]
 UNKNOWN_ACTION = "unknown"
@@ -41,19 +42,22 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """Add ``action_n`` (normalised), the parsed ``_body`` VARIANT and ``reason`` (NULL when valid)."""
-    body = J.parse(F.col("body"))
-    misfit = J.first_misfit(F.col("_body"), S.SALE_BODY)
+    """Add ``action_n`` (normalised), the parsed ``_body`` VARIANT and ``reason`` (NULL when valid).
+
+    The parse and the shape check each get their own column, so each runs
+    once per row however often later expressions refer to it.
+    """
     reason = (
         F.when(~F.coalesce(F.col("action_n").isin(*ACTIONS), F.lit(False)), F.lit(REASON_BAD_ACTION))
         .when(F.col("event_ts").isNull(), F.lit(REASON_NO_EVENT_TIME))
         .when(F.col("body").isNull(), F.lit(REASON_NO_BODY))
         .when(F.col("_body").isNull() | ~J.is_object(F.col("_body")), F.lit(REASON_NOT_OBJECT))
-        .when(misfit.isNotNull(), F.concat(F.lit("bad field "), misfit))
+        .when(F.col("_misfit").isNotNull(), F.concat(F.lit("bad field "), F.col("_misfit")))
     )
     return (
         feed.withColumn("action_n", normal_action(F.col("action")))
-        .withColumn("_body", body)
+        .withColumn("_body", J.parse(F.col("body")))
+        .withColumn("_misfit", J.first_misfit(F.col("_body"), S.SALE_BODY))
         .withColumn("reason", reason)
     )
 
@@ -66,11 +70,11 @@ def parse_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: change_id, _id, action (normalised), raw_action, event_ts,
     ingest_ts, body, reason, the body fields and ``has_<field>`` flags.
     """
-    rows = distinct_changes(feed) if dedupe else feed
-    classified = classify(rows)
+    rows = distinct_changes(feed) if dedupe else spread(feed)
     v = F.col("_body")
-    doc = J.typed(v, S.SALE_BODY)
     valid = F.col("reason").isNull()
+    classified = classify(rows).withColumn("_doc", F.when(valid, J.typed(v, S.SALE_BODY)))
+    doc = F.col("_doc")
     cols = [
         "change_id",
         "_id",
@@ -81,7 +85,7 @@ def parse_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
         "body",
         "reason",
     ]
-    cols += [F.when(valid, doc[f]).alias(f) for f in BODY_FIELDS]
+    cols += [doc[f].alias(f) for f in BODY_FIELDS]
     cols += [(valid & J.field(v, f).isNotNull()).alias(f"has_{f}") for f in BODY_FIELDS]
     return classified.select(*cols)
 
@@ -101,6 +105,11 @@ def quarantined_changes(parsed: DataFrame) -> DataFrame:
 
 
 def parse_changes(feed: DataFrame, dedupe: bool = True):
-    """Return ``(valid, quarantined)`` for a change feed."""
-    parsed = parse_feed(feed, dedupe)
+    """Return ``(valid, quarantined)`` for a change feed, parsed once into staged Parquet.
+
+    Filtering the parsed frame on ``reason`` directly would let the optimizer
+    push the whole check below the parse and run it twice; reading both
+    results from the staged rows avoids that.
+    """
+    parsed = materialize(parse_feed(feed, dedupe), "parsed_feed")
     return valid_changes(parsed), quarantined_changes(parsed)

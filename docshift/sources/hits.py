@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from docshift import schema as S
 from docshift.functions import json as J
 from docshift.operators.split import resolve_by_key
+from docshift.session import materialize, spread
 
 from docshift.udf import ship_by_value
 
@@ -34,14 +35,19 @@ def classify_hits(lines: DataFrame) -> DataFrame:
     hit = F.col("_hit")
     src = J.field(hit, "_source")
     doc_id = J.field(hit, "_id")
-    misfit = J.first_misfit(F.col("_src"), S.SALE_BODY)
+    misfit = F.col("_misfit")
     reason = (
         F.when(hit.isNull() | ~J.is_object(hit), F.lit(REASON_NOT_JSON))
         .when(doc_id.isNull() | (J.kind(doc_id) != F.lit("STRING")), F.lit(REASON_NO_ID))
         .when(F.col("_src").isNull() | ~J.is_object(F.col("_src")), F.lit(REASON_NO_SOURCE))
         .when(misfit.isNotNull(), F.concat(F.lit("bad field _source."), misfit))
     )
-    return lines.withColumn("_hit", J.parse(F.col("line"))).withColumn("_src", src).withColumn("reason", reason)
+    return (
+        spread(lines).withColumn("_hit", J.parse(F.col("line")))
+        .withColumn("_src", src)
+        .withColumn("_misfit", J.first_misfit(F.col("_src"), S.SALE_BODY))
+        .withColumn("reason", reason)
+    )
 
 
 def parse_hits(lines: DataFrame) -> DataFrame:
@@ -50,16 +56,16 @@ def parse_hits(lines: DataFrame) -> DataFrame:
     Each line is parsed and checked once; keep or checkpoint this frame when
     both the documents and the quarantine are needed.
     """
-    classified = classify_hits(lines)
-    doc = J.typed(F.col("_src"), S.SALE_BODY)
     valid = F.col("reason").isNull()
+    classified = classify_hits(lines).withColumn("_doc", F.when(valid, J.typed(F.col("_src"), S.SALE_BODY)))
+    doc = F.col("_doc")
     return classified.select(
         "line_no",
         "shard",
         "line",
         "reason",
         F.when(valid, F.try_variant_get(F.col("_hit"), "$._id", "string")).alias("_id"),
-        *[F.when(valid, doc[f]).alias(f) for f in S.SALE_BODY.fieldNames()],
+        *[doc[f].alias(f) for f in S.SALE_BODY.fieldNames()],
     )
 
 
@@ -79,7 +85,7 @@ def latest_per_id(docs: DataFrame) -> DataFrame:
 
 def load_hits(lines: DataFrame):
     """Return ``(documents, quarantined)``; a repeated ``_id`` keeps the line with the greatest ``line_no``."""
-    parsed = parse_hits(lines)
+    parsed = materialize(parse_hits(lines), "parsed_hits")
     return latest_per_id(typed_hits(parsed)), hit_quarantine(parsed)
 
 
@@ -144,7 +150,7 @@ def source_path_types(texts: pd.Series) -> pd.Series:
 def schema_conflicts(lines: DataFrame) -> DataFrame:
     """Field paths under ``_source`` whose non-null JSON type varies between lines."""
     hit = J.parse(F.col("line"))
-    objects = lines.where(J.is_object(hit)).select(
+    objects = spread(lines).where(J.is_object(hit)).select(
         "line_no", F.trim(F.col("line"), F.lit(J.WHITESPACE)).alias("text")
     )
     pairs = objects.select("line_no", F.explode(source_path_types(F.col("text"))).alias("pt"))

@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from docshift.operators.changes import change_extremes, fold_into
+from docshift.session import materialize
 from docshift.sources.feed import parse_feed, quarantined_changes, valid_changes
 from docshift.sources.store import Collection
-from docshift.streaming.sources import run_to_end
+from docshift.streaming.sources import once_per_batch, run_to_end
 
 
 def append_new(side: Collection, rows: DataFrame, key: str) -> None:
@@ -35,16 +36,37 @@ def append_new(side: Collection, rows: DataFrame, key: str) -> None:
         side.commit(fresh)
 
 
-def run_feed_merge(changes: DataFrame, base: DataFrame, replica: Collection, rejects: Collection, checkpoint: str) -> None:
-    """Consume the change stream ``changes`` into ``replica``; ``base`` is the replica before the stream."""
-    parsed = parse_feed(changes, dedupe=False)
+def parse_into(parsed_folder: str, rejects: Collection):
+    """``foreachBatch`` function: parse raw feed rows once, keep rejects aside, land valid changes.
+
+    The batch is parsed as one batch plan written straight to Parquet, so the
+    JSON work runs once per row.  Valid changes land in ``parsed_folder``
+    under a name fixed by the batch id, so a replayed batch rewrites its own
+    file instead of adding another.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = materialize(parse_feed(batch, dedupe=False), "parsed_feed_batch")
+        append_new(rejects, quarantined_changes(parsed), "change_id")
+        valid_changes(parsed).write.mode("overwrite").parquet(f"{parsed_folder}/batch={batch_id}")
 
-    def save_rejects(batch: DataFrame, batch_id: int) -> None:
-        append_new(rejects, quarantined_changes(batch), "change_id")
+    return handle
 
-    run_to_end(parsed.writeStream.foreachBatch(save_rejects), f"{checkpoint}/rejects")
 
-    extremes = change_extremes(valid_changes(parsed))
+def run_feed_merge(changes: DataFrame, base: DataFrame, replica: Collection, rejects: Collection, checkpoint: str) -> None:
+    """Consume the change stream ``changes`` into ``replica``; ``base`` is the replica before the stream.
+
+    Two checkpointed hops: raw rows are parsed into a folder of valid typed
+    changes (and a side collection of rejects); that folder is streamed into
+    the per-document aggregation whose updates are folded over ``base``.
+    """
+    spark = changes.sparkSession
+    parsed_folder = f"{checkpoint}/parsed"
+    run_to_end(changes.writeStream.foreachBatch(parse_into(parsed_folder, rejects)), f"{checkpoint}/parse")
+    schema = valid_changes(parse_feed(spark.createDataFrame([], changes.schema), dedupe=False)).schema
+    typed = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(parsed_folder)
+    extremes = change_extremes(typed)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("_id")
@@ -52,4 +74,4 @@ def run_feed_merge(changes: DataFrame, base: DataFrame, replica: Collection, rej
         current = replica.read()
         replica.commit(current.join(ids, "_id", "left_anti").unionByName(folded))
 
-    run_to_end(extremes.writeStream.outputMode("update").foreachBatch(fold), f"{checkpoint}/fold")
+    run_to_end(extremes.writeStream.outputMode("update").foreachBatch(once_per_batch(fold)), f"{checkpoint}/fold")

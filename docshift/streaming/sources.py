@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from docshift.session import run_folder
+
 
 def folder_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
                   max_files: int | None = None) -> DataFrame:
@@ -26,6 +28,33 @@ def table_stream(spark: SparkSession, root: str, table: str, max_files: int | No
     return folder_stream(spark, root, schema, f"{table}.parquet", max_files)
 
 
+def once_per_batch(fn, purpose: str = "micro_batch"):
+    """Wrap a ``foreachBatch`` function so the micro-batch is computed once, however often ``fn`` uses it.
+
+    The batch is written to a fresh folder under the shared root, ``fn``
+    reads it from there, and the folder, made by this call, is removed
+    afterwards.  (Caching the batch of a stateful query is not reliable.)
+    """
+
+    def run(batch, batch_id):
+        spark = batch.sparkSession
+        folder = run_folder(spark, f"{purpose}_{batch_id}")
+        batch.write.parquet(folder)
+        try:
+            fn(spark.read.parquet(folder), batch_id)
+        finally:
+            remove_own_folder(spark, folder)
+
+    return run
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder``, which the caller created in this run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Start a stream writer on everything available now and wait for it to finish."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docshift.sources.feed import action_or_unknown
 from docshift.sources.store import Collection
-from docshift.streaming.sources import run_to_end
+from docshift.streaming.sources import once_per_batch, run_to_end
 
 WINDOW = "15 minutes"
 
@@ -43,7 +43,7 @@ def run_windowed_counts(changes: DataFrame, counts: Collection, checkpoint: str,
             counts.commit(batch)
 
     stream = per_document_counts(changes, redelivery_horizon)
-    run_to_end(stream.writeStream.outputMode("update").foreachBatch(mirror), checkpoint)
+    run_to_end(stream.writeStream.outputMode("update").foreachBatch(once_per_batch(mirror)), checkpoint)
 
 
 def window_totals(per_doc: DataFrame) -> DataFrame:
