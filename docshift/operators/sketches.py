@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshift.session import materialize
 from docshift.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -63,21 +64,16 @@ def heavy_hitters(df: DataFrame, key: str, share: float, slack: float) -> DataFr
     summaries = df.select(F.col(key).cast("string")).mapInArrow(
         local_top_counts(key, m), f"{key} string, cnt bigint, bound bigint, rows bigint"
     )
-    per_part = summaries.withColumn("_part", F.spark_partition_id())
-    totals = per_part.where(F.col(key).isNull()).agg(
-        F.sum("rows").alias("n"), F.sum("bound").alias("all_bounds")
-    )
-    cand = per_part.where(F.col(key).isNotNull()).groupBy(key).agg(
+    # At most m + 1 rows per partition: staged once, then read twice.
+    staged = materialize(summaries, "heavy_hitter_summaries")
+    totals = staged.where(F.col(key).isNull()).agg(F.sum("rows").alias("n"), F.sum("bound").alias("b")).first()
+    n, all_bounds = int(totals["n"] or 0), int(totals["b"] or 0)
+    cand = staged.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.sum("cnt").alias("kept"), F.sum("bound").alias("own_bounds")
     )
-    est = F.col("kept") + F.col("all_bounds") - F.col("own_bounds")
+    est = F.col("kept") + F.lit(all_bounds) - F.col("own_bounds")
     mid = share - slack / 2.0
-    return (
-        cand.join(F.broadcast(totals), how="inner", on=F.lit(True))
-        .withColumn("est", est)
-        .where(F.col("est") >= F.lit(mid) * F.col("n"))
-        .select(key, "est")
-    )
+    return cand.withColumn("est", est).where(F.col("est") >= F.lit(mid * n)).select(key, "est")
 
 
 def approx_distinct(col: str, lg_k: int = 14):

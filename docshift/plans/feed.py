@@ -90,3 +90,21 @@ def approx_hot_docs(spark: SparkSession, root: str, share: float = 0.01, slack:
     """Documents receiving at least ``share`` of all distinct changes, with an upper count estimate."""
     rows = distinct_changes(doc_changes(spark, root)).select("_id")
     return heavy_hitters(rows, "_id", share, slack)
+
+
+def feed_delay_profile(spark: SparkSession, root: str, late_after_s: int = 2 * 3600) -> DataFrame:
+    """Per UTC day of arrival: changes, late changes, and the mean and largest arrival delay in seconds.
+
+    Redelivered copies count once; rows without an event time are left out.
+    Used to choose the lateness limit and redelivery horizon of the streams.
+    """
+    rows = distinct_changes(doc_changes(spark, root)).where(F.col("event_ts").isNotNull())
+    micros = F.unix_micros("ingest_ts") - F.unix_micros("event_ts")
+    delay = micros / F.lit(1_000_000)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ingest_ts")) / F.lit(86400)).cast("int"))
+    return rows.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(delay > F.lit(late_after_s)).alias("late_changes"),
+        (F.avg(micros) / F.lit(1_000_000)).alias("mean_delay_s"),
+        F.floor(F.max(delay)).cast("long").alias("max_delay_s"),
+    )

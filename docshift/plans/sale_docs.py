@@ -141,3 +141,24 @@ def store_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_sale(spark: SparkSession, root: str) -> Collection:
     return attach(spark, run_database(spark), "sale_docs", root)
+
+
+DRIFT_FIELDS = ["id", "bus", "tech_histo", "updated_at"]
+
+
+def replica_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per top-level field, how many documents present in both collections differ in it.
+
+    ``bus`` is compared without the replica's ``nr_of_images``; NULL equals
+    only NULL and arrays compare in order.  Sizes a backfill before running it.
+    """
+    src = sale_docs(spark, root).select("_id", *[F.col(f).alias(f"s_{f}") for f in DRIFT_FIELDS])
+    rep = replica_docs(spark, root).withColumn("bus", F.transform("bus", lambda b: b.dropFields("nr_of_images")))
+    rep = rep.select("_id", *[F.col(f).alias(f"r_{f}") for f in DRIFT_FIELDS])
+    both = src.join(rep, "_id")
+    counts = both.agg(
+        F.count(F.lit(1)).alias("compared"),
+        *[F.count_if(~F.col(f"s_{f}").eqNullSafe(F.col(f"r_{f}"))).alias(f) for f in DRIFT_FIELDS],
+    )
+    rows = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("differing")) for f in DRIFT_FIELDS])
+    return counts.select("compared", F.explode(rows).alias("d")).select("d.field", F.col("compared").alias("docs_compared"), F.col("d.differing").alias("docs_differing"))

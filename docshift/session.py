@@ -13,6 +13,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def recommended_conf(executor_cores_total: int, input_bytes: int) -> dict[str, str]:
+    """Session settings for running the jobs at scale.
+
+    Shuffle partitions are sized to about 128 MiB of input each (at least two
+    per core); adaptive execution then coalesces small partitions, splits
+    skewed join partitions and turns a join into a broadcast only when the
+    measured size of a side is below the threshold.
+    """
+    target = 128 * 1024 * 1024
+    partitions = max(2 * executor_cores_total, input_bytes // target)
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(target),
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints, as named by the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)

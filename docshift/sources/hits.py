@@ -90,7 +90,10 @@ def load_hits(lines: DataFrame):
 
 
 def duplicate_ids(lines: DataFrame) -> DataFrame:
-    """Ids found on two or more lines that are JSON objects with a string ``_id``, and their distinct texts."""
+    """Ids found on two or more lines that are JSON objects with a string ``_id``, and their distinct texts.
+
+    Texts are compared by their SHA-256 digest, so only digests are shuffled.
+    """
     text = F.trim(F.col("line"), F.lit(J.WHITESPACE))
     hit = J.parse(F.col("line"))
     doc_id = J.field(hit, "_id")
@@ -102,7 +105,7 @@ def duplicate_ids(lines: DataFrame) -> DataFrame:
     ).where(F.col("_id").isNotNull())
     return (
         keyed.groupBy("_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("text").alias("variants"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(F.sha2("text", 256)).alias("variants"))
         .where(F.col("lines") >= 2)
     )
 

@@ -46,10 +46,19 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return ("F", round(v, 3), v)
     return v
 
 
+def close(a, b) -> bool:
+    """Equality of normalised values, with floats compared to a relative 1e-9."""
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if len(a) == 3 and a[:1] == ("F",) and b[:1] == ("F",):
+            return math.isclose(a[2], b[2], rel_tol=1e-9, abs_tol=1e-9)
+        return all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def spark_rows(df):
     cols = df.columns
     return sorted((tuple(norm(r[c]) for c in cols) for r in df.collect()), key=repr), cols
@@ -68,4 +77,4 @@ def assert_same(df, con, sql: str):
     right = duck_rows(con, sql, cols)
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
     for a, b in zip(left, right):
-        assert a == b, f"first difference:\nspark {a}\nsql   {b}"
+        assert close(a, b), f"first difference:\nspark {a}\nsql   {b}"
