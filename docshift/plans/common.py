@@ -28,6 +28,15 @@ def run_database(spark: SparkSession) -> str:
     return new_run_database(spark)
 
 
-def attach(spark: SparkSession, db: str, name: str, root: str, table: str | None = None) -> Collection:
-    """Attach the store table ``table`` (default ``name``) as collection ``db.name``."""
-    return Collection(spark, f"{db}.{name}").attach(table_path(root, table or name))
+def key_buckets(spark: SparkSession) -> int:
+    """Bucket count for collections merged by ``_id``: the session's shuffle partition count."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def attach(spark: SparkSession, db: str, name: str, root: str, table: str | None = None, bucketed: bool = True) -> Collection:
+    """Attach the store table ``table`` (default ``name``) as collection ``db.name``.
+
+    Generations the jobs commit are bucketed by ``_id`` unless ``bucketed`` is False.
+    """
+    buckets = key_buckets(spark) if bucketed else None
+    return Collection(spark, f"{db}.{name}", buckets).attach(table_path(root, table or name))

@@ -25,9 +25,17 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def write_table(df: DataFrame, name: str) -> None:
-    """Write ``df`` as a new Parquet catalog table; fails if ``name`` exists."""
-    df.write.format("parquet").saveAsTable(name)
+def write_table(df: DataFrame, name: str, buckets: int | None = None, key: str = "_id") -> None:
+    """Write ``df`` as a new Parquet catalog table; fails if ``name`` exists.
+
+    With ``buckets``, rows are hash-bucketed and sorted by ``key``, so a later
+    join or aggregation on ``key`` reads this table already partitioned and
+    only the other side is shuffled.
+    """
+    writer = df.write.format("parquet")
+    if buckets and key in df.columns:
+        writer = writer.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name)
 
 
 def append_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
@@ -58,9 +66,11 @@ def view_target(spark: SparkSession, alias: str) -> str | None:
 class Collection:
     """A keyed document collection ``name`` (a qualified view name) and its generations."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, buckets: int | None = None):
+        """``buckets``: write generations hash-bucketed by ``_id`` into this many buckets."""
         self.spark = spark
         self.name = name
+        self.buckets = buckets
 
     def exists(self) -> bool:
         return table_exists(self.spark, self.name)
@@ -93,7 +103,7 @@ class Collection:
         """
         gen = self._new_generation_name()
         try:
-            write_table(rows, gen)
+            write_table(rows, gen, self.buckets)
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {gen}")
             raise
