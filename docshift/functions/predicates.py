@@ -27,6 +27,13 @@ def shares_token(text: Column, query: str) -> Column:
     return F.coalesce(F.arrays_overlap(F.array_distinct(tokens(text)), wanted), F.lit(False))
 
 
+def matches(text: Column, query: str, analyzed: bool = True) -> Column:
+    """Field match: shared word tokens for analysed text, exact NULL-safe equality otherwise."""
+    if analyzed:
+        return shares_token(text, query)
+    return text.eqNullSafe(F.lit(query))
+
+
 def is_true(cond: Column) -> Column:
     """Two-valued view of ``cond``: NULL counts as false."""
     return F.coalesce(cond, F.lit(False))

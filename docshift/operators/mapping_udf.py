@@ -42,6 +42,40 @@ def map_documents(
     return spread(docs).mapInArrow(run, schema)
 
 
+def split_documents(
+    docs: DataFrame, fn: Callable[[dict, str], list], schema: T.StructType, key: str = "_id"
+) -> DataFrame:
+    """Apply ``fn`` returning a list of child documents; one output row per child.
+
+    Each child is keyed by its own ``_id`` if set, else by its ``id`` as
+    text; ``parent_id`` and the 0-based ``pos`` in the returned list are added.
+    The parent itself is not written.
+    """
+    out_schema = T.StructType(
+        [T.StructField("parent_id", T.StringType()), T.StructField("pos", T.IntegerType())]
+        + [T.StructField(f.name, f.dataType, True) for f in schema.fields]
+    )
+    arrow_schema = to_arrow_schema(out_schema)
+    names = schema.fieldNames()
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for doc in batch.to_pylist():
+                for pos, child in enumerate(fn(dict(doc), doc[key]) or []):
+                    child = dict(child)
+                    own = child.get(key)
+                    if own is None and child.get("id") is not None:
+                        own = str(child["id"])
+                    child[key] = own
+                    row = {n: child.get(n) for n in names}
+                    row.update(parent_id=doc[key], pos=pos)
+                    out.append(row)
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+
+    return spread(docs).mapInArrow(run, out_schema)
+
+
 def count_first_locale_images(doc: dict, key: str) -> dict:
     """Python form of the image-count backfill, used to check it against the Column form."""
     bus = doc.get("bus")

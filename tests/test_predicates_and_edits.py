@@ -64,3 +64,31 @@ def test_edits_keep_order_and_nulls(spark):
     out = sales(spark, rows).select(rewrite_criteria(F.col("bus")).alias("b"), with_image_counts(F.col("bus")).alias("c")).first()
     assert out.b[0] is None and out.b[1]["locales"] is None
     assert out.c[0] is None and out.c[1]["nr_of_images"] == 0
+
+
+def test_exact_match_for_unanalysed_fields(spark):
+    df = spark.createDataFrame([("1", "published"), ("2", "Published"), ("3", None)], "_id string, a string")
+    assert ids(df.where(P.matches(F.col("a"), "published", analyzed=False))) == ["1"]
+    assert ids(df.where(P.matches(F.col("a"), "published"))) == ["1", "2"]
+
+
+def market_split_in_python(doc, key):
+    offsets = {"fr": 0, "uk": 100000, "it": 200000, "es": 300000, "pl": 400000, "ch": 500000, "be": 600000, "nl": 700000, "de": 800000}
+    children = []
+    for entry in doc["bus"] or []:
+        if entry is None or entry["bu"] != "br":
+            bu = None if entry is None else entry["bu"]
+            new = doc["id"] + offsets[bu] if doc["id"] is not None and bu in offsets else None
+            e = dict(entry or {}, id=new, oldId=None if entry is None else entry["id"])
+            children.append({"id": new, "bus": e})
+    return children
+
+
+def test_python_and_column_splits_agree(spark):
+    from docshift.operators.mapping_udf import split_documents
+    from docshift.operators.split import market_split_function, split_docs
+
+    column = split_docs(sales(spark), market_split_function())
+    python = split_documents(sales(spark), market_split_in_python, S.SPLIT_DOC)
+    cols = ["parent_id", "pos", "_id", "id", "bus"]
+    assert sorted(map(str, column.select(*cols).collect())) == sorted(map(str, python.select(*cols).collect()))
