@@ -16,7 +16,7 @@ from docshift.functions.predicates import nested_any
 from docshift.operators import writers as W
 from docshift.operators.writers import compare_rows
 from docshift.plans.common import attach, run_database, sale_docs
-from docshift.session import run_id
+from docshift.session import materialize, run_id
 from docshift.sources.store import Collection, append_rows
 
 
@@ -140,7 +140,8 @@ def paged_backfill(
     while max_pages is None or done < max_pages:
         last = spark.table(progress_table).agg(F.max("page").alias("page"), F.max("last_id").alias("last_id")).first()
         todo = source if last["last_id"] is None else source.where(F.col("_id") > F.lit(last["last_id"]))
-        page = todo.orderBy("_id").limit(page_size)
+        # At most page_size rows, staged once for both uses below.
+        page = materialize(todo.orderBy("_id").limit(page_size), "backfill_page")
         page_last = page.agg(F.max("_id").alias("m")).first()["m"]
         if page_last is None:
             return True
