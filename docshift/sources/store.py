@@ -66,11 +66,19 @@ def view_target(spark: SparkSession, alias: str) -> str | None:
 class Collection:
     """A keyed document collection ``name`` (a qualified view name) and its generations."""
 
-    def __init__(self, spark: SparkSession, name: str, buckets: int | None = None):
-        """``buckets``: write generations hash-bucketed by ``_id`` into this many buckets."""
+    def __init__(self, spark: SparkSession, name: str, buckets: int | None = None, keep_own: int = 2):
+        """``buckets``: write generations hash-bucketed by ``_id`` into this many buckets.
+
+        ``keep_own``: of the generations this object commits, keep only the
+        newest ``keep_own`` (the current one and its predecessor, by default,
+        so a reader that has just resolved the view keeps its table).
+        Generations made elsewhere (attached data, earlier runs) are never dropped.
+        """
         self.spark = spark
         self.name = name
         self.buckets = buckets
+        self.keep_own = max(keep_own, 1)
+        self._own: list[str] = []
 
     def exists(self) -> bool:
         return table_exists(self.spark, self.name)
@@ -93,6 +101,7 @@ class Collection:
         gen = self._new_generation_name()
         self.spark.catalog.createTable(gen, source="parquet", schema=schema)
         publish_view(self.spark, self.name, gen)
+        self._own.append(gen)
         return True
 
     def commit(self, rows: DataFrame) -> str:
@@ -108,6 +117,9 @@ class Collection:
             self.spark.sql(f"DROP TABLE IF EXISTS {gen}")
             raise
         publish_view(self.spark, self.name, gen)
+        self._own.append(gen)
+        while len(self._own) > self.keep_own:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._own.pop(0)}")
         return gen
 
     def retire(self, generation: str) -> None:

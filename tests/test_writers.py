@@ -73,3 +73,15 @@ def test_paged_backfill_resumes_after_a_stop(spark):
     assert paged_backfill(docs, target, f"{db}.progress", page_size=2) is True
     assert as_set(target.read().select("_id")) == {(i,) for i in ["1", "100001", "2", "3", "4", "6"]}
     assert [r.page for r in spark.table(f"{db}.progress").orderBy("page").collect()] == [0, 1, 2]
+
+
+def test_own_intermediate_generations_are_dropped(spark):
+    db = new_run_database(spark, "test")
+    first = Collection(spark, f"{db}.c")
+    first.commit(frames(spark)[0])
+    earlier = first.generation()
+    coll = Collection(spark, f"{db}.c", keep_own=2)
+    made = [coll.commit(frames(spark)[0]) for _ in range(4)]
+    assert spark.catalog.tableExists(earlier)
+    assert [spark.catalog.tableExists(g) for g in made] == [False, False, True, True]
+    assert coll.generation() == made[-1]
