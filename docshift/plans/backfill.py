@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift import schema as S
 from docshift.functions.nested import with_image_counts
 from docshift.functions.predicates import nested_any
 from docshift.operators import writers as W
