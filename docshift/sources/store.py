@@ -52,6 +52,27 @@ def publish_view(spark: SparkSession, alias: str, table: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {alias} AS SELECT * FROM {table}")
 
 
+def clone_definition(spark: SparkSession, source: str, target: str) -> bool:
+    """Create table ``target`` with the definition of ``source`` unless it exists; True if created.
+
+    ``CREATE TABLE ... LIKE`` copies the schema and partitioning but not the
+    table properties, so those are copied as well.  ``source`` may be a view,
+    whose schema is then used.
+    """
+    if table_exists(spark, target):
+        return False
+    spark.sql(f"CREATE TABLE {target} LIKE {source} USING parquet")
+    props = {
+        r["key"]: r["value"]
+        for r in spark.sql(f"SHOW TBLPROPERTIES {source}").collect()
+        if not r["key"].startswith(("spark.sql.", "view.", "transient_lastDdlTime"))
+    }
+    if props:
+        assignments = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({assignments})")
+    return True
+
+
 def view_target(spark: SparkSession, alias: str) -> str | None:
     """Name of the table the view ``alias`` reads, or None if there is no such view."""
     if not spark.catalog.tableExists(alias):

@@ -85,3 +85,15 @@ def test_own_intermediate_generations_are_dropped(spark):
     assert spark.catalog.tableExists(earlier)
     assert [spark.catalog.tableExists(g) for g in made] == [False, False, True, True]
     assert coll.generation() == made[-1]
+
+
+def test_clone_definition_copies_schema_and_properties(spark):
+    from docshift.sources.store import clone_definition
+
+    db = new_run_database(spark, "test")
+    spark.sql(f"CREATE TABLE {db}.src (_id STRING, x INT) USING parquet TBLPROPERTIES ('owner.team' = 'sales')")
+    assert clone_definition(spark, f"{db}.src", f"{db}.dst") is True
+    assert clone_definition(spark, f"{db}.src", f"{db}.dst") is False
+    assert spark.table(f"{db}.dst").schema == spark.table(f"{db}.src").schema
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {db}.dst").collect()}
+    assert props.get("owner.team") == "sales"
