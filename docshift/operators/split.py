@@ -14,7 +14,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshift import schema as S
 
 # Id offsets of the market split: a child of market ``bu`` gets the parent id
 # plus this offset.  Matching is exact and case-sensitive.
@@ -154,7 +153,3 @@ def market_split_function(offsets: Mapping[str, int] = MARKET_OFFSETS, skipped:
         )
 
     return splitter
-
-
-def child_schema_columns() -> list[str]:
-    return [f.name for f in S.SPLIT_DOC.fields]
