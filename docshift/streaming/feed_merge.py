@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from docshift.operators.changes import change_extremes, fold_into
-from docshift.session import materialize
 from docshift.sources.feed import parse_feed, quarantined_changes, valid_changes
 from docshift.sources.store import Collection
-from docshift.streaming.sources import once_per_batch, run_to_end
+from docshift.streaming.sources import once_per_batch, remove_own_folder, run_to_end, staged
 
 
 def append_new(side: Collection, rows: DataFrame, key: str) -> None:
@@ -46,10 +45,12 @@ def parse_into(parsed_folder: str, rejects: Collection):
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = materialize(parse_feed(batch, dedupe=False), "parsed_feed_batch")
-        append_new(rejects, quarantined_changes(parsed), "change_id")
-        valid_changes(parsed).write.mode("overwrite").parquet(f"{parsed_folder}/batch={batch_id}")
+        parsed, folder = staged(parse_feed(batch, dedupe=False), "parsed_feed_batch")
+        try:
+            append_new(rejects, quarantined_changes(parsed), "change_id")
+            valid_changes(parsed).write.mode("overwrite").parquet(f"{parsed_folder}/batch={batch_id}")
+        finally:
+            remove_own_folder(batch.sparkSession, folder)
 
     return handle
 

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from docshift import schema as S
 from docshift.operators.split import resolve_by_key
 from docshift.sources.hits import hit_quarantine, parse_hits, typed_hits
-from docshift.session import materialize
 from docshift.sources.store import Collection
 from docshift.streaming.feed_merge import append_new
-from docshift.streaming.sources import run_to_end
+from docshift.streaming.sources import remove_own_folder, run_to_end, staged
 
 LINE = "line_no"
 
@@ -26,11 +25,14 @@ def run_hits_ingest(lines: DataFrame, docs: Collection, quarantine: Collection,
     """Consume the stream of export ``lines`` into ``docs`` (with its ``line_no``) and ``quarantine``."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_hits(batch), "parsed_hits_batch")
-        append_new(quarantine, hit_quarantine(parsed), LINE)
-        incoming = typed_hits(parsed)
-        merged = incoming if not docs.exists() else docs.read().unionByName(incoming)
-        docs.commit(resolve_by_key(merged, "_id", [LINE], S.SALE_COLUMNS + [LINE]))
+        parsed, folder = staged(parse_hits(batch), "parsed_hits_batch")
+        try:
+            append_new(quarantine, hit_quarantine(parsed), LINE)
+            incoming = typed_hits(parsed)
+            merged = incoming if not docs.exists() else docs.read().unionByName(incoming)
+            docs.commit(resolve_by_key(merged, "_id", [LINE], S.SALE_COLUMNS + [LINE]))
+        finally:
+            remove_own_folder(batch.sparkSession, folder)
 
     run_to_end(lines.writeStream.foreachBatch(ingest), checkpoint)
 

@@ -48,6 +48,13 @@ def once_per_batch(fn, purpose: str = "micro_batch"):
     return run
 
 
+def staged(df, purpose: str):
+    """Write ``df`` to a fresh folder; return the rows read back and the folder (to remove later)."""
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder), folder
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete ``folder``, which the caller created in this run."""
     jvm = spark.sparkContext._jvm
