@@ -73,3 +73,26 @@ def test_config_problems(spark):
     )
     got = {(r.migration, r.reason) for r in MP.config_problems(cfg).collect()}
     assert got == {("bad", "missing from_type"), ("bad", "missing to_index"), ("bad", "bad action"), ("bad", "bad batch size"), ("bad", "bad page")}
+
+
+def test_rebuild_keeps_alias_when_counts_disagree(spark):
+    import pytest
+
+    from docshift.plans.definitions import RebuildCheckFailed, rebuild
+    from docshift.session import new_run_database
+    from docshift.sources.store import Collection, publish_view, view_target
+
+    from .rows import sales
+
+    db = new_run_database(spark, "test")
+    source = Collection(spark, f"{db}.src")
+    source.commit(sales(spark))
+    publish_view(spark, f"{db}.read", source.name)
+    empty_mapping = spark.createDataFrame([], "field_path string, field_type string")
+    # an update into an empty target writes nothing, so the count check must fail
+    with pytest.raises(RebuildCheckFailed):
+        rebuild(source, Collection(spark, f"{db}.dst"), f"{db}.read", empty_mapping, "update")
+    assert view_target(spark, f"{db}.read") == source.name
+    rebuild(source, Collection(spark, f"{db}.dst2"), f"{db}.read", empty_mapping, "create")
+    assert view_target(spark, f"{db}.read") == f"{db}.dst2"
+    assert spark.table(f"{db}.read").count() == 6

@@ -24,3 +24,14 @@ def test_nested_edits_have_no_shuffle_and_no_python(spark):
 def test_image_count_reads_only_what_it_needs(spark):
     p = plan(sale_docs.nested_count(spark, store()))
     assert "criteria_filters" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_merge_into_bucketed_generation_shuffles_only_changes(spark):
+    from docshift.operators import writers as W
+    from docshift.plans.common import attach, run_database, sale_docs
+
+    coll = attach(spark, run_database(spark), "replica_docs", store())
+    first, _ = W.upsert(coll.read(), sale_docs(spark, store()))
+    coll.commit(first)
+    second, _ = W.upsert(coll.read(), sale_docs(spark, store()))
+    assert plan(second).count("Exchange") == 1
