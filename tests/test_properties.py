@@ -49,3 +49,25 @@ def test_create_and_upsert_are_idempotent(spark, target, changes):
         twice, _ = write(once, c)
         assert rows(once) == rows(twice)
         assert {r["_id"] for r in once.collect()} == {k for k, _ in target} | {k for k, _ in changes}
+
+
+histories = st.one_of(
+    st.none(),
+    st.lists(st.one_of(st.none(), st.fixed_dictionaries({"code": st.one_of(st.none(), st.integers(0, 3)), "label": st.just("v")})), max_size=4),
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(histories, min_size=1, max_size=12))
+def test_version_selection_matches_brute_force(spark, hs):
+    from pyspark.sql import functions as F
+
+    from docshift import schema as S
+    from docshift.functions import predicates as P
+
+    docs = spark.createDataFrame(
+        [{"_id": str(i), "id": i, "bus": None, "tech_histo": h, "updated_at": None} for i, h in enumerate(hs)], S.SALE_DOC
+    )
+    got = {r["_id"] for r in docs.where(P.must_not(P.holds_version(F.col("tech_histo"), 1))).collect()}
+    expected = {str(i) for i, h in enumerate(hs) if not any(e is not None and e["code"] == 1 for e in (h or []))}
+    assert got == expected
