@@ -21,6 +21,7 @@ from docshift.schema import conform_frame
 KEY = "_id"
 REASON_EXISTS = "exists"
 REASON_MISSING = "missing"
+REASON_REPEATED = "repeated"
 
 
 def _resolve(changes: DataFrame, order: list[str] | None, keep: str) -> DataFrame:
@@ -79,16 +80,23 @@ def create(target: DataFrame, changes: DataFrame, order: list[str] | None = None
     return out, rejected
 
 
-def update(target: DataFrame, patches: DataFrame):
+def update(target: DataFrame, patches: DataFrame, unique: bool = False):
     """Patch existing ids field by field: a non-NULL patch value wins, NULL keeps the target's.
 
     Top-level fields are replaced whole (arrays are not merged).  Patches for
     ids the target lacks are rejected ('missing') and nothing is inserted, so
-    the key set of the target does not change.  Repeated patch keys are
-    refused: resolve them before patching.
+    the key set of the target does not change.  Patches repeating an id are
+    all rejected ('repeated'), as their order would be arbitrary; pass
+    ``unique=True`` when the patch keys are known to be unique to skip that
+    check.
     """
     schema: T.StructType = target.schema
     patch_cols = set(patches.columns)
+    repeated_rejects = None
+    if not unique:
+        repeats = patches.groupBy(KEY).count().where(F.col("count") > 1).select(KEY)
+        repeated_rejects = patches.join(repeats, KEY, "left_semi").select(F.col(KEY), F.lit(REASON_REPEATED).alias("reason"))
+        patches = patches.join(repeats, KEY, "left_anti")
     patches = conform_frame(patches, schema)
     joined = _outer(target, patches)
     cols = [c for c in schema.fieldNames() if c != KEY]
@@ -100,6 +108,8 @@ def update(target: DataFrame, patches: DataFrame):
 
     out = joined.where(F.col("_t").isNotNull()).select(F.col(KEY), *[merged(c).alias(c) for c in cols])
     rejected = _reject_rows(joined, F.col("_t").isNull(), REASON_MISSING)
+    if repeated_rejects is not None:
+        rejected = rejected.unionByName(repeated_rejects)
     return out, rejected
 
 

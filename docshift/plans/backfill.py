@@ -56,9 +56,12 @@ def write_create(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_update(spark: SparkSession, root: str) -> DataFrame:
-    """Patch existing replica documents field by field; patches for unknown ids are rejected ('missing')."""
+    """Patch existing replica documents field by field; patches for unknown ids are rejected ('missing').
+
+    Sale document keys are unique, so the repeated-key check is skipped.
+    """
     db, coll = _replica(spark, root)
-    merged, rejected = W.update(coll.read(), sale_docs(spark, root))
+    merged, rejected = W.update(coll.read(), sale_docs(spark, root), unique=True)
     coll.commit(merged)
     _write_rejects(rejected, f"{db}.replica_rejects")
     return coll.read()

@@ -97,3 +97,24 @@ def test_clone_definition_copies_schema_and_properties(spark):
     assert spark.table(f"{db}.dst").schema == spark.table(f"{db}.src").schema
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {db}.dst").collect()}
     assert props.get("owner.team") == "sales"
+
+
+def test_update_rejects_repeated_patch_ids(spark):
+    target = spark.createDataFrame([("a", 1, 1), ("b", 2, 2)], SCHEMA)
+    patches = spark.createDataFrame([("a", 5, None), ("a", 6, None), ("b", 9, None)], SCHEMA)
+    out, rej = W.update(target, patches)
+    assert as_set(out) == {("a", 1, 1), ("b", 9, 2)}
+    assert sorted(tuple(r) for r in rej.collect()) == [("a", "repeated"), ("a", "repeated")]
+
+
+def test_every_kept_document_is_written(spark):
+    from docshift.plans.migrate import run_migration
+    from docshift import schema as S
+
+    rows = [{"_id": str(i), "id": i if i not in (3, 7) else None, "bus": None, "tech_histo": None, "updated_at": None} for i in range(10)]
+    docs = spark.createDataFrame(rows, S.SALE_DOC)
+    coll = Collection(spark, f"{new_run_database(spark, 'test')}.t")
+    coll.create(S.SALE_DOC)
+    res = run_migration(docs, coll, "index")
+    # two of ten documents have an empty result and are skipped; the other eight are all written
+    assert res.target.count() == 8 and res.counts == {"matched": 10, "kept": 8, "skipped": 2}
