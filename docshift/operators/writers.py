@@ -24,13 +24,18 @@ REASON_MISSING = "missing"
 REASON_REPEATED = "repeated"
 
 
-def _resolve(changes: DataFrame, order: list[str] | None, keep: str) -> DataFrame:
-    """One change per key: the first or the last in ``order``; no-op without an order."""
-    if not order:
+def _resolve(changes: DataFrame, order: list[str] | None, keep: str, unique: bool = False) -> DataFrame:
+    """One change per key: the first or the last in ``order``.
+
+    Without an order, keys declared ``unique`` are left alone; otherwise
+    repeated keys are resolved deterministically by comparing whole rows, so
+    the result still holds one row per key.
+    """
+    if not order and unique:
         return changes
     cols = [c for c in changes.columns]
     packed = F.struct(*[F.col(f"`{c}`") for c in cols])
-    rank = F.struct(*[F.col(c) for c in order])
+    rank = F.struct(*[F.col(c) for c in order]) if order else packed
     pick = F.max_by if keep == "last" else F.min_by
     return changes.groupBy(KEY).agg(pick(packed, rank).alias("_c")).select(*[F.col(f"_c.`{c}`").alias(c) for c in cols])
 
@@ -47,15 +52,16 @@ def _reject_rows(joined: DataFrame, cond, reason: str) -> DataFrame:
     return joined.where(cond).select(F.col(KEY), F.lit(reason).alias("reason"))
 
 
-def upsert(target: DataFrame, changes: DataFrame, order: list[str] | None = None):
+def upsert(target: DataFrame, changes: DataFrame, order: list[str] | None = None, unique: bool = False):
     """Insert new ids and wholly replace existing ones; other target rows stay.
 
     ``changes`` is conformed to the target's schema by name, so fields it
     lacks become NULL in replaced rows.  With ``order``, repeated change keys
-    keep the last row in that order.  Nothing is rejected.
+    keep the last row in that order; ``unique=True`` declares the change keys
+    unique and skips resolution.  Nothing is rejected.
     """
     schema: T.StructType = target.schema
-    changes = conform_frame(_resolve(changes, order, "last"), schema)
+    changes = conform_frame(_resolve(changes, order, "last", unique), schema)
     joined = _outer(target, changes)
     cols = [c for c in schema.fieldNames() if c != KEY]
     out = joined.select(
@@ -66,10 +72,13 @@ def upsert(target: DataFrame, changes: DataFrame, order: list[str] | None = None
     return out, rejected
 
 
-def create(target: DataFrame, changes: DataFrame, order: list[str] | None = None):
-    """Insert only ids the target lacks; a change for an existing id is rejected ('exists')."""
+def create(target: DataFrame, changes: DataFrame, order: list[str] | None = None, unique: bool = False):
+    """Insert only ids the target lacks; a change for an existing id is rejected ('exists').
+
+    Repeated change keys keep the first row in ``order`` (see :func:`upsert`).
+    """
     schema: T.StructType = target.schema
-    changes = conform_frame(_resolve(changes, order, "first"), schema)
+    changes = conform_frame(_resolve(changes, order, "first", unique), schema)
     joined = _outer(target, changes)
     cols = [c for c in schema.fieldNames() if c != KEY]
     out = joined.select(

@@ -41,7 +41,7 @@ def require(coll: Collection) -> None:
 def write_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every sale document into the replica: new ids inserted, existing ones wholly replaced."""
     db, coll = _replica(spark, root)
-    merged, _ = W.upsert(coll.read(), sale_docs(spark, root))
+    merged, _ = W.upsert(coll.read(), sale_docs(spark, root), unique=True)
     coll.commit(merged)
     return coll.read()
 
@@ -49,7 +49,7 @@ def write_upsert(spark: SparkSession, root: str) -> DataFrame:
 def write_create(spark: SparkSession, root: str) -> DataFrame:
     """Insert only sale documents whose id the replica lacks; the others are rejected ('exists')."""
     db, coll = _replica(spark, root)
-    merged, rejected = W.create(coll.read(), sale_docs(spark, root))
+    merged, rejected = W.create(coll.read(), sale_docs(spark, root), unique=True)
     coll.commit(merged)
     _write_rejects(rejected, f"{db}.replica_rejects")
     return coll.read()
@@ -68,9 +68,12 @@ def write_update(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_into(coll: Collection, docs: DataFrame) -> None:
-    """Upsert ``docs`` with image counts into the existing collection ``coll``."""
+    """Upsert ``docs`` with image counts into the existing collection ``coll``.
+
+    ``docs`` must hold each ``_id`` once, as a collection does.
+    """
     require(coll)
-    merged, _ = W.upsert(coll.read(), with_counts(docs))
+    merged, _ = W.upsert(coll.read(), with_counts(docs), unique=True)
     coll.commit(merged)
 
 

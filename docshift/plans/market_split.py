@@ -129,7 +129,7 @@ def run_split(docs: DataFrame, target: Collection):
     if created:
         target.commit(winners)
     else:
-        merged, _ = upsert(target.read(), winners)
+        merged, _ = upsert(target.read(), winners, unique=True)
         target.commit(merged)
     return X.reject_reasons(children)
 

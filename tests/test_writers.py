@@ -118,3 +118,12 @@ def test_every_kept_document_is_written(spark):
     res = run_migration(docs, coll, "index")
     # two of ten documents have an empty result and are skipped; the other eight are all written
     assert res.target.count() == 8 and res.counts == {"matched": 10, "kept": 8, "skipped": 2}
+
+
+def test_repeated_keys_without_order_still_give_one_row_per_key(spark):
+    target = spark.createDataFrame([("a", 1, 1)], SCHEMA)
+    changes = spark.createDataFrame([("c", 1, 10), ("c", 2, 20), ("a", 7, 7)], SCHEMA)
+    for write in (W.upsert, W.create):
+        out, _ = write(target, changes)
+        keys = [r["_id"] for r in out.collect()]
+        assert sorted(keys) == ["a", "c"]
