@@ -31,7 +31,7 @@ def test_merge_into_bucketed_generation_shuffles_only_changes(spark):
     from docshift.plans.common import attach, run_database, sale_docs
 
     coll = attach(spark, run_database(spark), "replica_docs", store())
-    first, _ = W.upsert(coll.read(), sale_docs(spark, store()))
+    first, _ = W.upsert(coll.read(), sale_docs(spark, store()), unique=True)
     coll.commit(first)
-    second, _ = W.upsert(coll.read(), sale_docs(spark, store()))
+    second, _ = W.upsert(coll.read(), sale_docs(spark, store()), unique=True)
     assert plan(second).count("Exchange") == 1
