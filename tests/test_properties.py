@@ -71,3 +71,16 @@ def test_version_selection_matches_brute_force(spark, hs):
     got = {r["_id"] for r in docs.where(P.must_not(P.holds_version(F.col("tech_histo"), 1))).collect()}
     expected = {str(i) for i, h in enumerate(hs) if not any(e is not None and e["code"] == 1 for e in (h or []))}
     assert got == expected
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.sets(st.text(alphabet="0123456789abcÉé", min_size=1, max_size=6), min_size=1, max_size=60), st.integers(1, 7))
+def test_global_rank_and_pages_match_sorting(spark, keys, size):
+    from pyspark.sql import functions as F
+
+    from docshift.operators.ranking import page_of, with_global_rank
+
+    df = spark.createDataFrame([(k,) for k in keys], "_id string").repartition(3)
+    got = {r["_id"]: (r["rank"], r["page"]) for r in with_global_rank(df, "_id", partitions=4).withColumn("page", page_of("rank", size)).collect()}
+    ordered = sorted(keys, key=lambda k: k.encode("utf-8"))
+    assert got == {k: (i, i // size) for i, k in enumerate(ordered)}
