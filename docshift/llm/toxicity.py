@@ -21,6 +21,8 @@ ship_by_value(__name__)
 BITS = 18
 SIZES = (3, 4, 5)
 TRAINING_ROWS = 1500  # of each label
+RARE = 12  # n-grams in fewer training texts have no say
+SMOOTHING = 10  # texts added to the counts, in proportion to the labels
 
 
 def ngrams(data: np.ndarray) -> np.ndarray:
@@ -53,8 +55,9 @@ def fit(features: list[np.ndarray], labels: np.ndarray, rounds: int = 60, rate:
     sizes = np.array([len(f) for f in features])
     columns, rows = np.concatenate(features), np.repeat(np.arange(len(features)), sizes)
     toxic = labels == 1
-    counts = [1 + np.bincount(columns[of[rows]], minlength=1 << BITS) for of in (toxic, ~toxic)]
-    ratio = np.log(counts[0] / toxic.sum() / (counts[1] / (~toxic).sum()))
+    counts = [np.bincount(columns[of[rows]], minlength=1 << BITS) for of in (toxic, ~toxic)]
+    shares = [(n + SMOOTHING * of.mean()) / (of.sum() + SMOOTHING * of.mean()) for n, of in zip(counts, (toxic, ~toxic))]
+    ratio = np.where(counts[0] + counts[1] < RARE, 0, np.log(shares[0] / shares[1]))
     values = (ratio[columns] / np.sqrt(np.maximum(sizes, 1))[rows]).astype(np.float32)
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     weights, bias = np.ones(1 << BITS), 0.0
