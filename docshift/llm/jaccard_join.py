@@ -189,7 +189,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         ),
         "blocks",
     )
-    texts = docs.withColumnRenamed("doc_id", "node")
+    # most documents resemble no other, so only a small part of the text is kept for the products
+    texts = materialize(docs.withColumnRenamed("doc_id", "node").join(members.select("node"), "node", "left_semi"), "texts")
 
     def multiply(units: DataFrame) -> DataFrame:
         rows = texts.join(units, "node").select("unit", F.col("node").alias("doc_id"), "text")
