@@ -68,32 +68,52 @@ def json_type(v: Column) -> Column:
     )
 
 
+# A date, with or without a time and zone; a time alone would get the day of the run.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
+
+
 def _allowed(v: Column, kinds: list[str]) -> Column:
     """True when ``v`` is absent, JSON null, or a scalar of one of ``kinds``."""
     return F.coalesce(kind(v).isin(*kinds, "VOID"), F.lit(True))
 
 
-def fits(v: Column, dtype: T.DataType, depth: int = 8) -> Column:
-    """True when the variant ``v`` is absent, JSON null, or has the shape of ``dtype``.
+def _usual_shape(dtype: T.DataType) -> str | None:
+    """Pattern of the variant schemas that surely fit ``dtype``, or None where values must be looked at."""
+    if isinstance(dtype, T.LongType):
+        return "(BIGINT|VOID)"
+    if isinstance(dtype, T.StringType):
+        return "(STRING|VOID)"
+    if isinstance(dtype, T.ArrayType):
+        inner = _usual_shape(dtype.elementType)
+        return inner and f"(ARRAY<{inner}>|VOID)"
+    if isinstance(dtype, T.StructType):
+        inner = {f.name: _usual_shape(f.dataType) for f in dtype.fields}
+        if all(inner.values()):
+            return "(OBJECT<" + "".join(f"(,? ?{name}: {inner[name]})?" for name in sorted(inner)) + ">|VOID)"
+    return None
+
 
-    Containers are checked ``depth`` levels down: below that only their kind
-    (object or array) is checked and their contents are cast leniently.
-    Each level is a higher-order function evaluated per element, so a small
-    depth keeps validation cheap on large documents.  Every value is looked
-    up once per check, which keeps the generated code small.
+def fits(v: Column, dtype: T.DataType) -> Column:
+    """True when the variant ``v`` is absent, JSON null, or has the shape of ``dtype`` at every level.
+
+    Walking nested values takes a higher-order function per level, so
+    containers whose schema as a whole is a usual one are accepted by that,
+    and only the others are walked.
     """
+    if isinstance(dtype, (T.StructType, T.ArrayType)) and (usual := _usual_shape(dtype)):
+        return F.when(F.schema_of_variant(v).rlike(f"^{usual}$"), F.lit(True)).otherwise(_fits_within(v, dtype))
+    return _fits_within(v, dtype)
+
+
+def _fits_within(v: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StructType):
         shape = is_object(v)
-        if depth > 1:
-            for f in dtype.fields:
-                shape = shape & fits(field(v, f.name), f.dataType, depth - 1)
+        for f in dtype.fields:
+            shape = shape & _fits_within(field(v, f.name), f.dataType)
         return absent_or_null(v) | shape
     if isinstance(dtype, T.ArrayType):
         arr = as_array(v)
-        shape = arr.isNotNull()
-        if depth > 1:
-            shape = shape & F.forall(arr, lambda e: fits(e, dtype.elementType, depth - 1))
-        return absent_or_null(v) | shape
+        return absent_or_null(v) | (arr.isNotNull() & F.forall(arr, lambda e: _fits_within(e, dtype.elementType)))
     if isinstance(dtype, T.LongType):
         return _allowed(v, INTEGER_KINDS)
     if isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
@@ -106,7 +126,7 @@ def fits(v: Column, dtype: T.DataType, depth: int = 8) -> Column:
         return absent_or_null(v) | kind(v).isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | kind(v).startswith("DECIMAL")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         text = F.try_variant_get(v, "$", "string")
-        return _allowed(v, ["STRING"]) & (absent_or_null(v) | F.try_to_timestamp(text).isNotNull())
+        return _allowed(v, ["STRING"]) & (absent_or_null(v) | (text.rlike(ISO_TIME) & F.try_to_timestamp(text).isNotNull()))
     raise TypeError(f"no JSON shape rule for {dtype.simpleString()}")
 
 
@@ -115,15 +135,9 @@ def typed(v: Column, dtype: T.DataType) -> Column:
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
-def first_misfit(v: Column, struct: T.StructType, depth: int = 3) -> Column:
-    """Name of the first top-level field of ``struct`` whose value does not fit, else NULL.
-
-    With the default depth a field's own kind, its elements' kind and their
-    scalar fields are checked (for a sale body: ``bus`` is an array of
-    objects whose ``id`` is an integer, ``tech_histo`` an array of objects
-    with an integer ``code``); deeper levels are cast leniently.
-    """
+def first_misfit(v: Column, struct: T.StructType) -> Column:
+    """Name of the first top-level field of ``struct`` whose value does not fit at some level, else NULL."""
     out = F.lit(None).cast("string")
     for f in reversed(struct.fields):
-        out = F.when(~fits(field(v, f.name), f.dataType, depth), F.lit(f.name)).otherwise(out)
+        out = F.when(~fits(field(v, f.name), f.dataType), F.lit(f.name)).otherwise(out)
     return out

@@ -13,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters or digits.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def tokens(text: Column) -> Column:
     """Lower-cased word tokens of ``text`` as an array; NULL text gives NULL."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def shares_token(text: Column, query: str) -> Column:

@@ -28,9 +28,13 @@ def run_database(spark: SparkSession) -> str:
     return new_run_database(spark)
 
 
+# Spark refuses tables with more buckets than spark.sql.sources.bucketing.maxBuckets, 100,000 unless raised.
+MAX_BUCKETS = 65_536
+
+
 def key_buckets(spark: SparkSession) -> int:
-    """Bucket count for collections merged by ``_id``: the session's shuffle partition count."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    """Bucket count for collections merged by ``_id``: the session's shuffle partitions, within Spark's limit."""
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1), MAX_BUCKETS)
 
 
 def attach(spark: SparkSession, db: str, name: str, root: str, table: str | None = None, bucketed: bool = True) -> Collection:

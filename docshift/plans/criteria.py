@@ -51,6 +51,6 @@ def criteria_version_migration(
     spark: SparkSession, root: str, code: int = CRITERIA_VERSION_CODE, label: str = CRITERIA_V1_LABEL
 ) -> DataFrame:
     """Apply the criteria version in place on the sale collection: stage a generation, then switch."""
-    coll = attach(spark, run_database(spark), "sale_docs", root)
+    coll = attach(spark, run_database(spark), "sale_docs", root, bucketed=False)
     coll.commit(migrate_criteria(coll.read(), code, label).select(*S.SALE_COLUMNS))
     return coll.read()

@@ -48,14 +48,14 @@ def stamp(docs: DataFrame, run_time: str, only_pending: bool = False) -> DataFra
 
 def flat_stamp_in_place(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Stamp every flat document in place: the new generation is written, then the collection switched."""
-    coll = attach(spark, run_database(spark), "flat_docs", root)
+    coll = attach(spark, run_database(spark), "flat_docs", root, bucketed=False)
     coll.commit(stamp(coll.read(), run_time))
     return coll.read()
 
 
 def flat_stamp_resume(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Finish an interrupted stamping run: stamp only documents missing ``far`` or ``DT``."""
-    coll = attach(spark, run_database(spark), "flat_docs", root)
+    coll = attach(spark, run_database(spark), "flat_docs", root, bucketed=False)
     coll.commit(stamp(coll.read(), run_time, only_pending=True))
     return coll.read()
 

@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 from docshift.operators import writers as W
 from docshift.operators.mapping_udf import count_first_locale_images, map_documents
 from docshift.operators.ranking import page_slice
-from docshift.plans.common import attach, run_database, sale_docs
+from docshift.operators.mappings import config_problems
+from docshift.operators.split import market_children, split_winners
+from docshift.plans.common import DEFAULT_RUN_TIME, attach, run_database, sale_docs
+from docshift.plans.criteria import migrate_criteria
+from docshift.plans.flat import stamp
 from docshift import schema as S
 from docshift.sources.tables import read_table
 from docshift.functions.nested import with_image_counts
+from docshift.functions.predicates import has_unpublished_entry
+from docshift.sources.store import Collection
 
 WRITE_ACTIONS = ("index", "create", "update")
 
@@ -60,6 +66,8 @@ def run_migration(
     docs = source if where is None else source.where(where)
     if page is not None:
         keys = page_slice(docs.select("_id"), "_id", page[0], page[1]).select("_id")
+        if keys.isEmpty():
+            return MigrationResult(target.read(), docs.limit(0), {"matched": 0, "kept": 0, "skipped": 0})
         docs = docs.join(keys, "_id", "left_semi")
     seen, kept = Observation("matched"), Observation("kept")
     docs = docs.observe(seen, F.count(F.lit(1)).alias("matched"))
@@ -88,25 +96,55 @@ def image_count_transform(docs: DataFrame) -> DataFrame:
     return docs.withColumn("bus", with_image_counts(F.col("bus")))
 
 
+# The store table that holds each index; a target with no table of its own starts empty.
+INDEX_TABLES = {
+    "sale_details_v3": "sale_docs",
+    "sale_review": "replica_docs",
+    "sale_by_market": "market_docs",
+    "flat_store_v1": "flat_docs",
+}
+
+# The per-document work of the migrations that do more than copy.
+TRANSFORMS = {
+    "count_images": image_count_transform,
+    "criteria_v1": migrate_criteria,
+    "split_by_market": lambda docs: split_winners(market_children(docs)),
+    "stamp_flat": lambda docs: stamp(docs, DEFAULT_RUN_TIME),
+}
+SELECTIONS = {"copy_unpublished": lambda: has_unpublished_entry(F.col("bus"))}
+
+
 def migrate(spark: SparkSession, root: str, migration: str = "count_images") -> DataFrame:
-    """Run a migration configured in the ``migrations`` table into an attached copy of its target.
+    """Run a migration of the ``migrations`` table as its row says; return the target collection afterwards.
 
-    The sale collection is the source of the sale migrations; the replica
-    is their target.  The per-document function of ``count_images`` is the
-    image-count backfill.
+    The row names source, target, write action and page (which a full scan
+    ignores); the migration's name fixes its selection and per-document work.
+    The target is an attached copy, also when it is the source itself.  An
+    invalid row, or one whose source has no table, raises ``ValueError``.
     """
     cfg = read_table(spark, root, "migrations").where(F.col("migration") == F.lit(migration)).first()
     if cfg is None:
         raise ValueError(f"no migration named {migration}")
+    problems = config_problems(read_table(spark, root, "migrations").where(F.col("migration") == F.lit(migration))).collect()
+    if problems or cfg["from_index"] not in INDEX_TABLES:
+        raise ValueError(f"migration {migration} can't run: {problems or 'no table for its source'}")
+    source = read_table(spark, root, INDEX_TABLES[cfg["from_index"]])
     db = run_database(spark)
-    target = attach(spark, db, "replica_docs", root)
-    page = (int(cfg["page_nb"]), int(cfg["page_len"])) if cfg["page_nb"] is not None and cfg["page_len"] is not None else None
+    if cfg["to_index"] in INDEX_TABLES:
+        target = attach(spark, db, INDEX_TABLES[cfg["to_index"]], root)
+    else:
+        target = Collection(spark, f"{db}.{cfg['to_index']}")
+        target.create(source.schema)
+    schema, work = target.read().schema, TRANSFORMS.get(migration, lambda docs: docs)
+    paged = cfg["page_len"] is not None and not cfg["with_scroll"]
+    select = SELECTIONS.get(migration)
     result = run_migration(
-        sale_docs(spark, root),
+        source,
         target,
         action=cfg["bulk_action"],
-        transform=image_count_transform,
-        page=page,
+        where=select and select(),
+        transform=lambda docs: S.conform_frame(work(docs), schema),
+        page=(int(cfg["page_nb"] or 0), int(cfg["page_len"])) if paged else None,
         keep_empty=bool(cfg["keep_empty"]),
     )
     return result.target

@@ -65,8 +65,9 @@ def nested_any(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_docs(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample: each document independently with probability ``fraction``; same seed, same sample."""
-    return sale_docs(spark, root).select(*S.SALE_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample by a hash of the key and the seed, so it is the same however the table is split."""
+    chance = F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return sale_docs(spark, root).select(*S.SALE_COLUMNS).where(chance < fraction)
 
 
 def nested_count(spark: SparkSession, root: str) -> DataFrame:

@@ -23,8 +23,12 @@ def folder_stream(spark: SparkSession, folder: str, schema: T.StructType, patter
 
 
 def table_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the store table ``table`` kept as ``<root>/<table>.parquet``."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").schema
+    """Stream the store table ``table`` kept as ``<root>/<table>.parquet``, a file or a folder of part files."""
+    place = f"{root.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(place).schema
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return folder_stream(spark, place, schema, max_files=max_files)
     return folder_stream(spark, root, schema, f"{table}.parquet", max_files)
 
 

@@ -1,9 +1,8 @@
 """Feed changes per 15-minute event-time window and action, maintained as a stream.
 
-Redelivered copies share their arrival time, so they are dropped with a
-watermark on ``ingest_ts`` (state per change id lives only for the
-redelivery horizon).  Event time gets no watermark: every row counts however
-late it arrives, and a late row updates its window.  The stream keeps
+Redelivered copies are dropped by ``change_id``, however much later they
+come.  There is no watermark: every row counts however late it arrives and
+in whatever order files land, and a late row updates its window.  The stream keeps
 per-(window, action, document) counts in state and mirrors them into a
 table, from which the per-window totals and distinct documents are read.
 """
@@ -20,18 +19,14 @@ from docshift.streaming.sources import once_per_batch, run_to_end
 WINDOW = "15 minutes"
 
 
-def per_document_counts(changes: DataFrame, redelivery_horizon: str = "1 day", width: str = WINDOW) -> DataFrame:
-    rows = (
-        changes.withWatermark("ingest_ts", redelivery_horizon)
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .where(F.col("event_ts").isNotNull())
-    )
+def per_document_counts(changes: DataFrame, width: str = WINDOW) -> DataFrame:
+    rows = changes.dropDuplicates(["change_id"]).where(F.col("event_ts").isNotNull())
     return rows.groupBy(
         F.window("event_ts", width).alias("w"), action_or_unknown(F.col("action")).alias("action"), "_id"
     ).agg(F.count(F.lit(1)).alias("changes")).select(F.col("w.start").alias("window_start"), "action", "_id", "changes")
 
 
-def run_windowed_counts(changes: DataFrame, counts: Collection, checkpoint: str, redelivery_horizon: str = "1 day") -> None:
+def run_windowed_counts(changes: DataFrame, counts: Collection, checkpoint: str) -> None:
     """Consume ``changes`` and keep the collection ``counts`` equal to the per-document window counts."""
     keys = ["window_start", "action", "_id"]
 
@@ -42,7 +37,7 @@ def run_windowed_counts(changes: DataFrame, counts: Collection, checkpoint: str,
         else:
             counts.commit(batch)
 
-    stream = per_document_counts(changes, redelivery_horizon)
+    stream = per_document_counts(changes)
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(once_per_batch(mirror)), checkpoint)
 
 

@@ -2,6 +2,12 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from docshift import schema as S
+from docshift.functions import json as J
+
 from docshift.sources.feed import parse_changes
 from docshift.sources.hits import load_hits
 
@@ -82,3 +88,17 @@ def test_export_lines(spark):
     assert sorted(q) == [3, 4, 5, 6, 7, 9, 10]
     assert q[4] == "bad field _source.id" and q[7] == "bad field _source.bus" and q[9] == "bad field _source.bus"
     assert q[5] == "missing or non-object _source" and q[6] == "missing or non-string _id"
+
+
+@pytest.mark.parametrize("body, misfit", [
+    ('{"bus": [{"locales": [{"images": [5]}]}]}', "bus"),
+    ('{"bus": [{"locales": [{"images": "x"}]}]}', "bus"),
+    ('{"bus": [{"locales": ["oops"]}]}', "bus"),
+    ('{"bus": [{"locales": [{"images": ["a", null], "criteria_filters": [{"name": "n"}]}, null]}]}', None),
+    ('{"bus": [{"new": 1, "locales": [{"images": ["a"]}]}]}', None),
+    ('{"updated_at": "10:30"}', "updated_at"),
+    ('{"updated_at": "2026-03-01T10:30:00Z"}', None),
+])
+def test_every_level_is_checked(spark, body, misfit):
+    parsed = spark.createDataFrame([(body,)], "b string").select(F.try_parse_json("b").alias("v"))
+    assert parsed.select(J.first_misfit(F.col("v"), S.SALE_BODY)).first()[0] == misfit

@@ -1,10 +1,14 @@
+import pytest
 from pyspark.sql import functions as F
 
 from docshift import schema as S
-from docshift.plans.migrate import image_count_transform, run_migration
+from docshift.plans import sale_docs
+from docshift.plans.migrate import image_count_transform, migrate, run_migration
 from docshift.session import new_run_database
 from docshift.sources.store import Collection
+from docshift.sources.tables import read_table
 
+from .conftest import store
 from .rows import sales
 
 
@@ -41,3 +45,25 @@ def test_one_page_and_empty_results(spark):
     assert res.counts == {"matched": 2, "kept": 1, "skipped": 1}
     kept = run_migration(sales(spark), target(spark, []), "index", transform=blank, page=(1, 2), keep_empty=True)
     assert sorted(r["_id"] for r in kept.target.collect()) == ["2", "3"]
+
+
+@pytest.mark.parametrize("name, table, grows", [
+    ("count_images", "replica_docs", True), ("criteria_v1", "sale_docs", False), ("copy_unpublished", None, True),
+    ("split_by_market", "market_docs", True), ("stamp_flat", "flat_docs", False), ("trial_page", "replica_docs", True),
+])
+def test_configured_migrations_use_their_own_tables(spark, name, table, grows):
+    root = store("sf0.001")
+    result = migrate(spark, root, name)
+    before = {r["_id"] for r in read_table(spark, root, table).select("_id").collect()} if table else set()
+    after = {r["_id"] for r in result.select("_id").collect()}
+    assert before <= after and (grows or before == after)
+    if name == "copy_unpublished":
+        assert len(after) == sale_docs.nested_any(spark, root).count() > 1
+    if name == "stamp_flat":
+        assert result.where("far is null").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["broken_target", "bad_action", "no such migration"])
+def test_invalid_configs_raise(spark, name):
+    with pytest.raises(ValueError):
+        migrate(spark, store("sf0.001"), name)

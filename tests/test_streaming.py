@@ -39,7 +39,8 @@ def rows(df):
 
 def feed_folders(spark):
     root = store("sf0.001")
-    feed = pq.read_table(os.path.join(root, "doc_changes.parquet"))
+    # the newest arrivals land first
+    feed = pq.read_table(os.path.join(root, "doc_changes.parquet")).sort_by([("ingest_ts", "descending"), ("change_id", "descending")])
     first, later = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
     land(feed.slice(0, feed.num_rows // 2), first, 2, ["ingest_ts", "change_id"])
     # the second half arrives later, together with copies of rows already delivered
@@ -125,3 +126,11 @@ def test_hits_ingest_stream_equals_batch(spark):
     assert rows(documents(docs)) == rows(expected)
     q = side.read()
     assert sorted(r.line_no for r in q.collect()) == sorted(r.line_no for r in quarantined.collect())
+
+
+def test_tables_kept_as_folders_are_streamed(spark):
+    from docshift.plans import streams
+
+    whole, parted = store("sf0.001"), tempfile.mkdtemp(dir="/tmp")
+    spark.read.parquet(f"{whole}/doc_changes.parquet").repartition(3).write.parquet(f"{parted}/doc_changes.parquet")
+    assert rows(streams.change_counts_windowed(spark, parted)) == rows(streams.change_counts_windowed(spark, whole))
