@@ -70,15 +70,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     copies = repeated_runs(docs.select("doc_id", "text"), min_lines)
     covered = F.explode(F.sequence(F.col("line"), F.col("line") + min_lines - 1)).alias("line")
     cut = copies.select("doc_id", "text_key", covered).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("cut"))
-    cut = materialize(cut, "cut").withColumnsRenamed({"doc_id": "_doc", "text_key": "_key"})
+    cut = materialize(cut, "cut").withColumnsRenamed({"doc_id": "__doc", "text_key": "__key", "cut": "__cut"})
 
     full = F.filter(F.transform(_lines("text"), lambda x, i: F.when(F.trim(x) != "", i)), lambda i: i.isNotNull())
-    gone = F.transform("cut", lambda n: F.get(full, n))
+    gone = F.transform("__cut", lambda n: F.get(full, n))
     kept = F.array_except(F.sequence(F.lit(0), F.size(_lines("text")) - 1), gone)
     shorter = F.array_join(F.transform(kept, lambda i: F.get(_lines("text"), i)), "\n")
-    joined = docs.join(cut, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
-    removed = F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut"))
+    joined = docs.join(cut, (F.col("doc_id") == F.col("__doc")) & (F.xxhash64("text") == F.col("__key")), "left")
+    removed = F.when(F.col("__cut").isNull(), 0).otherwise(F.size("__cut"))
     return joined.select(
-        *(F.when(F.col("cut").isNull(), F.col("text")).otherwise(shorter).alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"),
+        *(F.when(F.col("__cut").isNull(), F.col("text")).otherwise(shorter).alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"),
         removed.alias("removed_lines"),
     )

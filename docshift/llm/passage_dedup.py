@@ -106,7 +106,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 6) -> DataFrame:
 def _cut(batches):
     for batch in batches:
         texts = column(batch, "text").to_pylist()
-        for i, spans in enumerate(column(batch, "spans").to_pylist()):
+        for i, spans in enumerate(column(batch, "__spans").to_pylist()):
             if spans and texts[i]:
                 at, out = 0, []
                 for span in sorted(spans, key=lambda s: (s["start"], s["end"])):
@@ -115,10 +115,10 @@ def _cut(batches):
                     at = max(at, span["end"])
                 texts[i] = "".join(out) + texts[i][at:]
         place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, "text", pa.array(texts, batch.schema.field(place).type)).drop_columns(["spans"])
+        yield batch.set_column(place, "text", pa.array(texts, batch.schema.field(place).type)).drop_columns(["__spans"])
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the characters of ``passages`` (``doc_id, start, end``) cut from ``text``; all rows and columns stay."""
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").select(*docs.columns, "spans").mapInArrow(_cut, docs.schema)
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
+    return docs.join(spans, "doc_id", "left").select(*(F.col(f"`{c}`") for c in docs.columns), "__spans").mapInArrow(_cut, docs.schema)

@@ -24,16 +24,17 @@ from docshift.udf import ship_by_value
 
 ship_by_value(__name__)
 
-SLICES = 4
-FILTERS = 48  # that a vector exceeds, on average
+SLICES = 2
+TURNS = 4  # independent codes; vectors that one of them serves badly are caught by the others
+FILTERS = 24  # of each code that a vector exceeds, on average
 BLOCK_ROWS = 1024
 
 
 class ProductCode:
-    """``codes ** SLICES`` filter directions for unit vectors, the same in every process."""
+    """``codes ** SLICES`` filter directions for unit vectors, the same in every process for one ``seed``."""
 
-    def __init__(self, width: int, codes: int):
-        rng = np.random.default_rng(17)
+    def __init__(self, width: int, codes: int, seed: int = 0):
+        rng = np.random.default_rng(17 + seed)
         self.turn = np.linalg.qr(rng.standard_normal((width, width)))[0]
         self.slices = np.array_split(np.arange(width), min(SLICES, width))
         books = [rng.standard_normal((codes, len(s))) for s in self.slices]
@@ -64,6 +65,21 @@ class ProductCode:
         return rows, filters
 
 
+class ProductCodes:
+    """``TURNS`` independent product codes, whose filters are numbered on."""
+
+    def __init__(self, width: int, codes: int):
+        self.parts = [ProductCode(width, codes, seed) for seed in range(TURNS)]
+
+    def exceeded(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers in ascending order and filter numbers, as of one code."""
+        found = [part.exceeded(vectors) for part in self.parts]
+        rows = np.concatenate([at for at, _ in found])
+        filters = np.concatenate([numbers * TURNS + i for i, (_, numbers) in enumerate(found)])
+        order = np.argsort(rows, kind="stable")
+        return rows[order], filters[order]
+
+
 def unit_vectors(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """Rows that hold a usable vector, and these vectors scaled to length one in double precision."""
     found = [np.array(v, np.float64) if v else np.zeros(0) for v in column.to_pylist()]
@@ -74,7 +90,7 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
 
 def _filter(codes: int):
     def run(batches):
-        books: dict[int, ProductCode] = {}
+        books: dict[int, ProductCodes] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
@@ -82,7 +98,7 @@ def _filter(codes: int):
                 widths = np.array([len(v) for v in vectors])
                 for width in np.unique(widths):
                     if width not in books:
-                        books[width] = ProductCode(int(width), codes)
+                        books[width] = ProductCodes(int(width), codes)
                     own = np.flatnonzero(widths == width)
                     at, filters = books[width].exceeded(np.array([vectors[i] for i in own]))
                     lists = np.split(filters, np.searchsorted(at, np.arange(1, len(own))))
@@ -139,14 +155,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     zero vectors and those with null or non-finite components link with nothing, nor do vectors of unequal
     lengths.  Rows that repeat a ``vec_id`` count as one vector; one without ``vec_id`` is kept by itself.
 
-    No pair below ``least`` is linked.  A pair at 0.93 shares about twenty filters, so next to none is missed.
+    No pair below ``least`` is linked.  Fewer than one pair in a thousand at 0.93 shares no filter and is missed, and next to none above.
     Filters with many vectors are compared in blocks, and pairs are counted where they are found, so the
     links of large groups are never written out.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), F.col("label").cast("string").alias("label"))
     usable = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL").dropDuplicates(["vec_id"])
     # many more filters than vectors, so that unrelated ones seldom meet
-    codes = min(256, max(8, 2 ** ceil(log2(max(1, rows.count()) * 16) / SLICES)))
+    codes = min(4096, max(64, 2 ** ceil(log2(max(1, rows.count()) * 4) / SLICES)))
     kind = "vec_id long, label string, width int, vector binary, filters array<long>"
     coded = materialize(usable.mapInArrow(_filter(codes), kind), "filters")
 
