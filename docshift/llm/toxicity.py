@@ -52,20 +52,25 @@ def fit(features: list[np.ndarray], labels: np.ndarray, rounds: int = 60, rate:
     """Weight of each feature and the bias; both labels count the same in total, however rare one is."""
     if labels.min(initial=1) == labels.max(initial=0):
         return np.zeros(1 << BITS, np.float32), float(4 * labels.mean() - 2)
-    sizes = np.array([len(f) for f in features])
-    columns, rows = np.concatenate(features), np.repeat(np.arange(len(features)), sizes)
     toxic = labels == 1
-    counts = [np.bincount(columns[of[rows]], minlength=1 << BITS) for of in (toxic, ~toxic)]
+    counts = np.zeros((2, 1 << BITS))
+    for found, mark in zip(features, toxic):
+        counts[0 if mark else 1, found] += 1
     shares = [(n + SMOOTHING * of.mean()) / (of.sum() + SMOOTHING * of.mean()) for n, of in zip(counts, (toxic, ~toxic))]
-    ratio = np.where(counts[0] + counts[1] < RARE, 0, np.log(shares[0] / shares[1]))
-    values = (ratio[columns] / np.sqrt(np.maximum(sizes, 1))[rows]).astype(np.float32)
+    ratio = np.where(counts.sum(axis=0) < RARE, 0, np.log(shares[0] / shares[1]))
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     weights, bias = np.ones(1 << BITS), 0.0
     seen, seen_bias = np.full(1 << BITS, 1e-12), 1e-12
+    roots = np.sqrt([max(1, len(f)) for f in features])
     for _ in range(rounds):
-        margin = np.bincount(rows, values * weights[columns], len(features)) + bias
-        error = (1 / (1 + np.exp(-margin)) - toxic) * share
-        step = np.bincount(columns, values * error[rows], 1 << BITS)
+        # text by text, so that memory stays that of the features
+        scaled = weights * ratio
+        margin = np.array([scaled[f].sum() for f in features]) / roots + bias
+        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic) * share
+        step = np.zeros(1 << BITS)
+        for found, pull in zip(features, error / roots):
+            step[found] += pull
+        step *= ratio
         seen, seen_bias = seen + step**2, seen_bias + error.sum() ** 2
         weights -= rate * step / np.sqrt(seen)
         bias -= rate * error.sum() / np.sqrt(seen_bias)
