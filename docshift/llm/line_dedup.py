@@ -9,6 +9,8 @@ earliest suffix of an interval is the original and the same lines at all others
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def _lines(text: str) -> Column:
     return F.split(F.col(text), "\n", -1)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row and not anew for each element that needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _ranked(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Suffixes that share their keys with another, with ``rank`` in key order and the ``first`` of each interval."""
     first = F.min(F.struct(*_PLACE)).alias("first")
@@ -72,10 +79,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     cut = copies.select("doc_id", "text_key", covered).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("cut"))
     cut = materialize(cut, "cut").withColumnsRenamed({"doc_id": "__doc", "text_key": "__key", "cut": "__cut"})
 
-    full = F.filter(F.transform(_lines("text"), lambda x, i: F.when(F.trim(x) != "", i)), lambda i: i.isNotNull())
-    gone = F.transform("__cut", lambda n: F.get(full, n))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(_lines("text")) - 1), gone)
-    shorter = F.array_join(F.transform(kept, lambda i: F.get(_lines("text"), i)), "\n")
+    def without_cut(lines: Column, full: Column) -> Column:
+        gone = F.transform("__cut", lambda n: F.get(full, n))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    def places(lines: Column) -> Column:
+        return F.filter(F.transform(lines, lambda x, i: F.when(F.trim(x) != "", i)), lambda i: i.isNotNull())
+
+    shorter = _once(_lines("text"), lambda lines: _once(places(lines), lambda full: without_cut(lines, full)))
     joined = docs.join(cut, (F.col("doc_id") == F.col("__doc")) & (F.xxhash64("text") == F.col("__key")), "left")
     removed = F.when(F.col("__cut").isNull(), 0).otherwise(F.size("__cut"))
     return joined.select(
