@@ -110,7 +110,8 @@ def fertility_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     kinds = ", ".join(f"{name} double" for name in LEAST_WIDTH)
     measured = materialize(docs.mapInArrow(_measure(read_vocabulary(vocabulary)), f"doc_id long, lang string, {counts}, {kinds}"), "fertility")
     borders = [F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(f"{name}_band") for name in LEAST_WIDTH]
-    bands = measured.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*borders)
+    # written first, so that the planner knows how small it is and need not gather a language in one task
+    bands = materialize(measured.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*borders), "bands")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     inside = F.lit(True)
     for name, least in LEAST_WIDTH.items():
