@@ -3,21 +3,18 @@
 A plain ``row_number()`` over the whole table runs in a single task.  Here the
 table is range-partitioned on the key and sorted within each partition; the
 row's position inside its partition comes from ``monotonically_increasing_id``
-and the partition's starting offset from a count per partition.  Only those
-counts (one number per partition) reach the driver.  The partitioned rows are
-checkpointed once so that both passes see the same partitioning.
+and the partition's starting offset from a count per partition.  The
+partitioned rows are checkpointed once so that both passes see the same
+partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docshift.session import ensure_checkpoint_dir
 
-# Pages up to this many leading rows are cut with a bounded top-k instead of a global ranking.
-TOP_K_LIMIT = 200_000
-
 
 def _partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -33,21 +30,14 @@ def with_global_rank(df: DataFrame, key: str, rank_col: str = "rank", partitions
         .sortWithinPartitions(key)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_mid", 33))
     )
-    pid = F.shiftright(F.col("_mid"), 33)
-    counts = staged.groupBy(pid.alias("p")).count().collect()
-    offsets, total = {}, 0
-    for row in sorted(counts, key=lambda r: r["p"]):
-        offsets[int(row["p"])] = total
-        total += int(row["count"])
-    if not offsets:
-        return staged.drop("_mid").withColumn(rank_col, F.lit(None).cast("long"))
-    pairs = []
-    for p, off in offsets.items():
-        pairs += [F.lit(p).cast("long"), F.lit(off).cast("long")]
-    start = F.create_map(*pairs)[pid]
-    local = F.col("_mid") - F.shiftleft(pid, 33)
-    return staged.withColumn(rank_col, start + local).drop("_mid")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = staged.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    local = F.col("_mid") - F.shiftleft("_part", 33)
+    # one row per partition of this session's shuffles, whatever the size of the table
+    ranked = staged.join(F.broadcast(starts), "_part")
+    return ranked.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_start") + local).alias(rank_col))
 
 
 def page_of(rank_col: str, page_size: int):
@@ -55,25 +45,8 @@ def page_of(rank_col: str, page_size: int):
 
 
 def page_slice(df: DataFrame, key: str, page: int, page_size: int, rank_col: str = "rank") -> DataFrame:
-    """Rows at positions ``[page * page_size, (page + 1) * page_size)`` in ``key`` order, with their rank.
-
-    Near the start a bounded top-k (each task keeps at most the leading rows)
-    is cheaper than ranking everything; deep pages use the global ranking.
-    """
+    """Rows at positions ``[page * page_size, (page + 1) * page_size)`` in ``key`` order, with their rank."""
     if page < 0 or page_size < 1:
         raise ValueError("page must be >= 0 and page_size >= 1")
-    lo, hi = page * page_size, (page + 1) * page_size
-    if hi <= TOP_K_LIMIT:
-        head = df.orderBy(F.col(key)).limit(hi)
-        ranked = head.withColumn(
-            rank_col, F.row_number().over(_whole_order(key)).cast("long") - 1
-        )
-        return ranked.where(F.col(rank_col) >= lo)
     ranked = with_global_rank(df, key, rank_col)
-    return ranked.where((F.col(rank_col) >= lo) & (F.col(rank_col) < hi))
-
-
-def _whole_order(key: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col(key))
+    return ranked.where((F.col(rank_col) >= page * page_size) & (F.col(rank_col) < (page + 1) * page_size))
