@@ -4,76 +4,33 @@
   while a group is small (its sparse mode keeps the hashes) and within about
   1.04 / sqrt(2^lg_k) relative error beyond; sketches of groups merge,
 * quantiles: Greenwald-Khanna (``percentile_approx``),
-* heavy hitters: a mergeable top-m summary per partition.
-
-The heavy-hitter summary keeps, in every partition, the exact counts of its
-``m`` most frequent keys and the largest count it dropped.  Adding the kept
-counts over partitions, and the dropped bound of every partition where a key
-is missing, over-estimates a key's count by at most N / (m + 1).  Only m rows
-per partition are shuffled.
+* heavy hitters: the DataSketches frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshift.session import materialize
-from docshift.udf import ship_by_value
-
-ship_by_value(__name__)
-
-
-def local_top_counts(key: str, m: int):
-    """mapInArrow function: per partition, the top-``m`` exact key counts and the dropped bound."""
-
-    def summarise(batches):
-        counts: dict = {}
-        for batch in batches:
-            col = batch.column(0)
-            vc = pa.compute.value_counts(col)
-            for item in vc.to_pylist():
-                counts[item["values"]] = counts.get(item["values"], 0) + item["counts"]
-        ranked = sorted(counts.items(), key=lambda kv: -kv[1])
-        kept, dropped = ranked[:m], ranked[m:]
-        bound = dropped[0][1] if dropped else 0
-        rows = sum(counts.values())
-        keys = [k for k, _ in kept] + [None]
-        cnts = [c for _, c in kept] + [0]
-        yield pa.RecordBatch.from_pydict(
-            {
-                key: pa.array(keys, pa.string()),
-                "cnt": pa.array(cnts, pa.int64()),
-                "bound": pa.array([bound] * len(keys), pa.int64()),
-                "rows": pa.array([rows if k is None else 0 for k in keys], pa.int64()),
-            }
-        )
-
-    return summarise
-
 
 def heavy_hitters(df: DataFrame, key: str, share: float, slack: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with an upper estimate of their count.
 
     Every key with count >= share * N is reported; none with count <
     (share - slack) * N is; each estimate ``est`` satisfies
-    count <= est <= count + slack * N.
+    count <= est <= count + slack * N.  A sketch that tracks ``m`` keys
+    over-estimates by at most 3.5 * N / m, here half of ``slack``.
     """
-    m = int(2.0 / slack) + 1
-    summaries = df.select(F.col(key).cast("string")).mapInArrow(
-        local_top_counts(key, m), f"{key} string, cnt bigint, bound bigint, rows bigint"
-    )
-    # At most m + 1 rows per partition: staged once, then read twice.
-    staged = materialize(summaries, "heavy_hitter_summaries")
-    totals = staged.where(F.col(key).isNull()).agg(F.sum("rows").alias("n"), F.sum("bound").alias("b")).first()
-    n, all_bounds = int(totals["n"] or 0), int(totals["b"] or 0)
-    cand = staged.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum("cnt").alias("kept"), F.sum("bound").alias("own_bounds")
+    tracked = ceil(7 / slack)
+    most = ceil(1 / (share - slack)) + 1
+    text = F.col(key).cast("string")
+    summary = df.select(text.alias(key)).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{key}`, {most}, {tracked})").alias("top")
     )
-    est = F.col("kept") + F.lit(all_bounds) - F.col("own_bounds")
-    mid = share - slack / 2.0
-    return cand.withColumn("est", est).where(F.col("est") >= F.lit(mid * n)).select(key, "est")
+    found = summary.select("n", F.inline("top").alias(key, "est"))
+    return found.where(F.col(key).isNotNull() & (F.col("est") >= F.lit(share) * F.col("n"))).select(key, "est")
 
 
 def approx_distinct(col: str, lg_k: int = 14):
