@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from docshift import schema as S
 from docshift.schema import conform
+from docshift.session import materialize
 from docshift.sources.feed import ACTIONS, BODY_FIELDS, normal_action
 
 REASON_EXISTS = "exists"
@@ -91,14 +92,22 @@ def fold_into(base: DataFrame, extremes: DataFrame, target_schema=S.REPLICA_DOC)
     return j.where(exists_after).select("_id", *out)
 
 
-def conditional_rejects(base: DataFrame, valid: DataFrame, extremes: DataFrame) -> DataFrame:
-    """Valid changes that do not apply: a create for an existing document, an update for an absent one."""
+def conditional_rejects(base: DataFrame, valid: DataFrame) -> DataFrame:
+    """Valid changes that do not apply: a create for an existing document, an update for an absent one.
+
+    What decides is one narrow row per changed document.  These rows are
+    written first, so both sides of the join are shuffled for it and adaptive
+    execution can split a document with a large share of the changes.
+    """
+    k = order_key()
+    resets = F.when(F.col("action").isin("index", "create"), k)
     info = (
-        extremes.select("_id", F.col("first_mat.k").alias("mat_k"))
+        valid.groupBy("_id").agg(F.min(resets).alias("mat_k"))
         .join(base.select("_id", F.lit(True).alias("base_exists")), "_id", "left")
         .select("_id", "mat_k", F.coalesce("base_exists", F.lit(False)).alias("base_exists"))
     )
-    j = valid.select("change_id", "_id", "action", "event_ts", order_key().alias("k")).join(info, "_id")
+    conditional = valid.where(F.col("action").isin("create", "update"))
+    j = conditional.select("change_id", "_id", "action", "event_ts", k.alias("k")).join(materialize(info, "first_resets"), "_id")
     create_rejected = (F.col("action") == "create") & (F.col("base_exists") | (F.col("k") != F.col("mat_k")))
     update_rejected = (F.col("action") == "update") & ~F.col("base_exists") & (
         F.col("mat_k").isNull() | (F.col("k") < F.col("mat_k"))
@@ -109,8 +118,7 @@ def conditional_rejects(base: DataFrame, valid: DataFrame, extremes: DataFrame)
 
 def apply_changes(base: DataFrame, valid: DataFrame):
     """Return ``(collection_after, rejected)`` for valid typed changes applied to ``base``."""
-    extremes = change_extremes(valid)
-    return fold_into(base, extremes), conditional_rejects(base, valid, extremes)
+    return fold_into(base, change_extremes(valid)), conditional_rejects(base, valid)
 
 
 def latest_valid_change(feed: DataFrame) -> DataFrame:
