@@ -28,8 +28,8 @@ def _write_rejects(rejected: DataFrame, table: str) -> None:
     rejected.write.format("parquet").saveAsTable(table)
 
 
-def _replica(spark: SparkSession, root: str) -> tuple[str, Collection]:
-    db = run_database(spark)
+def _replica(spark: SparkSession, root: str, run: str | None = None) -> tuple[str, Collection]:
+    db = run_database(spark, run)
     return db, attach(spark, db, "replica_docs", root)
 
 
@@ -157,8 +157,14 @@ def paged_backfill(
     return False
 
 
-def resumable_scan_migration(spark: SparkSession, root: str, page_size: int = 500) -> DataFrame:
-    """The image-count backfill committed page by page, resumable after a stop."""
-    db, coll = _replica(spark, root)
-    paged_backfill(sale_docs(spark, root), coll, f"{db}.backfill_progress", page_size)
+def resumable_scan_migration(
+    spark: SparkSession, root: str, page_size: int = 500, run: str | None = None, max_pages: int | None = None
+) -> DataFrame:
+    """The image-count backfill committed page by page.
+
+    Called again with the same ``run`` name, it goes on after the last page
+    recorded; without a name every call is a new run.  ``max_pages`` ends a call early.
+    """
+    db, coll = _replica(spark, root, run)
+    paged_backfill(sale_docs(spark, root), coll, f"{db}.backfill_progress", page_size, max_pages)
     return coll.read()

@@ -24,8 +24,8 @@ def replica_docs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "replica_docs")
 
 
-def run_database(spark: SparkSession) -> str:
-    return new_run_database(spark)
+def run_database(spark: SparkSession, run: str | None = None) -> str:
+    return new_run_database(spark, run=run)
 
 
 # Spark refuses tables with more buckets than spark.sql.sources.bucketing.maxBuckets, 100,000 unless raised.
@@ -41,6 +41,7 @@ def attach(spark: SparkSession, db: str, name: str, root: str, table: str | None
     """Attach the store table ``table`` (default ``name``) as collection ``db.name``.
 
     Generations the jobs commit are bucketed by ``_id`` unless ``bucketed`` is False.
+    A collection that an earlier call of the same run has left is taken up as it is.
     """
-    buckets = key_buckets(spark) if bucketed else None
-    return Collection(spark, f"{db}.{name}", buckets).attach(table_path(root, table or name))
+    coll = Collection(spark, f"{db}.{name}", key_buckets(spark) if bucketed else None)
+    return coll if coll.exists() else coll.attach(table_path(root, table or name))

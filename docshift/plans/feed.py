@@ -108,3 +108,18 @@ def feed_delay_profile(spark: SparkSession, root: str, late_after_s: int = 2 * 3
         (F.avg(micros) / F.lit(1_000_000)).alias("mean_delay_s"),
         F.floor(F.max(delay)).cast("long").alias("max_delay_s"),
     )
+
+
+def feed_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour of arrival: changes, and approximate p50, p90 and p99 of their delay in whole seconds.
+
+    Redelivered copies count once.  A quantile is a delay of that hour whose
+    rank is off by at most a ten-thousandth of the hour's changes.
+    """
+    rows = distinct_changes(doc_changes(spark, root)).where("event_ts IS NOT NULL AND ingest_ts IS NOT NULL")
+    delay = F.floor((F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ingest_ts") / F.lit(3600)) * 3600)
+    agg = rows.groupBy(hour.alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("n"), approx_quantiles(delay, [0.5, 0.9, 0.99]).alias("q")
+    )
+    return agg.select("arrival_hour", "n", *[F.col("q")[i].cast("long").alias(p) for i, p in enumerate(["p50", "p90", "p99"])])

@@ -17,7 +17,9 @@ from docshift.operators import split as X
 from docshift.operators.ranking import page_of, with_global_rank
 from docshift.operators.sketches import approx_distinct
 from docshift.plans.common import run_database, sale_docs
+from docshift.session import materialize
 from docshift.sources.store import Collection
+from docshift.sources.tables import read_table
 
 
 def fan_out_rekey(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +71,7 @@ def split_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_split_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Children with a new id (exact) and an estimate of their distinct new ids (HyperLogLog++)."""
+    """Children with a new id (exact) and an estimate of their distinct new ids (HLL sketch)."""
     children = X.market_children(sale_docs(spark, root)).where(F.col("new_id").isNotNull())
     return children.agg(F.count(F.lit(1)).alias("children"), approx_distinct("new_id", 16).alias("distinct_est"))
 
@@ -135,11 +137,16 @@ def run_split(docs: DataFrame, target: Collection):
 
 
 def bu_split_migration(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Split every sale document by market into a new target collection and read it back."""
+    """Split every sale document by market into a new target collection and read it back.
+
+    The rejected children and the counts of the run are stored beside it.
+    """
     db = run_database(spark)
     coll = Collection(spark, target or f"{db}.sale_by_market")
-    rejected = run_split(sale_docs(spark, root), coll)
+    docs = sale_docs(spark, root)
+    rejected = run_split(docs, coll)
     rejected.write.format("parquet").saveAsTable(f"{db}.sale_by_market_rejects")
+    split_counts(docs).write.format("parquet").saveAsTable(f"{db}.sale_by_market_counts")
     return coll.read()
 
 
@@ -159,3 +166,48 @@ def page_counts(spark: SparkSession, root: str, page_size: int = 500) -> DataFra
 def split_docs(spark: SparkSession, root: str) -> DataFrame:
     """The generic one-to-many split, run with the market splitter: children keyed by ``_id`` else ``id``."""
     return X.split_docs(sale_docs(spark, root), X.market_split_function())
+
+
+def reconcile_split(docs: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare a split target with what its parents would give now: ``(counts per parent, target rows without a parent)``.
+
+    Counts of a parent's children: ``emitted = rejected + superseded + missing + same + differs``.  ``leftover``
+    counts target rows that no child would be written to any more, by the parent that their id points to.
+    """
+    children = X.market_children(docs)
+    emitted = children.groupBy("parent_id").agg(
+        F.count(F.lit(1)).alias("emitted"), F.count_if(F.col("new_id").isNull()).alias("rejected")
+    )
+    written = X.child_document(children.where(F.col("new_id").isNotNull()))
+    winners = X.resolve_by_key(written, "id", ["parent_id", "pos"], ["_id", "id", "bus", "parent_id"])
+    held = target.select("_id", F.struct("id", "bus").alias("held"))
+    both = winners.select("_id", "parent_id", F.struct("id", "bus").alias("child")).join(held, "_id", "full_outer")
+
+    own = F.expr("try_cast(_id AS BIGINT)") - X.offset_map(X.MARKET_OFFSETS)[F.col("held.bus.bu")]
+    state = (
+        F.when(F.col("parent_id").isNull(), "leftover").when(F.col("held").isNull(), "missing")
+        .when(F.col("child").eqNullSafe(F.col("held")), "same").otherwise("differs")
+    )
+    found = materialize(both.select("_id", "parent_id", own.alias("own"), state.alias("state")), "split_states")
+    count = lambda name: F.count_if(F.col("state") == name).alias(name)
+    by_parent = found.where("state != 'leftover'").groupBy("parent_id").agg(count("missing"), count("same"), count("differs"))
+    leftover = found.where("state = 'leftover'").groupBy(F.col("own").alias("id")).agg(count("leftover"))
+    # a parent is found by its id, which only one document has
+    counts = (
+        docs.select(F.col("_id").alias("parent_id"), "id").join(emitted, "parent_id", "left")
+        .join(by_parent, "parent_id", "left").join(leftover, "id", "left")
+        .na.fill(0, ["emitted", "rejected", "missing", "same", "differs", "leftover"])
+    )
+    superseded = F.col("emitted") - F.col("rejected") - F.col("missing") - F.col("same") - F.col("differs")
+    known = docs.select(F.col("id").alias("own")).where("own IS NOT NULL")
+    orphans = found.where("state = 'leftover'").join(known, "own", "left_anti").select("_id")
+    return counts.select(
+        "parent_id", "emitted", "rejected", superseded.alias("superseded"), "missing", "same", "differs", "leftover"
+    ), orphans
+
+
+def split_target_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale document, how the market-split target of earlier runs agrees with it; rows without a parent are stored."""
+    counts, orphans = reconcile_split(sale_docs(spark, root), read_table(spark, root, "market_docs"))
+    orphans.write.format("parquet").saveAsTable(f"{run_database(spark)}.market_docs_without_parent")
+    return counts

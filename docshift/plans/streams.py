@@ -14,14 +14,17 @@ from docshift.streaming.sources import table_stream
 from docshift.streaming.windowed_counts import run_windowed_counts, window_totals
 
 
-def change_feed_stream_merge(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Keep an attached replica current from the change feed read as a stream; return the final replica."""
-    db = run_database(spark)
+def change_feed_stream_merge(spark: SparkSession, root: str, max_files: int | None = None, run: str | None = None) -> DataFrame:
+    """Keep an attached replica current from the change feed read as a stream; return the final replica.
+
+    Called again with the same ``run`` name, it goes on from that run's checkpoint.
+    """
+    db = run_database(spark, run)
     base = attach(spark, db, "replica_base", root, "replica_docs").read()
     replica = attach(spark, db, "replica_docs", root)
     changes = table_stream(spark, root, "doc_changes", max_files)
     rejects = Collection(spark, f"{db}.change_rejects")
-    run_feed_merge(changes, base, replica, rejects, run_folder(spark, "feed_merge"))
+    run_feed_merge(changes, base, replica, rejects, run_folder(spark, "feed_merge", run))
     return replica.read()
 
 

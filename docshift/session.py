@@ -85,14 +85,14 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def new_run_database(spark: SparkSession, prefix: str = "docshift") -> str:
-    """Create a fresh database for one run, located under the shared folder, and return its name."""
-    name = f"{prefix}_{run_id()}"
+def new_run_database(spark: SparkSession, prefix: str = "docshift", run: str | None = None) -> str:
+    """The database of one run, located under the shared folder: a fresh one, or that of the named ``run``."""
+    name = f"{prefix}_{run or run_id()}"
     location = f"{shared_root(spark)}/databases/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder path under the shared root for one run's files (not created here)."""
-    return f"{shared_root(spark)}/runs/{purpose}_{run_id()}"
+def run_folder(spark: SparkSession, purpose: str, run: str | None = None) -> str:
+    """A folder path under the shared root for the files of a fresh or the named ``run`` (not created here)."""
+    return f"{shared_root(spark)}/runs/{purpose}_{run or run_id()}"

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from docshift.operators import split as X
-from docshift.plans.market_split import split_counts
+from docshift.plans.market_split import reconcile_split, split_counts
 from docshift.operators.ranking import page_slice, with_global_rank
 
 from .rows import sales
@@ -71,3 +71,19 @@ def test_pages_partition_the_collection(spark):
     for p in range(0, 10):
         seen += [r["_id"] for r in page_slice(df, "_id", p, 10).collect()]
     assert sorted(seen) == sorted(str(i) for i in range(97))
+
+
+def test_target_is_reconciled_with_its_parents(spark):
+    docs = sales(spark)
+    won = X.split_winners(X.market_children(docs))
+    older = won.where("_id = '100001'").withColumn("bus", F.col("bus").withField("active", F.lit("made up")))
+    # 200001 is a market entry that parent 1 no longer has; 900 points to no parent
+    gone = won.where("_id = '1'").withColumn("bus", F.col("bus").withField("bu", F.lit("it"))).withColumn("_id", F.lit("200001"))
+    lost = won.where("_id = '1'").withColumn("_id", F.lit("900"))
+    counts, orphans = reconcile_split(docs, won.where("_id = '1'").union(older).union(gone).union(lost))
+    got = {r["parent_id"]: tuple(r)[1:] for r in counts.collect()}
+    assert got == {
+        "1": (2, 0, 1, 0, 1, 0, 1), "4": (2, 0, 1, 1, 0, 0, 0), "6": (1, 1, 0, 0, 0, 0, 0), "100001": (1, 0, 0, 0, 0, 1, 0),
+        "2": (0,) * 7, "3": (0,) * 7,
+    }
+    assert [r["_id"] for r in orphans.collect()] == ["900"]

@@ -122,3 +122,18 @@ def test_schema_conflicts_against_brute_force(spark):
     expected = {p: (sorted(t), lines[p]) for p, t in types.items() if len(t) > 1}
     got = {r.path: (list(r.types), r.lines) for r in hits.hits_schema_conflicts(spark, root).collect()}
     assert got == expected
+
+
+def test_delay_quantiles_are_close_in_rank(spark):
+    root = store("sf0.001")
+    rows = spark.read.parquet(os.path.join(root, "doc_changes.parquet")).dropDuplicates(["change_id"]).where("event_ts IS NOT NULL")
+    delays = {}
+    for r in rows.select(F.unix_micros("ingest_ts").alias("i"), F.unix_micros("event_ts").alias("e")).collect():
+        delays.setdefault(r.i // 3_600_000_000, []).append((r.i - r.e) // 1_000_000)
+    got = feed.feed_delay_quantiles(spark, root).withColumn("hour", F.unix_seconds("arrival_hour") / 3600).collect()
+    assert {r.hour: r.n for r in got} == {h: len(d) for h, d in delays.items()}
+    for r in got:
+        d = sorted(delays[int(r.hour)])
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            near = d[max(0, math.ceil(q * len(d)) - 2) : math.ceil(q * len(d)) + 1]
+            assert near[0] <= value <= near[-1] and value in d

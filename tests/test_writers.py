@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshift.operators import writers as W
-from docshift.plans.backfill import paged_backfill, with_counts
-from docshift.session import new_run_database
+from docshift.plans.backfill import image_count_backfill, paged_backfill, resumable_scan_migration, with_counts
+from docshift.session import new_run_database, run_id
 from docshift.sources.store import Collection
 
+from .conftest import store
 from .rows import sales
 
 SCHEMA = "_id string, x int, y int"
@@ -127,3 +128,14 @@ def test_repeated_keys_without_order_still_give_one_row_per_key(spark):
         out, _ = write(target, changes)
         keys = [r["_id"] for r in out.collect()]
         assert sorted(keys) == ["a", "c"]
+
+
+def test_named_run_goes_on_after_a_stop(spark):
+    root, name = store("sf0.001"), run_id()
+    resumable_scan_migration(spark, root, page_size=30, run=name, max_pages=1)
+    progress = f"docshift_{name}.backfill_progress"
+    first = spark.table(progress).first()
+    done = resumable_scan_migration(spark, root, page_size=30, run=name)
+    assert first in spark.table(progress).collect() and spark.table(progress).where("page = 0").count() == 1
+    whole = F.to_json(F.struct("*"))
+    assert as_set(done.select(whole)) == as_set(image_count_backfill(spark, root).select(whole))
