@@ -5,6 +5,7 @@ one line, then by two, four and so on, where the rank for twice the length comes
 a line and half-way on.  Suffixes of equal rank share a prefix of that length, so they are an interval of
 the suffix array with at least that common prefix; suffixes that are alone are done and drop out.  The
 earliest suffix of an interval is the original and the same lines at all others are later copies.
+A long line is a passage of its own, so its copies count whatever stands around them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from docshift.session import materialize
 
 _PLACE = ["doc_id", "text_key", "line"]
+LONG_LINE = 99  # characters, about 17 English words; 50 words never take up fewer than 99
 
 
 def _lines(text: str) -> Column:
@@ -34,28 +36,31 @@ def _ranked(pairs: DataFrame, keys: list[str]) -> DataFrame:
     shared = pairs.groupBy(*keys).agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
     # rising with the keys: partitions hold ascending ranges, and rows are numbered in each
     ordered = shared.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("order", F.monotonically_increasing_id())
-    return materialize(pairs.join(materialize(ordered, "intervals"), keys).select(*_PLACE, F.col("order").alias("rank"), "first"), "suffixes")
+    return materialize(pairs.join(materialize(ordered, "intervals"), keys).drop(*keys).withColumnRenamed("order", "rank"), "suffixes")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Lines that belong to a run of ``min_lines`` lines or more which stands earlier in the corpus.
+def repeated_runs(docs: DataFrame, min_lines: int = 2, long_line: int = LONG_LINE) -> DataFrame:
+    """Lines that start a run of ``min_lines`` lines which stands earlier in the corpus, or are long and stand there.
 
     Columns: ``doc_id, text_key`` (a hash of the text), ``line`` (counted without blank lines from 0), ``run_lines``,
     the longest power of two of lines from there on that repeats, and ``first``, the place of the original.
-    ``min_lines`` is a power of two: longer repeated runs are made up of runs of that length.
+    ``min_lines`` is a power of two: longer repeated runs are made up of runs of that length.  A single line is
+    enough from ``long_line`` characters on; they count alike in scripts with and without spaces.
     """
     if min_lines < 1 or min_lines & (min_lines - 1):
         raise ValueError("min_lines must be a power of two")
-    ids = F.filter(F.transform(_lines("text"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x)))), lambda x: x.isNotNull())
+    full = F.filter(F.transform(_lines("text"), lambda x: F.trim(x)), lambda x: x != "")
+    ids = F.transform(full, lambda x: F.struct(F.xxhash64(x).alias("id"), (F.length(x) >= long_line).alias("long")))
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = known.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(ids).alias("line", "id"))
+    lines = known.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(ids).alias("line", "of")).select(*_PLACE, "of.*")
     suffixes, length, levels = _ranked(materialize(lines, "lines"), ["id"]), 1, []
     while not suffixes.isEmpty():
-        if length >= min_lines:
+        if length == 1 or length >= min_lines:
             copies = suffixes.where(F.struct(*_PLACE) != F.col("first"))
+            copies = copies if length >= min_lines else copies.where("long")
             levels.append(copies.select(*_PLACE, F.lit(length).alias("run_lines"), "first"))
         ahead = suffixes.select("doc_id", "text_key", (F.col("line") - length).alias("line"), F.col("rank").alias("next"))
-        suffixes = _ranked(suffixes.drop("first").join(ahead, _PLACE), ["rank", "next"])
+        suffixes = _ranked(suffixes.drop("first", "long").join(ahead, _PLACE), ["rank", "next"])
         length *= 2
     if not levels:
         return suffixes.select(*_PLACE, F.lit(0).alias("run_lines"), "first")
@@ -66,16 +71,16 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return runs.groupBy(*_PLACE).agg(longest).select(*_PLACE, "run.*")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """``docs`` with later copies of repeated line runs cut from ``text``, and ``removed_lines``, how many went.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = LONG_LINE) -> DataFrame:
+    """``docs`` with later copies of repeated line runs and of long lines cut from ``text``, and ``removed_lines``, how many went.
 
     ``docs`` has ``doc_id`` and ``text``; all rows and all columns stay.  Lines are compared without spaces at their
     ends, and blank lines neither break a run nor count.  The copy in the smallest ``doc_id`` stays whole, then
     the earliest one in a document.  Null texts and rows without ``doc_id`` are left as they are; rows equal in
     both are one document and are treated alike.  An empty table gives an empty result.
     """
-    copies = repeated_runs(docs.select("doc_id", "text"), min_lines)
-    covered = F.explode(F.sequence(F.col("line"), F.col("line") + min_lines - 1)).alias("line")
+    copies = repeated_runs(docs.select("doc_id", "text"), min_lines, long_line)
+    covered = F.explode(F.sequence("line", F.col("line") + F.least("run_lines", F.lit(min_lines)) - 1)).alias("line")
     cut = copies.select("doc_id", "text_key", covered).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("cut"))
     cut = materialize(cut, "cut").withColumnsRenamed({"doc_id": "__doc", "text_key": "__key", "cut": "__cut"})
 

@@ -88,6 +88,13 @@ def test_line_runs_equal_brute_force(spark):
     assert {r.doc_id: (r.text, r.removed_lines) for r in found} == expected
 
 
+def test_long_lines_are_cut_between_other_neighbours(spark):
+    long, dense = " ".join(f"word{i}" for i in range(60)), "".join(chr(0x4E00 + i) for i in range(120))
+    texts = [f"one\n{long}\ntwo", f"three\n {long}\nfour\none", long, dense, f"five\n{dense}"]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert found == {0: (texts[0], 0), 1: ("three\nfour\none", 1), 2: ("", 1), 3: (dense, 0), 4: ("five", 1)}
+
+
 def test_cuts_keep_odd_rows_and_columns(spark, odd):
     shorter = remove_repeated_lines(odd)
     assert shorter.columns == [*odd.columns, "removed_lines"] and shorter.count() == odd.count()
