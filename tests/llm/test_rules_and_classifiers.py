@@ -44,6 +44,19 @@ def test_toxicity_on_held_out_documents(spark, odd):
     assert toxicity_scores(table(spark, []), labels.limit(0)).count() == 0
 
 
+def test_toxicity_by_repeated_words(spark):
+    """Made-up texts: all have an invented word, and only every third has it more than once."""
+    rng, rows = random.Random(10), []
+    for i in range(600):
+        words = prose(rng).split()
+        for _ in range(1 if i % 3 else 3):
+            words.insert(rng.randrange(len(words)), "of zorgblat the")
+        rows.append(" ".join(words))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int")
+    found = toxicity_scores(table(spark, rows), labels).join(labels, "doc_id").where("held_out").collect()
+    assert len(found) > 60 and sum(r.predicted == r.toxic for r in found) >= 0.97 * len(found)
+
+
 def test_fertility_rules(spark, odd, vocabularies):
     model, rng = os.path.join(vocabularies, "piece_bpe_32k.model"), random.Random(9)
     texts = [prose(rng) for _ in range(80)] + ["#$%& " * 80, "a b c\na b c\n\na b c d * é", prose(rng).replace("e", "ᚠ")]
