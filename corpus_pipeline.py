@@ -32,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines and sentences that an earlier document has; documents with nothing else go."""
-    passages = passage_dedup.repeated_passages(docs)
+    """Cut lines, and longer passages in them, that an earlier document has; documents with nothing else go."""
+    passages = passage_dedup.repeated_passages(docs, passage_words=passage_dedup.PASSAGE_WORDS)
     return passage_dedup.remove_passages(docs, passages).where(r"text IS NULL OR text RLIKE '\\S'")
 
 

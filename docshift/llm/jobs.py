@@ -65,8 +65,8 @@ def document_token_counts(spark: SparkSession, store: str, vocabulary: str | Non
 
 
 def repeated_passages(spark: SparkSession, store: str) -> DataFrame:
-    """Every later copy of a line or sentence, with its place and that of the copy that stays."""
-    return passage_dedup.repeated_passages(spread(_table(spark, store, "documents")))
+    """Every later copy of a line or a longer passage in one, with its place and that of the copy that stays."""
+    return passage_dedup.repeated_passages(spread(_table(spark, store, "documents")), passage_words=passage_dedup.PASSAGE_WORDS)
 
 
 def document_toxicity(spark: SparkSession, store: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Every line and every sentence of a line becomes a normalised digest with its place in the original text.
 Digests are grouped over the whole corpus; the occurrence in the smallest document, then at the earliest
 place, is kept and all others are removed.  Sentences find passages pasted into the middle of a line.
+Unrelated texts share short sentences by chance, so a sentence can be asked to repeat with the words around
+it: then stretches of a fixed number of words that start or end where a sentence does take its place.
 """
 
 from __future__ import annotations
@@ -18,14 +20,26 @@ from docshift.udf import ship_by_value
 
 ship_by_value(__name__)
 
+PASSAGE_WORDS = 20  # in a row that unrelated texts don't share by chance
+
 _PLACES = np.random.default_rng(11).integers(0, 1 << 63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKIPPED = np.zeros(256, bool)
 _SKIPPED[[ord(c) for c in ".,;:!?\"'()"]] = True
 
 
-def text_units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+def _digests(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each ``first`` to before its ``end``."""
+    length = end - first
+    at = np.cumsum(length) - length
+    place = np.arange(int(length.sum())) - np.repeat(at, length)
+    weighted = words[np.repeat(first, length) + place] * _PLACES[place & 0xFFF] + (place >> 12).astype(np.uint64)
+    return mix(np.add.reduceat(weighted, at) + length.astype(np.uint64))
+
+
+def text_units(data: np.ndarray, offsets: np.ndarray, min_words: int, passage_words: int = 0) -> tuple[np.ndarray, ...]:
     """Lines, and sentences shorter than their line, with ``min_words`` words or more.
 
+    With ``passage_words``, sentences need that many, and stretches of as many words at their borders are units too.
     Returns the text number, first and last character place, number of words and digest of each unit.
     Digests ignore the case of A-Z, white space, and punctuation at the ends of words.
     """
@@ -51,48 +65,50 @@ def text_units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[n
     lines, sentences = np.flatnonzero(new_line), np.flatnonzero(new_sentence)
     line_ends, sentence_ends = np.append(lines[1:], len(starts)), np.append(sentences[1:], len(starts))
     whole = new_line[sentences] & np.append(new_line, True)[sentence_ends]
-    units = []
-    for first, end in ((lines, line_ends), (sentences[~whole], sentence_ends[~whole])):
-        if len(first):
-            place = np.arange(first[0], len(starts)) - np.repeat(first, np.diff(np.append(first, len(starts))))
-            # a sentence ends before words that belong to whole lines only; those get no weight
-            inside = place < np.repeat(end - first, np.diff(np.append(first, len(starts))))
-            weighted = words[first[0] :] * _PLACES[place & 0xFFF] + (place >> 12).astype(np.uint64)
-            digest = mix(np.add.reduceat(np.where(inside, weighted, 0), first - first[0]) + (end - first).astype(np.uint64))
-            units.append((first, end, digest))
-    if not units:
+    first, end = np.concatenate([lines, sentences[~whole]]), np.concatenate([line_ends, sentence_ends[~whole]])
+    long = end - first >= np.where(np.arange(len(first)) < len(lines), min_words, max(min_words, passage_words))
+    first, end = first[long], end[long]
+    if passage_words:
+        own = np.searchsorted(lines, sentences, side="right") - 1
+        after = sentences[sentences + passage_words <= line_ends[own]]
+        before = sentence_ends[sentence_ends - passage_words >= lines[own]] - passage_words
+        stretch = np.union1d(after, before)
+        first, end = np.concatenate([first, stretch]), np.concatenate([end, stretch + passage_words])
+        # a unit of just that length is a stretch as well
+        first, end = np.unique(np.stack([first, end]), axis=1)
+    if not len(first):
         return (empty,) * 4 + (empty.astype(np.uint64),)
-    first, end, digest = (np.concatenate(x) for x in zip(*units))
-    long = end - first >= min_words
-    first, end, digest = first[long], end[long], digest[long]
+    digest = _digests(words, first, end)
     text = of_text[first]
     base = letter[offsets[text]]
     return text, letter[starts[first]] - base, letter[ends[end - 1]] - base, end - first, digest
 
 
-def _units(min_words: int):
+def _units(min_words: int, passage_words: int):
     def run(batches):
         for batch in batches:
             texts, ids = column(batch, "text"), column(batch, "doc_id")
             for first, _, data, offsets in chunks(texts):
-                text, start, end, words, digest = text_units(data, offsets, min_words)
+                text, start, end, words, digest = text_units(data, offsets, min_words, passage_words)
                 columns = [ids.take(pa.array(text + first)), *map(pa.array, (start, end, words, digest.view(np.int64)))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "n_words", "digest"])
 
     return run
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 6) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 6, passage_words: int = 0) -> DataFrame:
     """Every later occurrence of a line or sentence that stands elsewhere too.
 
     ``docs`` has ``doc_id`` (an integer) and ``text``; other columns are ignored.  Columns: ``doc_id``; ``start``
     and ``end``, the characters of the original text that it takes up; ``n_words``; ``kept_doc_id`` and
     ``kept_start``, the occurrence that stays: the one with the smallest ``doc_id``, then the smallest start.
-    Units with fewer than ``min_words`` words are left alone, as ordinary prose repeats them.  Rows with
+    Units with fewer than ``min_words`` words are left alone, as ordinary prose repeats them.
+    With ``passage_words``, text inside a line counts only where at least that many words in a row repeat; such
+    passages are given in parts that may overlap, and whole lines count as before.  Rows with
     null ids or texts have no passages; rows that repeat a ``doc_id`` count as the same document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    units = docs.mapInArrow(_units(min_words), "doc_id long, start long, end long, n_words long, digest long")
+    units = docs.mapInArrow(_units(min_words, passage_words), "doc_id long, start long, end long, n_words long, digest long")
     units = materialize(units, "units")
     kept = F.min(F.struct("doc_id", "start")).alias("kept")
     shared = materialize(units.groupBy("digest").agg(kept, F.count("*").alias("n")).where("n > 1"), "digests")

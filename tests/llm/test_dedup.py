@@ -113,6 +113,15 @@ def test_passages_are_found_inside_lines(spark):
     assert texts[0][found[0].kept_start :].startswith(LINES[0].capitalize())
 
 
+def test_common_sentences_stay_inside_lines(spark):
+    shared = " ".join(LINES)
+    texts = [f"First words of this. {LINES[0]} More follows. {shared} Last.", f"Own start here. {LINES[0]} Own end of this one.", f"It begins so. {shared} And it ends so.", LINES[1], LINES[1]]
+    docs = table(spark, texts)
+    cut = remove_passages(docs, repeated_passages(docs, passage_words=12))
+    found = {r.doc_id: " ".join(r.text.split()) for r in cut.collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "It begins so. And it ends so.", 3: LINES[1], 4: ""}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((8, 16))
