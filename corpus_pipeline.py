@@ -32,9 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines, and longer passages in them, that an earlier document has; documents with nothing else go."""
+    """Cut lines, and longer passages in them, that an earlier document has; documents with nothing else go, but not those that came blank."""
+    docs = docs.withColumn("__blank", ~F.col("text").rlike(r"\S"))
     passages = passage_dedup.repeated_passages(docs, passage_words=passage_dedup.PASSAGE_WORDS)
-    return passage_dedup.remove_passages(docs, passages).where(r"text IS NULL OR text RLIKE '\\S'")
+    return passage_dedup.remove_passages(docs, passages).where(r"text IS NULL OR __blank OR text RLIKE '\\S'").drop("__blank")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from corpus_pipeline import drop_repeated_passages
 from docshift.llm import jaccard_join
 from docshift.llm.components import connected_components
 from docshift.llm.jaccard_join import jaccard_components
@@ -122,6 +123,12 @@ def test_common_sentences_stay_inside_lines(spark):
     assert found == {0: texts[0], 1: texts[1], 2: "It begins so. And it ends so.", 3: LINES[1], 4: ""}
 
 
+def test_blank_documents_outlast_the_passage_stage(spark):
+    docs = table(spark, ["", " \n", None, LINES[0], LINES[0]])
+    left = drop_repeated_passages(spark, docs, "")
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3]
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((8, 16))
