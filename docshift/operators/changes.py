@@ -116,9 +116,19 @@ def conditional_rejects(base: DataFrame, valid: DataFrame) -> DataFrame:
     return j.select("change_id", "_id", "action", "event_ts", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def apply_changes(base: DataFrame, valid: DataFrame):
+def apply_changes(base: DataFrame, valid: DataFrame, target_schema=S.REPLICA_DOC):
     """Return ``(collection_after, rejected)`` for valid typed changes applied to ``base``."""
-    return fold_into(base, change_extremes(valid)), conditional_rejects(base, valid)
+    return fold_into(base, change_extremes(valid), target_schema), conditional_rejects(base, valid)
+
+
+def not_in_snapshot(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
+    """The changes that ``snapshot`` doesn't hold yet: later than their document's ``updated_at``.
+
+    Every change counts for a document that the snapshot lacks or that has no ``updated_at``.
+    """
+    cut_off = snapshot.select("_id", F.col("updated_at").alias("_seen"))
+    later = F.col("_seen").isNull() | (F.col("event_ts") > F.col("_seen"))
+    return valid.join(cut_off, "_id", "left").where(later).drop("_seen")
 
 
 def latest_valid_change(feed: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def version_coverage(docs: DataFrame) -> DataFrame:
 
 def id_problems(docs: DataFrame) -> DataFrame:
     """Documents whose ``id`` is missing or disagrees with the key read as a base-10 integer."""
-    digits = F.coalesce(F.col("_id").rlike("^[0-9]+$"), F.lit(False))
+    digits = F.coalesce(F.col("_id").rlike("^[0-9]+\\z"), F.lit(False))
     as_number = F.when(digits, F.col("_id").try_cast("decimal(38,0)"))
     same = F.coalesce(as_number == F.col("id").cast("decimal(38,0)"), F.lit(False))
     problem = F.when(F.col("id").isNull(), F.lit("missing id")).when(~digits | ~same, F.lit("mismatch"))

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docshift.session import materialize
 
 # Id offsets of the market split: a child of market ``bu`` gets the parent id
 # plus this offset.  Matching is exact and case-sensitive.
@@ -116,6 +117,32 @@ def split_winners(children: DataFrame) -> DataFrame:
     return won.select("_id", "id", "bus")
 
 
+def merge_children_back(docs: DataFrame, children: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Bring ``fields`` of edited split children back into the market entries they came from.
+
+    A child belongs to an entry if its ``_id`` is the entry's new id and its ``bus.oldId`` the entry's own id.
+    Entries keep their place, and those without a child stay as they are.  Returns the documents afterwards and
+    the children that belong to no entry.  Children are joined to entries by key and gathered per parent as a
+    map from position to values, so ``bus`` itself is neither taken apart nor shuffled.
+    """
+    entries = market_children(docs).select("parent_id", "pos", F.col("new_id").cast("string").alias("_id"), F.col("old_id").alias("own"))
+    edits = children.select("_id", F.col("bus.oldId").alias("own"), F.struct(*[F.col(f"bus.{f}").alias(f) for f in fields]).alias("edit"))
+    found = materialize(entries.join(edits, ["_id", "own"]), "merged_back")
+    by_parent = found.groupBy("parent_id").agg(F.map_from_entries(F.collect_list(F.struct("pos", "edit"))).alias("_edits"))
+
+    def edited(entry: Column, pos: Column) -> Column:
+        edit = F.col("_edits")[pos]
+        changed = entry
+        for f in fields:
+            changed = changed.withField(f, edit[f])
+        return F.when(edit.isNull(), entry).otherwise(changed)
+
+    bus = F.when(F.col("_edits").isNull(), F.col("bus")).otherwise(F.transform("bus", edited))
+    merged = docs.join(by_parent, docs["_id"] == by_parent["parent_id"], "left")
+    after = merged.select(*[bus.alias(c) if c == "bus" else docs[c] for c in docs.columns])
+    return after, children.join(found.select("_id").distinct(), "_id", "left_anti")
+
+
 def empty_parents(docs: DataFrame, skipped: str = SKIPPED_MARKET) -> DataFrame:
     """Parents the split skips: NULL or empty ``bus``, or every entry in the skipped market."""
     has_child = F.exists(F.col("bus"), lambda b: is_split_child(b, skipped))

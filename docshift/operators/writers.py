@@ -12,7 +12,9 @@ changes that were not applied, with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,17 +91,51 @@ def create(target: DataFrame, changes: DataFrame, order: list[str] | None = None
     return out, rejected
 
 
-def update(target: DataFrame, patches: DataFrame, unique: bool = False):
-    """Patch existing ids field by field: a non-NULL patch value wins, NULL keeps the target's.
+def merge_value(target: Column, patch: Column, dtype: T.DataType) -> Column:
+    """``target`` patched by ``patch``: objects merge field by field at every depth, other non-NULL values replace."""
+    if not isinstance(dtype, T.StructType):
+        return F.coalesce(patch, target)
+    fields = [merge_value(target[f.name], patch[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+    return F.when(patch.isNull(), target).when(target.isNull(), patch).otherwise(F.struct(*fields))
+
+
+def _latest_leaves(col: Column, dtype: T.DataType, order: Column, name: str, aggregates: dict) -> Callable[[], Column]:
+    """Collect in ``aggregates`` the last non-NULL value of every leaf; return what builds ``col`` anew from them."""
+    if not isinstance(dtype, T.StructType):
+        aggregates[name] = F.max_by(col, F.when(col.isNotNull(), order))
+        return lambda: F.col(f"`{name}`")
+    aggregates[name] = F.max(col.isNotNull())
+    inner = [(f.name, _latest_leaves(col[f.name], f.dataType, order, f"{name}.{f.name}", aggregates)) for f in dtype.fields]
+    return lambda: F.when(F.col(f"`{name}`"), F.struct(*[build().alias(field) for field, build in inner]))
 
-    Top-level fields are replaced whole (arrays are not merged).  Patches for
-    ids the target lacks are rejected ('missing') and nothing is inserted, so
-    the key set of the target does not change.  Patches repeating an id are
-    all rejected ('repeated'), as their order would be arbitrary; pass
+
+def merge_patches(patches: DataFrame, order: list[str]) -> DataFrame:
+    """One patch per id that has the effect of all its patches applied one after another in ``order``.
+
+    What decides is the last non-NULL value of every leaf, so patches are combined before the shuffle.
+    """
+    rank, aggregates = F.struct(*[F.col(c) for c in order]), {}
+    fields = [f for f in patches.schema.fields if f.name != KEY and f.name not in order]
+    built = [(f.name, _latest_leaves(F.col(f"`{f.name}`"), f.dataType, rank, f.name, aggregates)) for f in fields]
+    merged = patches.groupBy(KEY).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return merged.select(KEY, *[build().alias(name) for name, build in built])
+
+
+def update(target: DataFrame, patches: DataFrame, unique: bool = False, order: list[str] | None = None):
+    """Patch existing ids: a non-NULL patch value wins, NULL keeps the target's.
+
+    Objects merge field by field at every depth; arrays and scalars are
+    replaced whole.  Patches for ids the target lacks are rejected
+    ('missing') and nothing is inserted, so the key set of the target does
+    not change.  Patches repeating an id are applied one after another in
+    ``order`` (columns that are not part of the patch); without one they are
+    all rejected ('repeated'), as their order would be arbitrary.  Pass
     ``unique=True`` when the patch keys are known to be unique to skip that
     check.
     """
     schema: T.StructType = target.schema
+    if order:
+        patches, unique = merge_patches(patches, order), True
     patch_cols = set(patches.columns)
     repeated_rejects = None
     if not unique:
@@ -113,7 +149,7 @@ def update(target: DataFrame, patches: DataFrame, unique: bool = False):
     def merged(c: str):
         if c not in patch_cols:
             return F.col(f"_t.`{c}`")
-        return F.coalesce(F.col(f"_c.`{c}`"), F.col(f"_t.`{c}`"))
+        return merge_value(F.col(f"_t.`{c}`"), F.col(f"_c.`{c}`"), schema[c].dataType)
 
     out = joined.where(F.col("_t").isNotNull()).select(F.col(KEY), *[merged(c).alias(c) for c in cols])
     rejected = _reject_rows(joined, F.col("_t").isNull(), REASON_MISSING)

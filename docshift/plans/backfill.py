@@ -100,7 +100,7 @@ def incremental_backfill(spark: SparkSession, root: str, mark: str = "2026-06-01
 
 def rewrite_in_place(spark: SparkSession, root: str) -> DataFrame:
     """Recompute image counts on replica documents holding any NULL count; the others stay untouched."""
-    _, coll = _replica(spark, root)
+    coll = attach(spark, run_database(spark), "replica_docs", root, bucketed=False)
     current = coll.read()
     stale = nested_any(F.col("bus"), lambda b: b["nr_of_images"].isNull())
     fixed = current.select(

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docshift import schema as S
+from docshift.functions.nested import with_image_counts
 from docshift.operators import changes as C
 from docshift.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from docshift.plans.common import attach, run_database
+from docshift.plans.common import attach, run_database, sale_docs
+from docshift.session import materialize
 from docshift.sources.feed import action_or_unknown, distinct_changes, parse_changes
+from docshift.sources.store import write_table
 from docshift.sources.tables import read_table
 
 
@@ -45,6 +49,23 @@ def change_feed_merge(spark: SparkSession, root: str) -> DataFrame:
     return coll.read()
 
 
+def rebuild_with_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the sale collection with image counts from its snapshot and the changes that came since.
+
+    A change that its document's snapshot holds already is left out, so the copy may take as long as it
+    needs while changes keep arriving.  Changes that can't be applied are kept with a reason.
+    """
+    db = run_database(spark)
+    snapshot = sale_docs(spark, root)
+    valid, quarantined = parse_changes(doc_changes(spark, root))
+    later = materialize(C.not_in_snapshot(snapshot, valid), "later_changes")
+    after, conditional = C.apply_changes(snapshot, later, S.SALE_DOC)
+    write_table(after.withColumn("bus", with_image_counts(F.col("bus"))), f"{db}.sale_rebuilt")
+    rejected = quarantined.select("change_id", "_id", "action", "event_ts", "reason").unionByName(conditional)
+    rejected.write.format("parquet").saveAsTable(f"{db}.change_rejects")
+    return spark.table(f"{db}.sale_rebuilt")
+
+
 def changes_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its latest valid change and the number of valid changes."""
     return C.latest_valid_change(doc_changes(spark, root))

@@ -16,7 +16,8 @@ from docshift import schema as S
 from docshift.operators import split as X
 from docshift.operators.ranking import page_of, with_global_rank
 from docshift.operators.sketches import approx_distinct
-from docshift.plans.common import run_database, sale_docs
+from docshift.operators.writers import update
+from docshift.plans.common import attach, run_database, sale_docs
 from docshift.session import materialize
 from docshift.sources.store import Collection
 from docshift.sources.tables import read_table
@@ -211,3 +212,34 @@ def split_target_reconcile(spark: SparkSession, root: str) -> DataFrame:
     counts, orphans = reconcile_split(sale_docs(spark, root), read_table(spark, root, "market_docs"))
     orphans.write.format("parquet").saveAsTable(f"{run_database(spark)}.market_docs_without_parent")
     return counts
+
+
+def market_edits_merge_back(spark: SparkSession, root: str) -> DataFrame:
+    """Bring edits of the market-split documents back into the sale documents, in place.
+
+    ``active`` and ``locales`` of a market entry are taken from its split document.  The collection is switched
+    once its next state is complete; split documents that belong to no entry are stored.
+    """
+    db = run_database(spark)
+    coll = attach(spark, db, "sale_docs", root, bucketed=False)
+    after, unclaimed = X.merge_children_back(coll.read(), read_table(spark, root, "market_docs"), ["active", "locales"])
+    coll.commit(after)
+    unclaimed.write.format("parquet").saveAsTable(f"{db}.market_docs_without_entry")
+    return coll.read()
+
+
+def market_partial_update(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the market-split documents that exist from their sales, by partial updates.
+
+    Patches of one document apply in the order of their parents and positions; those without an id, or for a
+    document that isn't there, are stored with a reason.
+    """
+    db = run_database(spark)
+    coll = attach(spark, db, "market_docs", root)
+    children = X.market_children(sale_docs(spark, root))
+    patches = X.child_document(children.where(F.col("new_id").isNotNull()))
+    after, missing = update(coll.read(), patches, order=["parent_id", "pos"])
+    coll.commit(after)
+    rejected = X.reject_reasons(children).select(F.concat_ws("/", "parent_id", "pos").alias("patch"), "reason")
+    rejected.union(missing).write.format("parquet").saveAsTable(f"{db}.market_docs_rejects")
+    return coll.read()

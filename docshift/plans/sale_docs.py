@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from docshift import schema as S
 from docshift.functions import predicates as P
+from docshift.functions.nested import BOARD_FILTER, DESTINATION_FILTER
+from docshift.functions.search_body import search_condition
 from docshift.operators import profiles as R
 from docshift.operators.writers import compare_rows
-from docshift.plans.common import attach, replica_docs, run_database, sale_docs
+from docshift.plans.common import attach, key_buckets, replica_docs, run_database, sale_docs
 from docshift.session import run_folder
+from docshift.sources.hits import load_hits
 from docshift.sources.store import Collection, publish_view, write_table
 from docshift.sources.tables import read_table
 
@@ -64,6 +67,61 @@ def nested_any(spark: SparkSession, root: str) -> DataFrame:
     return sale_docs(spark, root).where(P.has_unpublished_entry(F.col("bus"))).select("_id")
 
 
+# Sales that the criteria migration still has to take: not at version 1, with a filter that it changes.
+CRITERIA_SEARCH = {
+    "bool": {
+        "must_not": {"match": {"tech_histo.code": 1}},
+        "must": {
+            "nested": {
+                "path": "bus.locales.criteria_filters",
+                "query": {
+                    "bool": {
+                        "should": [
+                            {"match": {"bus.locales.criteria_filters.name": BOARD_FILTER}},
+                            {"match": {"bus.locales.criteria_filters.name": DESTINATION_FILTER}},
+                        ]
+                    }
+                },
+            }
+        },
+    }
+}
+
+
+def select_by_search_body(spark: SparkSession, root: str, body: dict | str = CRITERIA_SEARCH) -> DataFrame:
+    """Keys of the sale documents that a search body with nested, bool and match conditions selects."""
+    docs = sale_docs(spark, root)
+    return docs.where(search_condition(body, docs.schema)).select("_id")
+
+
+def newest_versions(versions: dict[str, DataFrame]) -> DataFrame:
+    """One whole document per ``_id`` from several collections: the latest by ``updated_at``.
+
+    ``versions`` maps an origin to its collection; where times are equal or missing, the earlier origin wins.
+    Adds ``origin``, and ``versions``, how many of the collections hold the ``_id``.
+    """
+    rows = None
+    for place, (origin, docs) in enumerate(versions.items()):
+        one = docs.select(*S.SALE_COLUMNS, F.lit(origin).alias("origin"), F.lit(-place).alias("_place"))
+        rows = one if rows is None else rows.unionByName(one)
+    names = [*S.SALE_COLUMNS[1:], "origin"]
+    # a null time is the smallest in a struct
+    newest = F.max_by(F.struct(*names), F.struct("updated_at", "_place")).alias("_newest")
+    found = rows.groupBy("_id").agg(newest, F.count("*").cast("int").alias("versions"))
+    return found.select("_id", *[F.col(f"_newest.{n}").alias(n) for n in names], "versions")
+
+
+def environment_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidate the sales of source, replica and raw export into one collection of newest versions."""
+    db = run_database(spark)
+    exported, unfit = load_hits(read_table(spark, root, "hit_lines"))
+    unfit.select("line_no", "reason").write.format("parquet").saveAsTable(f"{db}.hit_quarantine")
+    replica = S.conform_frame(replica_docs(spark, root), S.SALE_DOC)
+    merged = Collection(spark, f"{db}.sale_consolidated", key_buckets(spark))
+    merged.commit(newest_versions({"source": sale_docs(spark, root), "replica": replica, "export": exported}))
+    return merged.read()
+
+
 def sample_docs(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A Bernoulli sample by a hash of the key and the seed, so it is the same however the table is split."""
     chance = F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))

@@ -76,38 +76,65 @@ SPLIT_DOC = T.StructType(
 SALE_COLUMNS = [f.name for f in SALE_DOC.fields]
 
 
-def conform(col: Column, source: T.DataType, target: T.DataType) -> Column:
+def conform(col: Column, source: T.DataType, target: T.DataType, lenient: bool = False) -> Column:
     """Reshape ``col`` of type ``source`` into ``target`` by field name.
 
     Struct fields are matched by name at every depth, fields missing from the
     source become NULL, and extra source fields are dropped.  Arrays are mapped
     element by element, so order and length are kept and a NULL array stays
-    NULL.  Leaves of a different type are cast with ``try_cast`` semantics
-    left to the caller: here they are cast plainly, which is exact for the
-    widening conversions schema evolution allows.
+    NULL.  Leaves of a different type are cast; a value that the new type
+    can't hold is an error, or NULL if ``lenient``, where :func:`misfit` tells.
     """
     if source == target:
         return col
     if isinstance(target, T.StructType):
         if not isinstance(source, T.StructType):
+            if lenient:
+                return F.lit(None).cast(target)
             raise TypeError(f"cannot conform {source.simpleString()} to {target.simpleString()}")
         have = {f.name: f.dataType for f in source.fields}
         parts = []
         for f in target.fields:
             if f.name in have:
-                parts.append(conform(col.getField(f.name), have[f.name], f.dataType).alias(f.name))
+                parts.append(conform(col.getField(f.name), have[f.name], f.dataType, lenient).alias(f.name))
             else:
                 parts.append(F.lit(None).cast(f.dataType).alias(f.name))
         return F.when(col.isNull(), F.lit(None).cast(target)).otherwise(F.struct(*parts))
     if isinstance(target, T.ArrayType):
         if not isinstance(source, T.ArrayType):
+            if lenient:
+                return F.lit(None).cast(target)
             raise TypeError(f"cannot conform {source.simpleString()} to {target.simpleString()}")
         if source.elementType == target.elementType:
             return col
-        return F.transform(col, lambda e: conform(e, source.elementType, target.elementType))
+        return F.transform(col, lambda e: conform(e, source.elementType, target.elementType, lenient))
+    if lenient:
+        return F.lit(None).cast(target) if isinstance(source, (T.StructType, T.ArrayType)) else col.try_cast(target)
     return col.cast(target)
 
 
+def misfit(col: Column, source: T.DataType, target: T.DataType, path: str) -> Column | None:
+    """Dotted path of the first value in ``col`` that a lenient :func:`conform` to ``target`` would lose, else NULL.
+
+    None means that types alone show that nothing can be lost, so no value need be looked at.
+    """
+    if source == target:
+        return None
+    if isinstance(source, T.StructType) and isinstance(target, T.StructType):
+        wanted = {f.name: f.dataType for f in target.fields}
+        inner = [misfit(col.getField(f.name), f.dataType, wanted[f.name], f"{path}.{f.name}") for f in source.fields if f.name in wanted]
+        inner = [found for found in inner if found is not None]
+        return F.coalesce(*inner) if inner else None
+    if isinstance(source, T.ArrayType) and isinstance(target, T.ArrayType):
+        if misfit(F.lit(None), source.elementType, target.elementType, path) is None:
+            return None
+        found = F.transform(col, lambda e: misfit(e, source.elementType, target.elementType, path))
+        return F.get(F.array_compact(found), F.lit(0))
+    nested = isinstance(source, (T.StructType, T.ArrayType)) or isinstance(target, (T.StructType, T.ArrayType))
+    lost = F.lit(True) if nested else col.try_cast(target).isNull()
+    return F.when(col.isNotNull() & lost, F.lit(path))
+
+
 def conform_frame(df, target: T.StructType):
     """Select the columns of ``target`` from ``df`` by name, conforming nested types."""
     have = {f.name: f.dataType for f in df.schema.fields}
@@ -118,3 +145,22 @@ def conform_frame(df, target: T.StructType):
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def fit_frame(df, target: T.StructType, reason: str = "reason"):
+    """The columns of ``target`` from ``df``, and ``reason``: the first value that doesn't fit its type, else NULL.
+
+    Where there is a reason the row is incomplete and must not be written.
+    """
+    have = {f.name: f.dataType for f in df.schema.fields}
+    cols, found = [], []
+    for f in target.fields:
+        if f.name in have:
+            col = F.col(f"`{f.name}`")
+            cols.append(conform(col, have[f.name], f.dataType, lenient=True).alias(f.name))
+            found.append(misfit(col, have[f.name], f.dataType, f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    found = [path for path in found if path is not None]
+    first = F.coalesce(*found) if found else F.lit(None).cast("string")
+    return df.select(*cols, F.concat(F.lit("does not fit "), first).alias(reason))
