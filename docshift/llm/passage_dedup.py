@@ -3,8 +3,8 @@
 Every line and every sentence of a line becomes a normalised digest with its place in the original text.
 Digests are grouped over the whole corpus; the occurrence in the smallest document, then at the earliest
 place, is kept and all others are removed.  Sentences find passages pasted into the middle of a line.
-Unrelated texts share short sentences by chance, so a sentence can be asked to repeat with the words around
-it: then stretches of a fixed number of words that start or end where a sentence does take its place.
+Unrelated texts share short lines and sentences, by chance or as boilerplate, so these can be asked to repeat with
+their neighbours: then stretches of a fixed number of words that start or end where a sentence does take their place.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def _digests(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarra
 def text_units(data: np.ndarray, offsets: np.ndarray, min_words: int, passage_words: int = 0) -> tuple[np.ndarray, ...]:
     """Lines, and sentences shorter than their line, with ``min_words`` words or more.
 
-    With ``passage_words``, sentences need that many, and stretches of as many words at their borders are units too.
+    With ``passage_words``, they need that many, and stretches of as many words at their borders, which may go on in the
+    next lines, are units too.  Texts that are shorter as a whole are units of their own.
     Returns the text number, first and last character place, number of words and digest of each unit.
     Digests ignore the case of A-Z, white space, and punctuation at the ends of words.
     """
@@ -66,14 +67,16 @@ def text_units(data: np.ndarray, offsets: np.ndarray, min_words: int, passage_wo
     line_ends, sentence_ends = np.append(lines[1:], len(starts)), np.append(sentences[1:], len(starts))
     whole = new_line[sentences] & np.append(new_line, True)[sentence_ends]
     first, end = np.concatenate([lines, sentences[~whole]]), np.concatenate([line_ends, sentence_ends[~whole]])
-    long = end - first >= np.where(np.arange(len(first)) < len(lines), min_words, max(min_words, passage_words))
+    long = end - first >= max(min_words, passage_words)
     first, end = first[long], end[long]
     if passage_words:
-        own = np.searchsorted(lines, sentences, side="right") - 1
-        after = sentences[sentences + passage_words <= line_ends[own]]
-        before = sentence_ends[sentence_ends - passage_words >= lines[own]] - passage_words
+        own = of_text[sentences]
+        after = sentences[sentences + passage_words <= borders[own + 1]]
+        before = sentence_ends[sentence_ends - passage_words >= borders[own]] - passage_words
         stretch = np.union1d(after, before)
-        first, end = np.concatenate([first, stretch]), np.concatenate([end, stretch + passage_words])
+        short = np.flatnonzero((np.diff(borders) >= min_words) & (np.diff(borders) < passage_words))
+        first = np.concatenate([first, stretch, borders[short]])
+        end = np.concatenate([end, stretch + passage_words, borders[short + 1]])
         # a unit of just that length is a stretch as well
         first, end = np.unique(np.stack([first, end]), axis=1)
     if not len(first):
@@ -84,14 +87,18 @@ def text_units(data: np.ndarray, offsets: np.ndarray, min_words: int, passage_wo
     return text, letter[starts[first]] - base, letter[ends[end - 1]] - base, end - first, digest
 
 
+UNITS = "doc_id long, text_key long, start long, end long, n_words long, digest long"
+
+
 def _units(min_words: int, passage_words: int):
     def run(batches):
         for batch in batches:
-            texts, ids = column(batch, "text"), column(batch, "doc_id")
+            texts, known = column(batch, "text"), [column(batch, c) for c in ("doc_id", "text_key")]
             for first, _, data, offsets in chunks(texts):
                 text, start, end, words, digest = text_units(data, offsets, min_words, passage_words)
-                columns = [ids.take(pa.array(text + first)), *map(pa.array, (start, end, words, digest.view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "n_words", "digest"])
+                of = pa.array(text + first)
+                columns = [*(c.take(of) for c in known), *map(pa.array, (start, end, words, digest.view(np.int64)))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "end", "n_words", "digest"])
 
     return run
 
@@ -99,23 +106,25 @@ def _units(min_words: int, passage_words: int):
 def repeated_passages(docs: DataFrame, min_words: int = 6, passage_words: int = 0) -> DataFrame:
     """Every later occurrence of a line or sentence that stands elsewhere too.
 
-    ``docs`` has ``doc_id`` (an integer) and ``text``; other columns are ignored.  Columns: ``doc_id``; ``start``
-    and ``end``, the characters of the original text that it takes up; ``n_words``; ``kept_doc_id`` and
-    ``kept_start``, the occurrence that stays: the one with the smallest ``doc_id``, then the smallest start.
-    Units with fewer than ``min_words`` words are left alone, as ordinary prose repeats them.
-    With ``passage_words``, text inside a line counts only where at least that many words in a row repeat; such
-    passages are given in parts that may overlap, and whole lines count as before.  Rows with
-    null ids or texts have no passages; rows that repeat a ``doc_id`` count as the same document.
+    ``docs`` has ``doc_id`` (an integer) and ``text``; other columns are ignored.  Columns: ``doc_id``; ``text_key``,
+    a hash of the text; ``start`` and ``end``, the characters of the original text that it takes up; ``n_words``;
+    ``kept_doc_id`` and ``kept_start``, the occurrence that stays: the one with the smallest ``doc_id``, then the
+    smallest start.  Units with fewer than ``min_words`` words are left alone, as ordinary prose repeats them.
+    With ``passage_words``, text counts only where at least that many words in a row repeat, in one line or several;
+    such passages are given in parts that may overlap.  Whole texts may be shorter.  Rows with null ids or texts have no passages; of rows that
+    repeat a ``doc_id``, those with equal texts count as one document.
+
+    Units are made twice, to find the digests that repeat and then their places, as writing them all would take more
+    room than the texts.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    units = docs.mapInArrow(_units(min_words, passage_words), "doc_id long, start long, end long, n_words long, digest long")
-    units = materialize(units, "units")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    units = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_units(min_words, passage_words), UNITS)
     kept = F.min(F.struct("doc_id", "start")).alias("kept")
     shared = materialize(units.groupBy("digest").agg(kept, F.count("*").alias("n")).where("n > 1"), "digests")
     return (
         units.join(shared, "digest")
         .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") != F.col("kept.start")))
-        .select("doc_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
+        .select("doc_id", "text_key", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
     )
 
 
@@ -135,6 +144,7 @@ def _cut(batches):
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the characters of ``passages`` (``doc_id, start, end``) cut from ``text``; all rows and columns stay."""
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
-    return docs.join(spans, "doc_id", "left").select(*(F.col(f"`{c}`") for c in docs.columns), "__spans").mapInArrow(_cut, docs.schema)
+    """``docs`` with the characters of ``passages`` (``doc_id, text_key, start, end``) cut from ``text``; all rows and columns stay."""
+    spans = passages.groupBy(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__key")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
+    same = (docs["doc_id"] == F.col("__doc")) & (F.xxhash64(docs["text"]) == F.col("__key"))
+    return docs.join(spans, same, "left").select(*(docs[f"`{c}`"] for c in docs.columns), "__spans").mapInArrow(_cut, docs.schema)

@@ -2,7 +2,8 @@
 
 Files are read once where the job is planned and travel with the task code, as they are small and of
 fixed size.  A byte-level BPE vocabulary in a ``.json`` file is run by the faster of the two libraries
-that read it; both give the same ids (the tests compare them), other ``.json`` files keep the first.
+that read it, except for texts with more white space in a row than that one can cut; both give the same
+ids (the tests compare them).  Other ``.json`` files keep the slower one.
 """
 
 from __future__ import annotations
@@ -71,17 +72,30 @@ class ByteVocabulary:
 
 def token_encoder(content: bytes) -> Callable[[str], np.ndarray]:
     """The token ids of a text under a ``.json`` vocabulary, without added begin or end tokens."""
+    plain = []  # loaded when it is needed
+
+    def encode_plain(text: str) -> np.ndarray:
+        if not plain:
+            from tokenizers import Tokenizer
+
+            plain.append(Tokenizer.from_buffer(content))
+            plain[0].no_truncation()
+            plain[0].no_padding()
+        return np.array(plain[0].encode(text, add_special_tokens=False).ids, np.uint32)
+
     try:
         own = ByteVocabulary(content)
     except ValueError:
-        from tokenizers import Tokenizer
-
-        plain = Tokenizer.from_buffer(content)
-        plain.no_truncation()
-        plain.no_padding()
-        return lambda text: np.array(plain.encode(text, add_special_tokens=False).ids, np.uint32)
+        return encode_plain
     import tiktoken
 
     fast = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=own.ids, special_tokens=own.special)
     known = set(own.special)
-    return lambda text: fast.encode_to_numpy(text, allowed_special=known)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special=known)
+        except ValueError:  # its search for words gives up on about a million white-space characters in a row
+            return encode_plain(text)
+
+    return encode

@@ -144,3 +144,35 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(r.n_links == 0 and r.kept for r in found if r.vec_id is None or r.vec_id >= 900)
     root = smallest_reachable(range(len(vectors)), links)
     assert sum(r.component_id == root[r.vec_id] for r in found if r.vec_id is not None and r.vec_id < 900) >= 0.98 * len(vectors)
+
+
+def test_rows_that_share_an_id_lose_only_their_own_copies(spark):
+    unique = "this is another document, and it has words of its own that stand nowhere else"
+    docs = table(spark, [(1, LINES[0]), (2, LINES[0]), (2, unique)])
+    cut = remove_passages(docs, repeated_passages(docs))
+    assert sorted((r.doc_id, r.text) for r in cut.collect()) == [(1, LINES[0]), (2, ""), (2, unique)]
+
+
+def brute_passages(texts, size):
+    """Word places of later documents in runs of ``size`` words that an earlier one has."""
+    seen, marked = set(), []
+    for text in texts:
+        words = [w.strip(".").lower() for w in text.split()]
+        runs = [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
+        marked.append({i + k for i, run in enumerate(runs) if run in seen for k in range(size)})
+        seen.update(runs)
+    return marked
+
+
+def test_short_lines_count_with_their_neighbours_only(spark):
+    rng = random.Random(8)
+    sentence = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) + "."
+    notice = "All rights are reserved by their owners."
+    shared = [sentence(5) for _ in range(4)]  # 20 words in short lines
+    texts = ["\n".join([sentence(9), notice, sentence(9)]) for _ in range(6)]
+    texts += ["\n".join([sentence(7), *shared, sentence(7)]) for _ in range(3)]
+    found = repeated_passages(table(spark, texts), passage_words=20).collect()
+    expected = brute_passages(texts, 20)
+    assert {r.doc_id for r in found} == {i for i, places in enumerate(expected) if places} == {7, 8}
+    for r in found:
+        assert texts[r.doc_id][r.start : r.end] == "\n".join(shared)

@@ -37,6 +37,14 @@ def test_faster_encoders_give_the_ids_of_the_library(byte_file):
     assert [codec.decode(ids) for ids in expected] == [plain.decode(ids, skip_special_tokens=False) for ids in expected]
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000 + "a", "x\n" + "\n" * 2_000_000])
+def test_more_white_space_than_the_faster_encoder_takes(byte_file, text):
+    expected = Tokenizer.from_file(byte_file).encode(text, add_special_tokens=False).ids
+    content = read_vocabulary(byte_file)
+    assert token_encoder(content)(text).tolist() == expected
+    assert token_counter(content, "json")([text]).tolist() == [len(expected)]
+
+
 def test_digests_and_counts_of_odd_rows(spark, odd, byte_file):
     plain = Tokenizer.from_file(byte_file)
     expected = Counter()
