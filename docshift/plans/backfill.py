@@ -133,12 +133,14 @@ def paged_backfill(
     """Backfill ``source`` into ``coll`` page by page in ``_id`` order, resuming after the last commit.
 
     Each page is the next ``page_size`` documents after the recorded ``_id``
-    (a bounded top-k, pushed down as ``_id > last``).  It is upserted and
-    committed before its last ``_id`` is recorded, so a run stopped anywhere
-    redoes at most one page, and redoing a page changes nothing.  Returns True
-    once an empty page is reached, False if stopped by ``max_pages``.
+    (a bounded top-k, pushed down as ``_id > last``).  It is put beside the
+    collection before its last ``_id`` is recorded, so a run stopped anywhere
+    redoes at most one page, redoing a page changes nothing, and a page costs
+    the same however large the collection is.  Returns True once an empty page
+    is reached and all pages are settled, False if stopped by ``max_pages``.
     """
     spark = source.sparkSession
+    require(coll)
     if not spark.catalog.tableExists(progress_table):
         spark.createDataFrame([], PROGRESS_SCHEMA).write.format("parquet").saveAsTable(progress_table)
     done = 0
@@ -149,9 +151,10 @@ def paged_backfill(
         page = materialize(todo.orderBy("_id").limit(page_size), "backfill_page")
         page_last = page.agg(F.max("_id").alias("m")).first()["m"]
         if page_last is None:
+            coll.settle()
             return True
-        backfill_into(coll, page)
         number = 0 if last["page"] is None else last["page"] + 1
+        coll.put_beside(with_counts(page), number)
         append_rows(spark, progress_table, spark.createDataFrame([(number, page_last)], PROGRESS_SCHEMA))
         done += 1
     return False

@@ -24,7 +24,7 @@ def change_feed_stream_merge(spark: SparkSession, root: str, max_files: int | No
     replica = attach(spark, db, "replica_docs", root)
     changes = table_stream(spark, root, "doc_changes", max_files)
     rejects = Collection(spark, f"{db}.change_rejects")
-    run_feed_merge(changes, base, replica, rejects, run_folder(spark, "feed_merge", run))
+    run_feed_merge(changes, base, replica, rejects, run_folder(spark, "feed_merge", run), Collection(spark, f"{db}.change_conflicts"))
     return replica.read()
 
 

@@ -11,14 +11,20 @@ user retires them.
 
 An existing Parquet dataset can be attached as a collection's first
 generation without copying it.
+
+A job that commits often but little at a time (pages, micro-batches) doesn't
+rewrite the collection each time: it puts the changed documents beside it,
+where the view finds them first, and settles them into a generation once.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from docshift.session import run_id
+from docshift.session import remove_own_folder, run_id, shared_root
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -138,11 +144,46 @@ class Collection:
             self.spark.sql(f"DROP TABLE IF EXISTS {gen}")
             raise
         publish_view(self.spark, self.name, gen)
+        if table_exists(self.spark, f"{self.name}__base"):  # what was put beside the last generation is in this one
+            folder = self._beside()
+            self.spark.sql(f"DROP VIEW {self.name}__base")
+            remove_own_folder(self.spark, folder)
         self._own.append(gen)
         while len(self._own) > self.keep_own:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._own.pop(0)}")
         return gen
 
+    def put_beside(self, rows: DataFrame, part: int, key: tuple[str, ...] = ("_id",)) -> None:
+        """Insert or replace whole documents at the cost of ``rows`` alone, as step ``part`` of a run.
+
+        ``rows`` has each ``key`` once.  They are written to a folder of their own, which the collection's view reads
+        before the generation; of documents in several parts, the latest part counts.  A part that is written
+        again, after a stop, takes the place of its first attempt.  Call :meth:`settle` at the end of the run.
+        """
+        base, columns = f"{self.name}__base", self.read().columns
+        if not table_exists(self.spark, base):
+            publish_view(self.spark, base, self.generation())
+        folder = self._beside()
+        rows.select(*[f"`{c}`" for c in columns]).write.mode("overwrite").parquet(f"{folder}/part={part}")
+        keys = ", ".join(f"`{c}`" for c in key)
+        names = ", ".join(f"`{c}`" for c in columns)
+        # written anew for every part, as a view keeps the list of files that it found first
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {self.name} AS
+            WITH latest AS (SELECT {keys}, max_by(struct({names}), part) AS doc FROM parquet.`{folder}` GROUP BY {keys})
+            SELECT {", ".join(f"doc.`{c}`" for c in columns)} FROM latest
+            UNION ALL SELECT {names} FROM {base} LEFT ANTI JOIN latest USING ({keys})""")
+
+    def settle(self) -> None:
+        """Merge what was put beside the collection into its next generation, if anything was."""
+        if table_exists(self.spark, f"{self.name}__base"):
+            self.commit(self.read())
+
+    def _beside(self) -> str:
+        """The folder for changes to the present base generation; a continued run finds it again."""
+        of = zlib.crc32(view_target(self.spark, f"{self.name}__base").encode())
+        return f"{shared_root(self.spark)}/beside/{self.name}_{of:08x}"
+
     def retire(self, generation: str) -> None:
         """Drop an earlier generation the collection no longer reads."""
         if generation == self.generation():

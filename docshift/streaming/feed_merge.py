@@ -6,18 +6,20 @@ document.  A late change with an earlier event time only moves those
 extremes, so it lands where it belongs, and a redelivered copy leaves them
 as they are.  In update mode each micro-batch emits the documents whose
 extremes moved; the sink folds them over the replica as it was when the
-stream started and commits the replica with those documents replaced.
-Invalid rows go to a side table keyed by ``change_id``.
+stream started and puts them beside the replica, which takes them in at the end.
+Invalid rows go to a side table keyed by ``change_id``; creates of documents that exist and updates of missing ones go
+to another.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from docshift.operators.changes import change_extremes, fold_into
+from docshift.operators.changes import change_extremes, conditional_rejects, fold_into
 from docshift.sources.feed import parse_feed, quarantined_changes, valid_changes
 from docshift.sources.store import Collection
-from docshift.streaming.sources import once_per_batch, remove_own_folder, run_to_end, staged
+from docshift.session import remove_own_folder
+from docshift.streaming.sources import once_per_batch, run_to_end, staged
 
 
 def append_new(side: Collection, rows: DataFrame, key: str) -> None:
@@ -55,7 +57,9 @@ def parse_into(parsed_folder: str, rejects: Collection):
     return handle
 
 
-def run_feed_merge(changes: DataFrame, base: DataFrame, replica: Collection, rejects: Collection, checkpoint: str) -> None:
+def run_feed_merge(
+    changes: DataFrame, base: DataFrame, replica: Collection, rejects: Collection, checkpoint: str, conflicts: Collection | None = None
+) -> None:
     """Consume the change stream ``changes`` into ``replica``; ``base`` is the replica before the stream.
 
     Two checkpointed hops: raw rows are parsed into a folder of valid typed
@@ -70,9 +74,9 @@ def run_feed_merge(changes: DataFrame, base: DataFrame, replica: Collection, rej
     extremes = change_extremes(typed)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("_id")
-        folded = fold_into(base.join(ids, "_id", "left_semi"), batch)
-        current = replica.read()
-        replica.commit(current.join(ids, "_id", "left_anti").unionByName(folded))
+        replica.put_beside(fold_into(base.join(batch.select("_id"), "_id", "left_semi"), batch), batch_id)
 
     run_to_end(extremes.writeStream.outputMode("update").foreachBatch(once_per_batch(fold)), f"{checkpoint}/fold")
+    replica.settle()
+    if conflicts is not None:  # whether a change applies depends on all those of its document, so it is known only now
+        conflicts.commit(conditional_rejects(base, spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(parsed_folder)))

@@ -10,13 +10,15 @@ replayed batch therefore changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from docshift import schema as S
 from docshift.operators.split import resolve_by_key
 from docshift.sources.hits import hit_quarantine, parse_hits, typed_hits
 from docshift.sources.store import Collection
 from docshift.streaming.feed_merge import append_new
-from docshift.streaming.sources import remove_own_folder, run_to_end, staged
+from docshift.session import remove_own_folder
+from docshift.streaming.sources import run_to_end, staged
 
 LINE = "line_no"
 
@@ -29,12 +31,14 @@ def run_hits_ingest(lines: DataFrame, docs: Collection, quarantine: Collection,
         try:
             append_new(quarantine, hit_quarantine(parsed), LINE)
             incoming = typed_hits(parsed)
-            merged = incoming if not docs.exists() else docs.read().unionByName(incoming)
-            docs.commit(resolve_by_key(merged, "_id", [LINE], S.SALE_COLUMNS + [LINE]))
+            docs.create(T.StructType([*S.SALE_DOC.fields, T.StructField(LINE, T.LongType())]))
+            known = docs.read().join(incoming.select("_id").distinct(), "_id", "left_semi")
+            docs.put_beside(resolve_by_key(known.unionByName(incoming), "_id", [LINE], S.SALE_COLUMNS + [LINE]), batch_id)
         finally:
             remove_own_folder(batch.sparkSession, folder)
 
     run_to_end(lines.writeStream.foreachBatch(ingest), checkpoint)
+    docs.settle()
 
 
 def documents(docs: Collection) -> DataFrame:

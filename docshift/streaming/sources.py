@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from docshift.session import run_folder
+from docshift.session import remove_own_folder, run_folder
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
@@ -59,13 +59,6 @@ def staged(df, purpose: str):
     return df.sparkSession.read.parquet(folder), folder
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete ``folder``, which the caller created in this run."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def run_to_end(writer, checkpoint: str) -> None:
     """Start a stream writer on everything available now and wait for it to finish."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

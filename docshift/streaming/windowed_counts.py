@@ -28,17 +28,14 @@ def per_document_counts(changes: DataFrame, width: str = WINDOW) -> DataFrame:
 
 def run_windowed_counts(changes: DataFrame, counts: Collection, checkpoint: str) -> None:
     """Consume ``changes`` and keep the collection ``counts`` equal to the per-document window counts."""
-    keys = ["window_start", "action", "_id"]
+    counts.create(per_document_counts(changes).schema)
 
     def mirror(batch: DataFrame, batch_id: int) -> None:
-        if counts.exists():
-            kept = counts.read().join(batch.select(*keys), keys, "left_anti")
-            counts.commit(kept.unionByName(batch))
-        else:
-            counts.commit(batch)
+        counts.put_beside(batch, batch_id, ("window_start", "action", "_id"))
 
     stream = per_document_counts(changes)
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(once_per_batch(mirror)), checkpoint)
+    counts.settle()
 
 
 def window_totals(per_doc: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshift import schema as S
 from docshift.operators import aliases as A
 from docshift.operators import mappings as MP
+from docshift.plans import definitions
+
+from .conftest import store
 
 LOG = "action_id long, acted_at timestamp, alias string, index_name string, action string"
 t = lambda d: dt.datetime(2026, 3, d)
@@ -96,3 +100,11 @@ def test_rebuild_keeps_alias_when_counts_disagree(spark):
     rebuild(source, Collection(spark, f"{db}.dst2"), f"{db}.read", empty_mapping, "create")
     assert view_target(spark, f"{db}.read") == f"{db}.dst2"
     assert spark.table(f"{db}.read").count() == 6
+
+
+def test_rebuild_takes_a_name_that_is_free(spark):
+    root = store("sf0.001")
+    known = [spark.read.parquet(f"{root}/{t}.parquet") for t in ("index_mappings", "alias_log")]
+    name = definitions.free_index_name("sale_details_v4", *known)
+    assert name.startswith("sale_details_v") and all(t.where(F.col("index_name") == name).isEmpty() for t in known)
+    assert definitions.free_index_name("fresh", *known) == "fresh"

@@ -139,3 +139,33 @@ def test_named_run_goes_on_after_a_stop(spark):
     assert first in spark.table(progress).collect() and spark.table(progress).where("page = 0").count() == 1
     whole = F.to_json(F.struct("*"))
     assert as_set(done.select(whole)) == as_set(image_count_backfill(spark, root).select(whole))
+
+
+def test_changes_beside_a_collection(spark):
+    db = new_run_database(spark, "test")
+    coll = Collection(spark, f"{db}.t")
+    coll.commit(spark.createDataFrame([(str(i), 0) for i in range(1000)], "_id string, v int"))
+    first = coll.generation()
+    change = lambda rows: spark.createDataFrame(rows, "_id string, v int")
+    coll.put_beside(change([("1", 1), ("2", 1), ("new", 1)]), 0)
+    coll.put_beside(change([("2", 2)]), 1)
+    coll.put_beside(change([("1", 3), ("2", 3), ("new", 3)]), 0)  # part 0 again, as after a stop
+    expected = {str(i): 0 for i in range(1000)} | {"1": 3, "2": 2, "new": 3}
+    read = lambda c: {r["_id"]: r["v"] for r in c.read().collect()}
+    assert read(coll) == expected and coll.read().count() == 1001
+    # nothing of the generation was written again, and another object finds the changes
+    assert [t.name for t in spark.catalog.listTables(db) if "__g" in t.name] == [first.split(".")[1]]
+    later = Collection(spark, coll.name)
+    later.put_beside(change([("3", 4)]), 2)
+    later.settle()
+    assert read(coll) == expected | {"3": 4} and coll.generation() != first
+    later.settle()
+    later.put_beside(change([("3", 5)]), 0)
+    assert read(coll) == expected | {"3": 5}
+
+
+def test_in_place_edits_write_few_files(spark):
+    from docshift.plans.backfill import rewrite_in_place
+
+    frame = rewrite_in_place(spark, store("sf0.01"))
+    assert len(frame.inputFiles()) <= 8
