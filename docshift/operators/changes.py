@@ -92,8 +92,8 @@ def fold_into(base: DataFrame, extremes: DataFrame, target_schema=S.REPLICA_DOC)
     return j.where(exists_after).select("_id", *out)
 
 
-def conditional_rejects(base: DataFrame, valid: DataFrame) -> DataFrame:
-    """Valid changes that do not apply: a create for an existing document, an update for an absent one.
+def _with_first_reset(base: DataFrame, valid: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` of changes, with ``mat_k``, the first of all changes that make their document exist, and ``base_exists``.
 
     What decides is one narrow row per changed document.  These rows are
     written first, so both sides of the join are shuffled for it and adaptive
@@ -106,8 +106,13 @@ def conditional_rejects(base: DataFrame, valid: DataFrame) -> DataFrame:
         .join(base.select("_id", F.lit(True).alias("base_exists")), "_id", "left")
         .select("_id", "mat_k", F.coalesce("base_exists", F.lit(False)).alias("base_exists"))
     )
+    return rows.join(materialize(info, "first_resets"), "_id")
+
+
+def conditional_rejects(base: DataFrame, valid: DataFrame) -> DataFrame:
+    """Valid changes that do not apply: a create for an existing document, an update for an absent one."""
     conditional = valid.where(F.col("action").isin("create", "update"))
-    j = conditional.select("change_id", "_id", "action", "event_ts", k.alias("k")).join(materialize(info, "first_resets"), "_id")
+    j = _with_first_reset(base, valid, conditional.select("change_id", "_id", "action", "event_ts", order_key().alias("k")))
     create_rejected = (F.col("action") == "create") & (F.col("base_exists") | (F.col("k") != F.col("mat_k")))
     update_rejected = (F.col("action") == "update") & ~F.col("base_exists") & (
         F.col("mat_k").isNull() | (F.col("k") < F.col("mat_k"))
@@ -131,6 +136,51 @@ def not_in_snapshot(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
     return valid.join(cut_off, "_id", "left").where(later).drop("_seen")
 
 
+def document_versions(base: DataFrame, valid: DataFrame, target_schema=S.REPLICA_DOC, width_s: int = 86_400) -> DataFrame:
+    """Every version of every document: ``base`` as version 0, and one more for each change that takes effect.
+
+    Columns: the document, ``version``, ``change_id`` of the change that made it, and the period in which it was
+    valid.  A field has the value that the last change naming it gave it.  That is looked up within stretches of
+    ``width_s`` seconds and, from what earlier stretches end with, across them, so a document with a large share
+    of all changes is spread over many tasks.
+    """
+    fields = [f for f in target_schema.fields if f.name != "_id"]
+    body = {f.name: f.dataType for f in S.SALE_BODY.fields}
+    changes = _with_first_reset(base, valid, valid.withColumn("k", order_key()))
+    exists = F.col("base_exists") | (F.col("k") > F.col("mat_k"))
+    effective = F.when(F.col("action") == "index", True).when(F.col("action") == "create", ~F.col("base_exists") & (F.col("k") == F.col("mat_k"))).otherwise(exists)
+
+    def given(f) -> Column:
+        """The value that a change gives to a field, in a struct; NULL where it leaves the field alone."""
+        if f.name not in body:
+            return F.when(F.col("action") != "update", F.struct(F.lit(None).cast(f.dataType).alias("v")))
+        value = F.struct(conform(F.col(f.name), body[f.name], f.dataType).alias("v"))
+        return F.when((F.col("action") != "update") | F.col(f"has_{f.name}"), value)
+
+    made = changes.where(F.coalesce(effective, F.lit(False))).select("_id", "event_ts", "change_id", "base_exists", *[given(f).alias(f.name) for f in fields])
+    first = base.select("_id", F.lit(None).cast("timestamp").alias("event_ts"), F.lit(None).cast("long").alias("change_id"), F.lit(True).alias("base_exists"),
+                        *[F.struct(F.col(f.name).alias("v")).alias(f.name) for f in fields])
+    stretch = F.coalesce(F.floor(F.unix_seconds("event_ts") / width_s), F.lit(-(1 << 40))).alias("stretch")
+    rows = materialize(first.unionByName(made).select("*", stretch), "versions")
+
+    order = Window.partitionBy("_id", "stretch").orderBy(F.asc_nulls_first("event_ts"), F.asc_nulls_first("change_id"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.select("_id", "stretch", "event_ts", "change_id", "base_exists", F.row_number().over(order).alias("n"), F.lead("event_ts").over(order).alias("next"),
+                         *[F.last(f.name, ignorenulls=True).over(so_far).alias(f.name) for f in fields])
+    ends = rows.groupBy("_id", "stretch").agg(F.count("*").alias("n_all"), F.min("event_ts").alias("start"), *[
+        F.max_by(f.name, F.when(F.col(f.name).isNotNull(), F.struct("event_ts", "change_id"))).alias(f.name) for f in fields
+    ])
+    by_time = Window.partitionBy("_id").orderBy("stretch")
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("_id", "stretch", F.coalesce(F.sum("n_all").over(earlier), F.lit(0)).alias("n_before"), F.lead("start").over(by_time).alias("next_start"),
+                       *[F.last(f.name, ignorenulls=True).over(earlier).alias(f"before_{f.name}") for f in fields])
+    version = F.col("n") + F.col("n_before") - F.col("base_exists").cast("int")
+    return within.join(ends, ["_id", "stretch"]).select(
+        "_id", version.cast("long").alias("version"), "change_id", F.col("event_ts").alias("valid_from"), F.coalesce("next", "next_start").alias("valid_to"),
+        *[F.coalesce(f.name, f"before_{f.name}")["v"].alias(f.name) for f in fields],
+    )
+
+
 def latest_valid_change(feed: DataFrame) -> DataFrame:
     """Per document, the latest change with a supported action and an event time.
 

@@ -66,6 +66,15 @@ def rebuild_with_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"{db}.sale_rebuilt")
 
 
+def document_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version that each replica document has had under the change feed, whole, with its period."""
+    base = read_table(spark, root, "replica_docs")
+    valid, quarantined = parse_changes(doc_changes(spark, root))
+    rejected = quarantined.select("change_id", "_id", "action", "event_ts", "reason").unionByName(C.conditional_rejects(base, valid))
+    rejected.write.format("parquet").saveAsTable(f"{run_database(spark)}.change_rejects")
+    return C.document_versions(base, valid)
+
+
 def changes_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its latest valid change and the number of valid changes."""
     return C.latest_valid_change(doc_changes(spark, root))

@@ -18,7 +18,7 @@ from docshift.operators.ranking import page_of, with_global_rank
 from docshift.operators.sketches import approx_distinct
 from docshift.operators.writers import update
 from docshift.plans.common import attach, run_database, sale_docs
-from docshift.session import materialize
+from docshift.session import materialize, run_folder
 from docshift.sources.store import Collection
 from docshift.sources.tables import read_table
 
@@ -243,3 +243,41 @@ def market_partial_update(spark: SparkSession, root: str) -> DataFrame:
     rejected = X.reject_reasons(children).select(F.concat_ws("/", "parent_id", "pos").alias("patch"), "reason")
     rejected.union(missing).write.format("parquet").saveAsTable(f"{db}.market_docs_rejects")
     return coll.read()
+
+
+def write_bulk_requests(docs: DataFrame, folder: str, size: int = 500) -> None:
+    """Write the children of the market split as bulk requests under ``folder``, one file for ``size`` parents.
+
+    Parents with a child are taken in ``_id`` order.  A child takes two lines: the action with its new id, then the
+    document.  Children without an id are left out; superseded ones stay, as a later line replaces an earlier one.
+    """
+    parents = with_global_rank(docs.join(X.empty_parents(docs).select("_id"), "_id", "left_anti"), "_id", "place")
+    places = parents.select(F.col("_id").alias("parent_id"), "place")
+    children = X.child_document(X.market_children(docs).where(F.col("new_id").isNotNull())).join(places, "parent_id")
+    action = F.to_json(F.struct(F.struct("_id").alias("index")))
+    lines = F.concat(action, F.lit("\n"), F.to_json(F.struct("id", "bus")))
+    requests = children.select(page_of("place", size).alias("request"), "place", "pos", lines.alias("value"))
+    ordered = requests.repartition("request").sortWithinPartitions("request", "place", "pos")
+    ordered.select("request", "value").write.partitionBy("request").text(folder)
+
+
+def read_bulk_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of bulk request files: ``request``, ``pos`` in it from 0, ``_id`` and the document."""
+    files = spark.read.schema("value string, request long").text(folder, wholetext=True)
+    lines = F.split("value", "\n")
+    pairs = F.transform(F.sequence(F.lit(0), F.size("lines") - 3, F.lit(2)), lambda i: F.struct(F.get("lines", i).alias("action"), F.get("lines", i + 1).alias("doc")))
+    rows = files.select("request", lines.alias("lines")).select("request", F.posexplode(pairs).alias("pos", "pair"))
+    document = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.SPLIT_DOC.fields if f.name != "_id")
+    return rows.select(
+        "request", F.col("pos").cast("long").alias("pos"), F.from_json("pair.action", "index struct<_id:string>")["index"]["_id"].alias("_id"),
+        F.from_json("pair.doc", document).alias("doc"),
+    ).select("request", "pos", "_id", "doc.*")
+
+
+def bulk_request_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the market split as bulk request files for a document store elsewhere, and read them back."""
+    docs, folder = sale_docs(spark, root), run_folder(spark, "bulk_requests")
+    write_bulk_requests(docs, folder)
+    rejected = X.reject_reasons(X.market_children(docs))
+    rejected.write.format("parquet").saveAsTable(f"{run_database(spark)}.bulk_request_rejects")
+    return read_bulk_requests(spark, folder)

@@ -127,3 +127,46 @@ def test_objects_merge_at_every_depth(spark):
     assert [tuple(r) for r in rejected.collect()] == [("x", "missing")]
     single = patches.where(F.col("n") == 1).drop("n")
     assert {r["_id"]: r["o"] and r["o"]["y"] for r in update(target, single)[0].collect()} == {"a": 2, "b": 7, "c": 6}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_history_equals_replaying_changes_one_by_one(spark, scale):
+    docs, expected = table(spark, scale, "replica_docs"), {}
+    for key, doc in docs.items():
+        expected[key] = [{**doc, "change_id": None, "valid_from": None}]
+    changes = [r.asDict(recursive=True) for r in feed.parse_change_bodies(spark, store(scale)).collect()]
+    for c in sorted(changes, key=lambda c: (c["event_ts"], c["change_id"])):
+        key, body = c["_id"], {f: c[f] for f in S.SALE_BODY.fieldNames()}
+        for entry in body["bus"] or []:
+            entry["nr_of_images"] = None
+        if c["action"] == "index" or (c["action"] == "create" and key not in docs):
+            docs[key] = {"_id": key, **body}
+        elif c["action"] == "update" and key in docs:
+            docs[key] = {**docs[key], **{f: v for f, v in body.items() if c[f"has_{f}"]}}
+        else:
+            continue
+        expected.setdefault(key, [None]).append({**docs[key], "change_id": c["change_id"], "valid_from": c["event_ts"]})
+    found = {(r["_id"], r["version"]): r.asDict(recursive=True) for r in feed.document_history(spark, store(scale)).collect()}
+    rebuilt = {}
+    for key, versions in expected.items():
+        for n, doc in enumerate(versions):
+            if doc:
+                after = versions[n + 1]["valid_from"] if n + 1 < len(versions) else None
+                rebuilt[key, n] = {**doc, "version": n, "valid_to": after}
+    assert len(found) > len(docs) and found == rebuilt
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_bulk_requests_read_back_in_order(spark, scale):
+    expected, place = {}, 0
+    for _, sale in sorted(table(spark, scale, "sale_docs").items(), key=lambda s: s[0].encode()):
+        children = [e for e in sale["bus"] or [] if e["bu"] != "br"]
+        for entry in children:
+            key = new_id(sale, entry)
+            if key is not None:
+                expected.setdefault(place // 500, []).append({"_id": str(key), "id": key, "bus": {**entry, "id": key, "oldId": entry["id"]}})
+        place += bool(children)
+    found = market_split.bulk_request_export(spark, store(scale))
+    assert len(found.select("request").distinct().collect()) == len(expected)
+    rows_found = {(r["request"], r["pos"]): {k: v for k, v in r.asDict(recursive=True).items() if k not in ("request", "pos")} for r in found.collect()}
+    assert rows_found == {(request, pos): doc for request, docs in expected.items() for pos, doc in enumerate(docs)}
