@@ -20,6 +20,7 @@ from docshift.udf import ship_by_value
 
 ship_by_value(__name__)
 
+FILTER_BITS = 1 << 27
 PASSAGE_WORDS = 20  # in a row that unrelated texts don't share by chance
 
 _PLACES = np.random.default_rng(11).integers(0, 1 << 63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -103,6 +104,19 @@ def _units(min_words: int, passage_words: int):
     return run
 
 
+def _likely(units: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``units`` without most of those whose digest is not among ``repeated``, so that few are shuffled to join the two.
+
+    A bitmap of fixed size, 16 MiB, holds a bit for each repeated digest; others may share it, so the join decides.
+    """
+    slot = F.col("digest").bitwiseAND(FILTER_BITS - 1) + 1
+    bits = repeated.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    return units.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket").where(marked).drop("bucket", "bits")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 6, passage_words: int = 0) -> DataFrame:
     """Every later occurrence of a line or sentence that stands elsewhere too.
 
@@ -119,10 +133,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 6, passage_words: int =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     units = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_units(min_words, passage_words), UNITS)
-    kept = F.min(F.struct("doc_id", "start")).alias("kept")
-    shared = materialize(units.groupBy("digest").agg(kept, F.count("*").alias("n")).where("n > 1"), "digests")
+    repeated = materialize(units.groupBy("digest").count().where("count > 1").select("digest"), "digests")
+    places = materialize(_likely(units, repeated).join(repeated, "digest"), "places")
+    kept = places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("kept"))
     return (
-        units.join(shared, "digest")
+        places.join(kept, "digest")
         .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") != F.col("kept.start")))
         .select("doc_id", "text_key", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
     )
