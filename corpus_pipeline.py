@@ -1,7 +1,7 @@
 """From a document table to packed training sequences, in five stages.
 
-Each stage takes what its predecessor kept, is written as Parquet and read again, so a lost executor or a
-stopped run costs at most one stage.  All stages but the last return the columns of ``documents``.
+Each stage takes what its predecessor kept, is written as Parquet and read again, so a lost executor costs at
+most one stage.  A stopped run starts again.  All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
