@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshift.llm.text import LOWER, chunks, column, mix, word_hashes, word_spans
@@ -104,17 +104,20 @@ def _units(min_words: int, passage_words: int):
     return run
 
 
-def _likely(units: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``units`` without most of those whose digest is not among ``repeated``, so that few are shuffled to join the two.
+def _with_mark(rows: DataFrame, key: Column, among: DataFrame) -> DataFrame:
+    """``rows`` with ``__marked``, which is true wherever ``key`` is in the one column of ``among``, and seldom elsewhere.
 
-    A bitmap of fixed size, 16 MiB, holds a bit for each repeated digest; others may share it, so the join decides.
+    It tells which rows a join with ``among`` can concern, so that the others need no shuffle.  A bitmap of fixed
+    size, 16 MiB, holds a bit for each value; others may share it, so the join still decides.
     """
-    slot = F.col("digest").bitwiseAND(FILTER_BITS - 1) + 1
-    bits = repeated.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    place = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = F.getbit(byte, (place % 8).cast("int")) == 1
-    return units.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket").where(marked).drop("bucket", "bits")
+    slot = lambda value: value.bitwiseAND(FILTER_BITS - 1) + 1
+    known = slot(F.col(f"`{among.columns[0]}`"))
+    bits = among.groupBy(F.bitmap_bucket_number(known).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(known)).alias("__bits"))
+    place = F.bitmap_bit_position(slot(key))
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    found = rows.withColumn("__bucket", F.bitmap_bucket_number(slot(key))).join(F.broadcast(bits), "__bucket", "left")
+    return found.withColumn("__marked", marked).drop("__bucket", "__bits")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 6, passage_words: int = 0) -> DataFrame:
@@ -134,8 +137,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 6, passage_words: int =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     units = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_units(min_words, passage_words), UNITS)
     repeated = materialize(units.groupBy("digest").count().where("count > 1").select("digest"), "digests")
-    places = materialize(_likely(units, repeated).join(repeated, "digest"), "places")
-    kept = places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("kept"))
+    likely = _with_mark(units, F.col("digest"), repeated).where("__marked").drop("__marked")
+    places = materialize(likely.join(repeated, "digest"), "places")
+    # written, so that the join can split a passage with a large share of all places
+    kept = materialize(places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("kept")), "kept")
     return (
         places.join(kept, "digest")
         .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") != F.col("kept.start")))
@@ -159,7 +164,14 @@ def _cut(batches):
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the characters of ``passages`` (``doc_id, text_key, start, end``) cut from ``text``; all rows and columns stay."""
-    spans = passages.groupBy(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__key")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
-    same = (docs["doc_id"] == F.col("__doc")) & (F.xxhash64(docs["text"]) == F.col("__key"))
-    return docs.join(spans, same, "left").select(*(docs[f"`{c}`"] for c in docs.columns), "__spans").mapInArrow(_cut, docs.schema)
+    """``docs`` with the characters of ``passages`` (``doc_id, text_key, start, end``) cut from ``text``; all rows and columns stay.
+
+    ``docs`` is read twice: most texts without passages are passed on as they are, and only the others are shuffled.
+    """
+    spans = passages.groupBy(F.col("text_key").alias("__key"), F.col("doc_id").alias("__doc")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
+    spans = materialize(spans, "spans")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = _with_mark(docs, F.xxhash64("text"), spans.select("__key"))
+    same = (F.col("doc_id") == F.col("__doc")) & (F.xxhash64("text") == F.col("__key"))
+    cut = rows.where("__marked").join(spans, same, "left").select(*columns, "__spans").mapInArrow(_cut, docs.schema)
+    return rows.where("NOT __marked").select(*columns).union(cut)
