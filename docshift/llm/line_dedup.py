@@ -2,23 +2,26 @@
 
 Documents are sequences of line ids.  Prefix doubling ranks the suffixes that start at every line: first by
 one line, then by two, four and so on, where the rank for twice the length comes from the pair of ranks at
-a line and half-way on.  Suffixes of equal rank share a prefix of that length, so they are an interval of
-the suffix array with at least that common prefix; suffixes that are alone are done and drop out.  The
-earliest suffix of an interval is the original and the same lines at all others are later copies.
-A long line is a passage of its own, so its copies count whatever stands around them.
+a line and half-way on.  Suffixes of equal rank share a prefix of that length; those that are alone are done.
+
+The way back from the longest length to one line finds the intervals of the suffix array and their exact
+longest common prefix: the suffixes of an interval are split by the rank of the lines that follow what they
+share, and each part of two or more is an interval that shares so many lines more.  Its earliest suffix also
+stands for it in the interval around.  So each other suffix ends as a later copy in the deepest interval that
+has an earlier one, and the common prefix there is the longest run from its line on that stands earlier.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docshift.session import materialize
 
 _PLACE = ["doc_id", "text_key", "line"]
-LONG_LINE = 99  # characters, about 17 English words; 50 words never take up fewer than 99
+MIN_CHARS = 99  # of a run, about 17 English words; 50 words never take up fewer than 99
 
 
 def _lines(text: str) -> Column:
@@ -30,57 +33,77 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _ranked(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Suffixes that share their keys with another, with ``rank`` in key order and the ``first`` of each interval."""
-    first = F.min(F.struct(*_PLACE)).alias("first")
-    shared = pairs.groupBy(*keys).agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
+def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
+    """Suffixes that share their keys with another: place, ``chars`` and ``rank`` in key order."""
+    shared = suffixes.groupBy(*keys).count().where("count > 1").drop("count")
     # rising with the keys: partitions hold ascending ranges, and rows are numbered in each
     ordered = shared.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("order", F.monotonically_increasing_id())
-    return materialize(pairs.join(materialize(ordered, "intervals"), keys).drop(*keys).withColumnRenamed("order", "rank"), "suffixes")
-
+    return suffixes.join(materialize(ordered, "intervals"), keys).select(*_PLACE, "chars", F.col("order").alias("rank"))
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2, long_line: int = LONG_LINE) -> DataFrame:
-    """Lines that start a run of ``min_lines`` lines which stands earlier in the corpus, or are long and stand there.
 
-    Columns: ``doc_id, text_key`` (a hash of the text), ``line`` (counted without blank lines from 0), ``run_lines``,
-    the longest power of two of lines from there on that repeats, and ``first``, the place of the original.
-    ``min_lines`` is a power of two: longer repeated runs are made up of runs of that length.  A single line is
-    enough from ``long_line`` characters on; they count alike in scripts with and without spaces.
-    """
-    if min_lines < 1 or min_lines & (min_lines - 1):
-        raise ValueError("min_lines must be a power of two")
+def _doubled(docs: DataFrame) -> list[DataFrame]:
+    """Ranks of the repeated suffixes by their first 1, 2, 4, ... lines, as far as any two agree."""
     full = F.filter(F.transform(_lines("text"), lambda x: F.trim(x)), lambda x: x != "")
-    ids = F.transform(full, lambda x: F.struct(F.xxhash64(x).alias("id"), (F.length(x) >= long_line).alias("long")))
+    ids = F.transform(full, lambda x: F.struct(F.xxhash64(x).alias("id"), F.length(x).cast("long").alias("chars")))
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = known.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(ids).alias("line", "of")).select(*_PLACE, "of.*")
-    suffixes, length, levels = _ranked(materialize(lines, "lines"), ["id"]), 1, []
-    while not suffixes.isEmpty():
-        if length == 1 or length >= min_lines:
-            copies = suffixes.where(F.struct(*_PLACE) != F.col("first"))
-            copies = copies if length >= min_lines else copies.where("long")
-            levels.append(copies.select(*_PLACE, F.lit(length).alias("run_lines"), "first"))
-        ahead = suffixes.select("doc_id", "text_key", (F.col("line") - length).alias("line"), F.col("rank").alias("next"))
-        suffixes = _ranked(suffixes.drop("first", "long").join(ahead, _PLACE), ["rank", "next"])
-        length *= 2
-    if not levels:
-        return suffixes.select(*_PLACE, F.lit(0).alias("run_lines"), "first")
-    runs = levels[0]
-    for level in levels[1:]:
-        runs = runs.union(level)
-    longest = F.max_by(F.struct("run_lines", "first"), "run_lines").alias("run")
-    return runs.groupBy(*_PLACE).agg(longest).select(*_PLACE, "run.*")
-
-
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = LONG_LINE) -> DataFrame:
-    """``docs`` with later copies of repeated line runs and of long lines cut from ``text``, and ``removed_lines``, how many went.
+    # repeated rows of a document are one sequence
+    levels = [materialize(_ranked(materialize(lines, "lines"), ["id"]).distinct(), "suffixes")]
+    while not levels[-1].isEmpty():
+        half = 2 ** (len(levels) - 1)
+        ahead = levels[-1].select("doc_id", "text_key", (F.col("line") - half).alias("line"), F.col("rank").alias("next"), F.col("chars").alias("more"))
+        longer = levels[-1].join(ahead, _PLACE).select(*_PLACE, (F.col("chars") + F.col("more")).alias("chars"), "rank", "next")
+        levels.append(materialize(_ranked(longer, ["rank", "next"]), "suffixes"))
+    return levels[:-1] or levels
+
+
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Maximal runs of lines, of ``min_chars`` characters or more in all, that stand earlier in the corpus.
+
+    Columns: ``doc_id, text_key`` (a hash of the text), ``line`` (counted without blank lines from 0), ``run_lines``,
+    ``chars`` and ``first``, the earliest place of the same run.  Runs may overlap; none lies within another that
+    starts before it.  Characters count alike in scripts with and without spaces.
+    """
+    levels = _doubled(docs)
+    place = F.struct(*_PLACE)
+    interval = ["interval", "shared", "chars", "first"]  # the last three are the same throughout an interval
+    entries = levels[0].select(
+        *_PLACE, F.lit(0).cast("long").alias("interval"), F.lit(0).alias("shared"), F.lit(0).cast("long").alias("chars"), F.lit(None).cast(levels[0].select(place.alias("p")).schema["p"].dataType).alias("first")
+    )
+    for power in reversed(range(len(levels))):
+        follows = levels[power].select("doc_id", "text_key", F.col("line").alias("at"), "rank", F.col("chars").alias("more"))
+        stepped = materialize(entries.withColumn("at", F.col("line") + F.col("shared")).join(follows, ["doc_id", "text_key", "at"], "left").drop("at"), "steps")
+        ranked = stepped.where("rank IS NOT NULL")
+        same = [F.first(c).alias(c) for c in interval[1:]]
+        parts = materialize(ranked.groupBy("interval", "rank").agg(F.min(place).alias("earliest"), F.count("*").alias("n"), *same).where("n > 1"), "parts")
+        inner = ranked.join(parts.select("interval", "rank", "earliest"), ["interval", "rank"], "left")
+        split = F.col("earliest").isNotNull()
+        inner = inner.select(
+            *_PLACE,
+            F.when(split, F.xxhash64("interval", "rank", F.lit(power))).otherwise(F.col("interval")).alias("interval"),
+            F.when(split, F.col("shared") + 2**power).otherwise(F.col("shared")).alias("shared"),
+            F.when(split, F.col("chars") + F.col("more")).otherwise(F.col("chars")).alias("chars"),
+            F.coalesce("earliest", "first").alias("first"),
+        )
+        entries = inner.union(stepped.where("rank IS NULL").select(*_PLACE, *interval)).union(parts.select("earliest.*", *interval))
+    copies = entries.where((F.col("shared") > 0) & (place != F.col("first")) & (F.col("chars") >= min_chars))
+    before = F.lag(F.col("line") + F.col("shared")).over(Window.partitionBy("doc_id", "text_key").orderBy("line"))
+    # a run that ends where that of an earlier line ends is the rest of it
+    runs = copies.withColumn("ended", before).where("ended IS NULL OR ended < line + shared")
+    return runs.select(*_PLACE, F.col("shared").alias("run_lines"), "chars", "first")
+
+
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``docs`` with later copies of repeated line runs cut from ``text``, and ``removed_lines``, how many went.
 
     ``docs`` has ``doc_id`` and ``text``; all rows and all columns stay.  Lines are compared without spaces at their
-    ends, and blank lines neither break a run nor count.  The copy in the smallest ``doc_id`` stays whole, then
+    ends, and blank lines neither break a run nor count.  Runs under ``min_chars`` characters stay: brackets and
+    short phrases recur in unrelated texts.  The copy in the smallest ``doc_id`` stays whole, then
     the earliest one in a document.  Null texts and rows without ``doc_id`` are left as they are; rows equal in
     both are one document and are treated alike.  An empty table gives an empty result.
     """
-    copies = repeated_runs(docs.select("doc_id", "text"), min_lines, long_line)
-    covered = F.explode(F.sequence("line", F.col("line") + F.least("run_lines", F.lit(min_lines)) - 1)).alias("line")
+    copies = repeated_runs(docs.select("doc_id", "text"), min_chars)
+    covered = F.explode(F.sequence("line", F.col("line") + F.col("run_lines") - 1)).alias("line")
     cut = copies.select("doc_id", "text_key", covered).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("cut"))
     cut = materialize(cut, "cut").withColumnsRenamed({"doc_id": "__doc", "text_key": "__key", "cut": "__cut"})
 
