@@ -105,10 +105,10 @@ def _filter(codes: int):
                     rows = part.take(pa.array(good[own]))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            column(rows, "vec_id"), column(rows, "label"), pa.array([int(width)] * len(own), pa.int32()),
+                            column(rows, "vec_id"), column(rows, "weight"), column(rows, "label"), pa.array([int(width)] * len(own), pa.int32()),
                             pa.array([vectors[i].tobytes() for i in own], pa.binary()), pa.array(lists, pa.list_(pa.int64())),
                         ],
-                        ["vec_id", "label", "width", "vector", "filters"],
+                        ["vec_id", "weight", "label", "width", "vector", "filters"],
                     )
 
     return run
@@ -130,6 +130,7 @@ def _compare(least: float):
             return
         some = np.flatnonzero(linked.any(axis=1))
         ids, linked = ids[some], linked[np.ix_(some, some)]
+        weights = table.column("weight").to_numpy()[some]
         own = table.column("filter")[0].as_py()
         lists = [np.array(f) for f in table.column("filters").take(pa.array(some)).to_pylist()]
         lists = [f[f < own] for f in lists]
@@ -141,7 +142,7 @@ def _compare(least: float):
         else:
             new = linked
         root = smallest_reached(linked, ids)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(new.sum(axis=1)), pa.array(root)], ["vec_id", "n_links", "root"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(new @ weights), pa.array(root)], ["vec_id", "n_links", "root"])
 
     return run
 
@@ -156,15 +157,22 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     lengths.  Rows that repeat a ``vec_id`` count as one vector; one without ``vec_id`` is kept by itself.
 
     No pair below ``least`` is linked.  Fewer than one pair in a thousand at 0.93 shares no filter and is missed, and next to none above.
-    Filters with many vectors are compared in blocks, and pairs are counted where they are found, so the
+    Equal vectors of a label are compared as one, however many there are.  Filters with many vectors are compared in blocks, and pairs are counted where they are found, so the
     links of large groups are never written out.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), F.col("label").cast("string").alias("label"))
-    usable = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL").dropDuplicates(["vec_id"])
+    known = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
+    usable = known.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("of")).select("vec_id", "of.*")
+    # two hashes of 64 bits name a vector; the smallest id of equal ones stands for all
+    same = ["label", "low", "high"]
+    named = usable.select("vec_id", "label", F.xxhash64("vector").alias("low"), F.xxhash64(F.reverse("vector")).alias("high"))
+    named = materialize(named, "named")
+    equal = materialize(named.groupBy(*same).agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "equal")
+    single = usable.join(equal.select(F.col("node").alias("vec_id"), "weight"), "vec_id")
     # many more filters than vectors, so that unrelated ones seldom meet
-    codes = min(4096, max(64, 2 ** ceil(log2(max(1, rows.count()) * 4) / SLICES)))
-    kind = "vec_id long, label string, width int, vector binary, filters array<long>"
-    coded = materialize(usable.mapInArrow(_filter(codes), kind), "filters")
+    codes = min(4096, max(64, 2 ** ceil(log2(max(1, equal.count()) * 4) / SLICES)))
+    kind = "vec_id long, weight long, label string, width int, vector binary, filters array<long>"
+    coded = materialize(single.mapInArrow(_filter(codes), kind), "filters")
 
     where = ["label", "width", "filter"]
     listed = coded.select("vec_id", "label", "width", F.explode("filters").alias("filter"))
@@ -176,13 +184,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     met = met.select(
         "vec_id", "filter", F.xxhash64(*where, low, high).alias("unit"), F.when(low == high, 0).when(F.col("block") == low, 1).otherwise(2).alias("side")
     )
-    units = met.join(coded.select("vec_id", "vector", "filters"), "vec_id")
+    units = met.join(coded.select("vec_id", "weight", "vector", "filters"), "vec_id")
     found = materialize(map_groups(units, "unit", _compare(least), "vec_id long, n_links long, root long"), "found")
 
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("others"))
     reached = connected_components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
-    component = F.coalesce("component", "vec_id")
-    return rows.select("vec_id").join(counts, "vec_id", "left").join(reached, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
+    links = F.coalesce("others", F.lit(0)) + F.col("weight") - 1
+    nodes = coded.select("vec_id", "weight").join(counts, "vec_id", "left").join(reached, "vec_id", "left").select(
+        F.col("vec_id").alias("node"), links.alias("n_links"), F.coalesce("component", "vec_id").alias("component")
+    )
+    members = named.join(equal, same).select("vec_id", "node").join(materialize(nodes, "nodes"), "node").drop("node")
+    return rows.select("vec_id").join(members, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"),
+        F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept"),
     )
