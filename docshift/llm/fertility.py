@@ -2,7 +2,8 @@
 
 Ordinary prose of a language has a typical number of characters per token, hardly any letters that the
 vocabulary must spell out in bytes, and a typical spread over tokens.  Symbol noise, repeated words and
-shouting don't.  The bands that a text must lie in are those of its own language, measured on the corpus.
+shouting don't.  The bands that a text must lie in are those of its own language, measured on the corpus, or
+those of the whole corpus if the language is rare: a few documents would only be compared with themselves.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ MIN_WORDS = 50
 BAND = 2.6  # distance from the median that is still ordinary, in widths of the narrower side up to a tenth's border
 LEAST_WIDTH = {"chars_per_token": 0.02, "byte_share": 0.02, "token_entropy": 0.03}
 KEPT_WORDS = 300_000
+LEAST_DOCUMENTS = 100  # of 50 words or more, for a language to have bands of its own
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
@@ -102,7 +104,8 @@ def fertility_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     n_repeat_words``; ``base_failed`` for texts under 50 words or with more than half their words in repeated
     three-word windows; ``kept``; and the measures ``chars_per_token``, ``byte_share`` and ``token_entropy`` (relative
     to a text of different tokens).  A text is kept if it passes the base rules and its measures lie in the
-    bands of its language, which come from all documents of 50 words or more.  Null texts have no words and
+    bands of its language, which come from all documents of 50 words or more; a language with fewer than
+    ``LEAST_DOCUMENTS`` of these is held to the bands of the whole corpus.  Null texts have no words and
     fail; documents without a language form one of their own.  Repeated rows are judged alike.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
@@ -110,12 +113,14 @@ def fertility_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     kinds = ", ".join(f"{name} double" for name in LEAST_WIDTH)
     measured = materialize(docs.mapInArrow(_measure(read_vocabulary(vocabulary)), f"doc_id long, lang string, {counts}, {kinds}"), "fertility")
     borders = [F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(f"{name}_band") for name in LEAST_WIDTH]
+    long_enough = measured.where(F.col("n_words") >= MIN_WORDS)
     # written first, so that the planner knows how small it is and need not gather a language in one task
-    bands = materialize(measured.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*borders), "bands")
+    bands = materialize(long_enough.groupBy("lang").agg(F.count("*").alias("n"), *borders).where(F.col("n") >= LEAST_DOCUMENTS).drop("n"), "bands")
+    whole = long_enough.agg(*borders).first()  # nine numbers, or nulls
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     inside = F.lit(True)
     for name, least in LEAST_WIDTH.items():
-        low, middle, high = (F.col(f"{name}_band")[i] for i in range(3))
+        low, middle, high = (F.coalesce(F.col(f"{name}_band")[i], F.lit((whole[f"{name}_band"] or [None] * 3)[i])) for i in range(3))
         room = BAND * F.greatest(F.least(high - middle, middle - low), F.lit(least))  # noise widens one side only
         inside &= F.col(name).between(middle - room, middle + room)
     return measured.join(bands, "lang", "left").select(

@@ -4,10 +4,10 @@ import re
 import numpy as np
 
 from corpus_pipeline import drop_repeated_passages
-from docshift.llm import jaccard_join
+from docshift.llm import jaccard_join, vector_dedup
 from docshift.llm.components import connected_components
 from docshift.llm.jaccard_join import jaccard_components
-from docshift.llm.line_dedup import remove_repeated_lines
+from docshift.llm.line_dedup import remove_repeated_lines, repeated_runs
 from docshift.llm.passage_dedup import remove_passages, repeated_passages
 from docshift.llm.vector_dedup import near_vectors
 
@@ -73,20 +73,38 @@ def test_jaccard_join_of_odd_rows(spark, odd):
     assert jaccard_components(table(spark, [])).count() == 0
 
 
-def test_line_runs_equal_brute_force(spark):
-    rng, lines = random.Random(5), ["a", "b b", "c", "d d", " a ", ""]
-    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randint(1, 12))) for _ in range(60)]
+def brute_cut_lines(texts, min_chars):
+    """Texts without the lines in any run, of whatever length, that starts at an earlier line too."""
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         parts = text.split("\n")
         full, cut = [n for n, line in enumerate(parts) if line.strip()], set()
-        for at in range(len(full) - 1):
-            run = tuple(parts[n].strip() for n in full[at : at + 2])
-            cut |= set(full[at : at + 2]) if run in seen else set()
-            seen.add(run)
+        for at in range(len(full)):
+            runs = [tuple(parts[n].strip() for n in full[at:end]) for end in range(at + 1, len(full) + 1)]
+            for run in runs:
+                if run in seen and sum(map(len, run)) >= min_chars:
+                    cut |= set(full[at : at + len(run)])
+            seen.update(runs)
         expected[i] = ("\n".join(line for n, line in enumerate(parts) if n not in cut), len(cut))
-    found = remove_repeated_lines(table(spark, texts)).collect()
-    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == expected
+    return expected
+
+
+def test_line_runs_equal_brute_force(spark):
+    rng, lines = random.Random(5), ["a", "b b", "c", "d d", " a ", ""]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randint(1, 14))) for _ in range(60)]
+    texts += [texts[3], "\n".join("a" * 30), "\n".join(texts[5:9])]
+    for least in (1, 8):
+        found = remove_repeated_lines(table(spark, texts), min_chars=least).collect()
+        assert {r.doc_id: (r.text, r.removed_lines) for r in found} == brute_cut_lines(texts, least)
+
+
+def test_runs_are_maximal_and_judged_as_a_whole(spark):
+    poem = [f"short line {i}" for i in range(21)]
+    texts = ["\n".join(["if x:", "}", "}", *poem, "end"]), "\n".join(["for y:", "}", "}", "other"]), "\n".join(["start", *poem[:13], "", *poem[13:], "stop"])]
+    runs = repeated_runs(table(spark, texts)).collect()
+    assert [(r.doc_id, r.line, r.run_lines, r.chars, r.first.doc_id, r.first.line) for r in runs] == [(2, 1, 21, sum(map(len, poem)), 0, 3)]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "start\n\nstop"}
 
 
 def test_long_lines_are_cut_between_other_neighbours(spark):
@@ -176,3 +194,15 @@ def test_short_lines_count_with_their_neighbours_only(spark):
     assert {r.doc_id for r in found} == {i for i, places in enumerate(expected) if places} == {7, 8}
     for r in found:
         assert texts[r.doc_id][r.start : r.end] == "\n".join(shared)
+
+
+def test_equal_vectors_are_compared_as_one(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    one, near = rng.standard_normal(16), rng.standard_normal(16) * 0.02
+    rows = [(i, one.tolist(), 0) for i in range(3, 303)] + [(i, (one + near).tolist(), 0) for i in range(303, 403)] + [(1, one.tolist(), 1), (2, (-one).tolist(), 0)]
+    compared = []
+    whole = vector_dedup.map_groups
+    monkeypatch.setattr(vector_dedup, "map_groups", lambda units, *more: compared.append(units.select("vec_id").distinct().count()) or whole(units, *more))
+    found = {r.vec_id: tuple(r)[1:] for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert compared[0] <= 3
+    assert found == {i: (399, 3, i == 3) for i in range(3, 403)} | {1: (0, 1, True), 2: (0, 2, True)}

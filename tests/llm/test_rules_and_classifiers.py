@@ -1,6 +1,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from docshift.llm.fertility import fertility_rules
 from docshift.llm.quality import quality_scores
 from docshift.llm.toxicity import toxicity_scores
@@ -67,3 +69,14 @@ def test_fertility_rules(spark, odd, vocabularies):
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (12, 12, 1, 1, 9)
     assert fertility_rules(odd, model).count() == odd.count()
     assert fertility_rules(table(spark, []), model).count() == 0
+
+
+def test_rare_languages_are_held_to_the_whole_corpus(spark, vocabularies):
+    """Made-up noise: runs of consonants that no language has."""
+    rng = random.Random(11)
+    noise = " ".join("".join(rng.choice("qxzjkvw") for _ in range(9)) for _ in range(90))
+    docs = table(spark, [prose(rng) for _ in range(150)] + [noise, noise, prose(rng)])
+    docs = docs.withColumn("lang", F.expr("if(doc_id > 150, 'xx', 'en')"))
+    found = {r.doc_id: r for r in fertility_rules(docs, os.path.join(vocabularies, "piece_bpe_32k.model")).collect()}
+    assert not found[150].base_failed and not found[151].base_failed
+    assert [found[i].kept for i in (150, 151, 152)] == [False, False, True]
