@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from docshift.operators.split import MARKET_OFFSETS, SKIPPED_MARKET
 from docshift.session import spread
-
 from docshift.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -42,6 +43,21 @@ def map_documents(
     return spread(docs).mapInArrow(run, schema)
 
 
+def _child_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        [T.StructField("parent_id", T.StringType()), T.StructField("pos", T.IntegerType())]
+        + [T.StructField(f.name, f.dataType, True) for f in schema.fields]
+    )
+
+
+def _keyed_children(doc: dict, fn: Callable[[dict, str], list], names: list[str], key: str):
+    for pos, child in enumerate(fn(dict(doc), doc[key]) or []):
+        child = dict(child)
+        if child.get(key) is None and child.get("id") is not None:
+            child[key] = str(child["id"])
+        yield {"parent_id": doc[key], "pos": pos} | {n: child.get(n) for n in names}
+
+
 def split_documents(
     docs: DataFrame, fn: Callable[[dict, str], list], schema: T.StructType, key: str = "_id"
 ) -> DataFrame:
@@ -51,31 +67,51 @@ def split_documents(
     text; ``parent_id`` and the 0-based ``pos`` in the returned list are added.
     The parent itself is not written.
     """
-    out_schema = T.StructType(
-        [T.StructField("parent_id", T.StringType()), T.StructField("pos", T.IntegerType())]
-        + [T.StructField(f.name, f.dataType, True) for f in schema.fields]
-    )
+    out_schema = _child_schema(schema)
     arrow_schema = to_arrow_schema(out_schema)
     names = schema.fieldNames()
 
     def run(batches):
         for batch in batches:
-            out = []
-            for doc in batch.to_pylist():
-                for pos, child in enumerate(fn(dict(doc), doc[key]) or []):
-                    child = dict(child)
-                    own = child.get(key)
-                    if own is None and child.get("id") is not None:
-                        own = str(child["id"])
-                    child[key] = own
-                    row = {n: child.get(n) for n in names}
-                    row.update(parent_id=doc[key], pos=pos)
-                    out.append(row)
+            out = [row for doc in batch.to_pylist() for row in _keyed_children(doc, fn, names, key)]
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return spread(docs).mapInArrow(run, out_schema)
 
 
+def register_split(
+    spark: SparkSession, name: str, fn: Callable[[dict, str], list], schema: T.StructType, key: str = "_id"
+) -> None:
+    """Make a splitting function callable in SQL as the table function ``name``, with the rows of :func:`split_documents`.
+
+    It takes the fields that ``fn`` reads as a struct: ``SELECT c.* FROM sales s, LATERAL name(struct(s._id, s.bus)) c``.  Columns of the
+    document can stand beside those of its children, and filters on it are applied before ``fn`` runs.
+    """
+    out_schema, names = _child_schema(schema), schema.fieldNames()
+
+    class Split:
+        def eval(self, doc):
+            for child in _keyed_children(doc.asDict(recursive=True), fn, names, key):
+                yield tuple(child.values())
+
+    spark.udtf.register(name, F.udtf(Split, returnType=out_schema, useArrow=False))
+
+
+def split_by_market(doc: dict, key: str) -> list[dict]:
+    """The market split as a plain function: one child for each market entry, with its new id."""
+    children = []
+    for entry in doc.get("bus") or []:
+        market = entry and entry["bu"]
+        if market == SKIPPED_MARKET:
+            continue
+        known = doc.get("id") is not None and market in MARKET_OFFSETS
+        new_id = doc["id"] + MARKET_OFFSETS[market] if known else None
+        if new_id is not None and new_id >= 2**63:
+            new_id = None
+        children.append({"id": new_id, "bus": entry and entry | {"id": new_id, "oldId": entry["id"]}})
+    return children
+
+
 def count_first_locale_images(doc: dict, key: str) -> dict:
     """Python form of the image-count backfill, used to check it against the Column form."""
     bus = doc.get("bus")

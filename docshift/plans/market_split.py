@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from docshift import schema as S
 from docshift.operators import split as X
+from docshift.operators.mapping_udf import register_split, split_by_market
 from docshift.operators.ranking import page_of, with_global_rank
 from docshift.operators.sketches import approx_distinct
 from docshift.operators.writers import update
 from docshift.plans.common import attach, run_database, sale_docs
-from docshift.session import materialize, run_folder
+from docshift.session import materialize, run_folder, spread
 from docshift.sources.store import Collection
 from docshift.sources.tables import read_table
 
@@ -169,6 +170,17 @@ def split_docs(spark: SparkSession, root: str) -> DataFrame:
     return X.split_docs(sale_docs(spark, root), X.market_split_function())
 
 
+def split_in_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The market split by a Python table function in a lateral join, for splits that are kept as SQL scripts.
+
+    Each child comes with the time its sale was last changed, which the split itself drops.
+    """
+    docs = sale_docs(spark, root)
+    children = X.split_docs(docs, X.market_split_function()).schema
+    register_split(spark, "split_by_market", split_by_market, type(children)(children.fields[2:]))
+    return spark.sql("SELECT c.*, s.updated_at FROM {sales} s, LATERAL split_by_market(struct(s._id, s.id, s.bus)) c", sales=spread(docs))
+
+
 def reconcile_split(docs: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare a split target with what its parents would give now: ``(counts per parent, target rows without a parent)``.
 

@@ -1,9 +1,11 @@
 from pyspark.sql import functions as F
 
 from docshift.operators import split as X
+from docshift.plans import market_split
 from docshift.plans.market_split import reconcile_split, split_counts
 from docshift.operators.ranking import page_slice, with_global_rank
 
+from .conftest import store
 from .rows import sales
 
 
@@ -52,6 +54,14 @@ def test_generic_split_keys_children_by_id(spark):
     assert ("4", "800004") in [(r.parent_id, r["_id"]) for r in out]
 
 
+def test_table_function_equals_the_column_form(spark):
+    expected = X.split_docs(market_split.sale_docs(spark, store("sf0.001")), X.market_split_function())
+    found = market_split.split_in_sql(spark, store("sf0.001"))
+    assert found.columns == [*expected.columns, "updated_at"]
+    text = lambda rows: sorted(str(r.asDict(recursive=True)) for r in rows.collect())
+    assert text(found.drop("updated_at")) == text(expected) != []
+
+
 def test_page_slice_orders_keys_as_text(spark):
     docs = sales(spark).select("_id")
     assert [r["_id"] for r in page_slice(docs, "_id", 1, 2).orderBy("rank").collect()] == ["2", "3"]
