@@ -26,7 +26,7 @@ def near_duplicate_vectors(spark: SparkSession, store: str) -> DataFrame:
 
 
 def line_run_dedup(spark: SparkSession, store: str) -> DataFrame:
-    """Documents without the long lines and the runs of two lines or more that an earlier document has."""
+    """Documents without the runs of lines, 99 characters or longer, that an earlier document has."""
     return line_dedup.remove_repeated_lines(_table(spark, store, "documents").select("doc_id", "text"))
 
 
