@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docshift.operators.split import market_children, reject_reasons
 from docshift.plans.common import attach, run_database
 from docshift.session import run_folder
 from docshift.sources.store import Collection
@@ -11,6 +12,7 @@ from docshift.streaming.feed_merge import run_feed_merge
 from docshift.streaming.hits_ingest import documents, run_hits_ingest
 from docshift.streaming.late_routing import run_late_routing
 from docshift.streaming.sources import table_stream
+from docshift.streaming.split_sync import run_split_sync
 from docshift.streaming.windowed_counts import run_windowed_counts, window_totals
 
 
@@ -28,6 +30,24 @@ def change_feed_stream_merge(spark: SparkSession, root: str, max_files: int | No
     return replica.read()
 
 
+def market_split_stream(spark: SparkSession, root: str, max_files: int | None = None, run: str | None = None) -> DataFrame:
+    """Keep the market-split documents in step with the sales while changes keep arriving; return them at the end.
+
+    Changes and market entries that can't be written are stored with a reason.  Called again with the same ``run``
+    name, it goes on from that run's checkpoint.
+    """
+    db = run_database(spark, run)
+    snapshot = attach(spark, db, "sale_snapshot", root, "sale_docs").read()
+    sales = attach(spark, db, "sale_docs", root)
+    markets, rejects, conflicts, unwritten = (
+        Collection(spark, f"{db}.{name}") for name in ("sale_by_market", "change_rejects", "change_conflicts", "sale_by_market_rejects")
+    )
+    changes = table_stream(spark, root, "doc_changes", max_files)
+    run_split_sync(changes, snapshot, sales, markets, rejects, conflicts, run_folder(spark, "market_split", run))
+    unwritten.commit(reject_reasons(market_children(sales.read())))
+    return markets.read()
+
+
 def change_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
     """Changes and distinct documents per 15-minute window and action, counted as a stream."""
     db = run_database(spark)

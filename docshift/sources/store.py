@@ -22,10 +22,13 @@ from __future__ import annotations
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshift.session import remove_own_folder, run_id, shared_root
 
+GONE = "__gone"  # marks removed documents among those put beside a collection
+
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
@@ -153,26 +156,38 @@ class Collection:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._own.pop(0)}")
         return gen
 
-    def put_beside(self, rows: DataFrame, part: int, key: tuple[str, ...] = ("_id",)) -> None:
+    def put_beside(self, rows: DataFrame, part: int, key: tuple[str, ...] = ("_id",), gone: DataFrame | None = None) -> None:
         """Insert or replace whole documents at the cost of ``rows`` alone, as step ``part`` of a run.
 
-        ``rows`` has each ``key`` once.  They are written to a folder of their own, which the collection's view reads
-        before the generation; of documents in several parts, the latest part counts.  A part that is written
-        again, after a stop, takes the place of its first attempt.  Call :meth:`settle` at the end of the run.
+        ``rows`` has each ``key`` once; documents whose keys are in ``gone`` are removed.  Both are written to a folder
+        of their own, which the collection's view reads before the generation; of documents in several parts, the
+        latest part counts.  A part that is written again, after a stop, takes the place of its first attempt.  Call
+        :meth:`settle` at the end of the run.
         """
         base, columns = f"{self.name}__base", self.read().columns
+        folder = self._beside()
+        rows = rows.select(*[f"`{c}`" for c in columns], F.lit(False).alias(GONE))
+        if gone is not None:
+            rows = rows.unionByName(gone.select(*key, F.lit(True).alias(GONE)), allowMissingColumns=True)
+        rows.write.mode("overwrite").parquet(f"{folder}/part={part}")
         if not table_exists(self.spark, base):
             publish_view(self.spark, base, self.generation())
-        folder = self._beside()
-        rows.select(*[f"`{c}`" for c in columns]).write.mode("overwrite").parquet(f"{folder}/part={part}")
-        keys = ", ".join(f"`{c}`" for c in key)
-        names = ", ".join(f"`{c}`" for c in columns)
         # written anew for every part, as a view keeps the list of files that it found first
-        self.spark.sql(f"""
-            CREATE OR REPLACE VIEW {self.name} AS
-            WITH latest AS (SELECT {keys}, max_by(struct({names}), part) AS doc FROM parquet.`{folder}` GROUP BY {keys})
-            SELECT {", ".join(f"doc.`{c}`" for c in columns)} FROM latest
-            UNION ALL SELECT {names} FROM {base} LEFT ANTI JOIN latest USING ({keys})""")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._with_parts(columns, key)}")
+
+    def before(self, part: int, key: tuple[str, ...] = ("_id",)) -> DataFrame:
+        """The collection as it was before step ``part``, also when that step is repeated after a stop."""
+        if not table_exists(self.spark, f"{self.name}__base"):
+            return self.read()
+        return self.spark.sql(self._with_parts(self.read().columns, key, f"WHERE part < {part}"))
+
+    def _with_parts(self, columns: list[str], key: tuple[str, ...], which: str = "") -> str:
+        """The query that reads the documents put beside the base generation, then the rest of that generation."""
+        keys, names = (", ".join(f"`{c}`" for c in some) for some in (key, columns))
+        return f"""
+            WITH latest AS (SELECT {keys}, max_by(struct({names}, {GONE}), part) AS doc FROM parquet.`{self._beside()}` {which} GROUP BY {keys})
+            SELECT {", ".join(f"doc.`{c}`" for c in columns)} FROM latest WHERE NOT doc.{GONE}
+            UNION ALL SELECT {names} FROM {self.name}__base LEFT ANTI JOIN latest USING ({keys})"""
 
     def settle(self) -> None:
         """Merge what was put beside the collection into its next generation, if anything was."""
@@ -181,7 +196,8 @@ class Collection:
 
     def _beside(self) -> str:
         """The folder for changes to the present base generation; a continued run finds it again."""
-        of = zlib.crc32(view_target(self.spark, f"{self.name}__base").encode())
+        base = view_target(self.spark, f"{self.name}__base") or self.generation()
+        of = zlib.crc32(base.encode())
         return f"{shared_root(self.spark)}/beside/{self.name}_{of:08x}"
 
     def retire(self, generation: str) -> None:

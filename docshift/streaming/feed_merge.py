@@ -57,6 +57,15 @@ def parse_into(parsed_folder: str, rejects: Collection):
     return handle
 
 
+def parsed_changes(changes: DataFrame, rejects: Collection, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the raw change stream into a folder of valid typed changes: ``(a stream of them, all of them as a table)``."""
+    spark, folder = changes.sparkSession, f"{checkpoint}/parsed"
+    run_to_end(changes.writeStream.foreachBatch(parse_into(folder, rejects)), f"{checkpoint}/parse")
+    schema = valid_changes(parse_feed(spark.createDataFrame([], changes.schema), dedupe=False)).schema
+    stream, table = (r.schema(schema).option("recursiveFileLookup", "true").parquet(folder) for r in (spark.readStream, spark.read))
+    return stream, table
+
+
 def run_feed_merge(
     changes: DataFrame, base: DataFrame, replica: Collection, rejects: Collection, checkpoint: str, conflicts: Collection | None = None
 ) -> None:
@@ -66,11 +75,7 @@ def run_feed_merge(
     changes (and a side collection of rejects); that folder is streamed into
     the per-document aggregation whose updates are folded over ``base``.
     """
-    spark = changes.sparkSession
-    parsed_folder = f"{checkpoint}/parsed"
-    run_to_end(changes.writeStream.foreachBatch(parse_into(parsed_folder, rejects)), f"{checkpoint}/parse")
-    schema = valid_changes(parse_feed(spark.createDataFrame([], changes.schema), dedupe=False)).schema
-    typed = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(parsed_folder)
+    typed, stored = parsed_changes(changes, rejects, checkpoint)
     extremes = change_extremes(typed)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -79,4 +84,4 @@ def run_feed_merge(
     run_to_end(extremes.writeStream.outputMode("update").foreachBatch(once_per_batch(fold)), f"{checkpoint}/fold")
     replica.settle()
     if conflicts is not None:  # whether a change applies depends on all those of its document, so it is known only now
-        conflicts.commit(conditional_rejects(base, spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(parsed_folder)))
+        conflicts.commit(conditional_rejects(base, stored))
