@@ -28,6 +28,7 @@ SLOTS = KEYS * ROWS
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 3_000_000
 COLUMNS = 4096
+FREQUENT = 32  # a shingle is frequent in a group if one in so many documents of its first block has it
 
 _rng = np.random.default_rng(7)
 _BORROW = np.argsort(_rng.random((SLOTS, SLOTS)), axis=0).astype(np.uint16)
@@ -140,6 +141,89 @@ def _multiply(words: int, percent: int):
     return run
 
 
+def rarest(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that any set it overlaps by ``percent`` of their union has one among its own.
+
+    The overlap holds at least ``percent`` of each set, so its rarest shingle comes early in both.  ``frequent``
+    lists a group's frequent shingles, the rarer first; all others count as rarer still, in the order of their hashes.
+    """
+    by_hash = np.argsort(frequent)
+    at = np.searchsorted(frequent, found, sorter=by_hash)
+    place = by_hash[np.minimum(at, len(frequent) - 1)] if len(frequent) else at
+    usual = frequent[place] == found if len(frequent) else np.zeros(len(found), bool)
+    ordered = np.concatenate([found[~usual], frequent[np.sort(place[usual])]])
+    return ordered[: len(found) + percent * len(found) // -100 + 1]
+
+
+def _shingles(words: int):
+    def run(batches):
+        for batch in batches:
+            groups = column(batch, "component")
+            for first, _, data, offsets in chunks(column(batch, "text")):
+                for i, found in enumerate(shingle_sets(data, offsets, words), first):
+                    yield pa.RecordBatch.from_arrays([pa.repeat(groups[i], len(found)), pa.array(found.view(np.int64))], ["component", "shingle"])
+
+    return run
+
+
+def _rarest(words: int, percent: int):
+    def run(table: pa.Table):
+        frequent = np.zeros(0, np.uint64)
+        for given in table.column("frequent").drop_null():
+            frequent = given.values.to_numpy(zero_copy_only=False).view(np.uint64)
+        table = table.filter(table.column("node").is_valid())
+        ids, texts = table.column("node").to_numpy(), table.column("text").combine_chunks()
+        keys = [rarest(found, frequent, percent) for _, _, data, offsets in chunks(texts) for found in shingle_sets(data, offsets, words)]
+        if keys:
+            group = pa.repeat(table.column("component")[0], sum(map(len, keys)))
+            yield pa.RecordBatch.from_arrays(
+                [group, pa.array(np.repeat(ids, [len(k) for k in keys])), pa.array(np.concatenate(keys).view(np.int64))], ["component", "node", "shingle"]
+            )
+
+    return run
+
+
+def group_by_keys(keyed: DataFrame) -> DataFrame:
+    """Put nodes together that share a key, directly or through others: ``node, component``, for groups of two or more."""
+    shared = materialize(keyed.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1"), "keys")
+    found = connected_components(keyed.join(shared, "key").where("node != first").select("node", "first"))
+    return found.union(found.select(F.col("component").alias("node"), "component").distinct())
+
+
+def deal(members: DataFrame) -> DataFrame:
+    """Deal the ``members`` (``node, component, n``) of each group to blocks of bounded size."""
+    groups = members.groupBy("component").agg(F.count("*").alias("rows"), F.sum("n").alias("size"))
+    blocks = F.ceil(F.greatest(F.col("rows") / BLOCK_ROWS, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    return materialize(
+        members.join(groups.withColumn("blocks", blocks), "component").select(
+            "node", "component", "n", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
+        ),
+        "blocks",
+    )
+
+
+def divide_large_groups(dealt: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Regroup the documents of groups larger than a block by their rarest shingles; returns ``node, component, n``.
+
+    Pages that share a template, but less than ``percent``, have none of these in common and part.  Documents that
+    resemble no other drop out.  What is frequent is learnt from a group's first block; a wrong guess costs time
+    only, as any order of the shingles that the whole group keeps to gives the same links.
+    """
+    large = dealt.where("blocks > 1")
+    rows = texts.join(large, "node")
+    sample = large.where("block = 0").groupBy("component").agg(F.count("*").alias("rows"))
+    counts = rows.where("block = 0").mapInArrow(_shingles(words), "component long, shingle long").groupBy("component", "shingle").count()
+    usual = counts.join(sample, "component").where(F.col("count") >= F.greatest(F.lit(2), F.col("rows") / FREQUENT))
+    frequent = materialize(usual.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("frequent")), "frequent")
+    per_block = large.select("component", "block").distinct().join(frequent, "component")
+    units = rows.select(_unit("component", "block"), "component", "node", "text").unionByName(
+        per_block.select(_unit("component", "block"), "component", "frequent"), allowMissingColumns=True
+    )
+    keys = map_groups(units, "unit", _rarest(words, percent), "component long, node long, shingle long")
+    found = group_by_keys(materialize(keys.select("node", F.xxhash64("component", "shingle").alias("key")), "rarest"))
+    return found.join(large.select("node", "n"), "node")
+
+
 def _unit(*parts: str):
     return F.xxhash64(*parts).alias("unit")
 
@@ -171,26 +255,17 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     sets = materialize(usable.groupBy(*same).agg(F.min("doc_id").alias("node")), "sets")
 
     keyed = usable.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", F.explode("keys").alias("key")
+        F.col("doc_id").alias("node"), F.explode("keys").alias("key")
     )
-    shared = materialize(keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "keys")
-    near = keyed.join(shared, "key").where("doc_id != first").select("doc_id", "first")
-    found = connected_components(near)
-    roots = found.select(F.col("component").alias("node"), "component").distinct()
     sizes = signed.select(F.col("doc_id").alias("node"), "n_shingles")
-    members = materialize(
-        found.union(roots).join(sizes, "node").groupBy("node", "component").agg(F.max("n_shingles").alias("n")), "members"
-    )
-    groups = members.groupBy("component").agg(F.count("*").alias("rows"), F.sum("n").alias("size"))
-    blocks = F.ceil(F.greatest(F.col("rows") / BLOCK_ROWS, F.col("size") / BLOCK_SHINGLES)).cast("int")
-    dealt = materialize(
-        members.join(groups.withColumn("blocks", blocks), "component").select(
-            "node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
-        ),
-        "blocks",
-    )
+    found = group_by_keys(keyed).join(sizes, "node")
+    members = materialize(found.groupBy("node", "component").agg(F.max("n_shingles").alias("n")), "members")
     # most documents resemble no other, so only a small part of the text is kept for the products
     texts = materialize(docs.withColumnRenamed("doc_id", "node").join(members.select("node"), "node", "left_semi"), "texts")
+    dealt = deal(members)
+    if not dealt.where("blocks > 1").isEmpty():
+        divided = divide_large_groups(dealt, texts, words, percent)
+        dealt = deal(materialize(dealt.where("blocks = 1").select("node", "component", "n").unionByName(divided), "members"))
 
     def multiply(units: DataFrame) -> DataFrame:
         rows = texts.join(units, "node").select("unit", F.col("node").alias("doc_id"), "text")

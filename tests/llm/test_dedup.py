@@ -65,6 +65,41 @@ def test_jaccard_join_equals_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, jaccard_components(table(spark, texts)).collect())) == expected
 
 
+def test_pages_of_a_template_are_not_multiplied_with_each_other(spark, monkeypatch):
+    """Pages sharing 60 of 100 words chain up through min-hash keys; only the two real copies may be left to compare."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(60)]
+    compared = []
+
+    def count(dealt):
+        compared.append(dealt.count())
+        return dealt
+
+    deal = jaccard_join.deal
+    monkeypatch.setattr(jaccard_join, "deal", lambda members: count(deal(members)))
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 40)
+    for pages in (200, 400):
+        texts = [" ".join(template + [f"u{rng.random()}" for _ in range(40)]) for _ in range(pages)]
+        texts.append(texts[3] + " more")
+        found = jaccard_components(table(spark, texts)).where("doc_id != component_id").collect()
+        assert [(r.doc_id, r.component_id) for r in found] == [(pages, 3)]
+        looked_alike, left = compared[-2:]
+        assert looked_alike > pages / 2 and left == 2
+
+
+def test_sets_that_overlap_enough_share_a_rare_shingle():
+    rng = np.random.default_rng(3)
+    frequent = rng.permutation(40).astype(np.uint64)[:25]
+    close = 0
+    for _ in range(3000):
+        a = np.unique(rng.integers(0, 40, rng.integers(1, 40)).astype(np.uint64))
+        b = np.unique(np.concatenate([a[rng.random(len(a)) < 0.95], rng.integers(0, 60, 2).astype(np.uint64)]))
+        if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
+            close += 1
+            assert len(np.intersect1d(jaccard_join.rarest(a, frequent, 80), jaccard_join.rarest(b, frequent, 80)))
+    assert close > 500
+
+
 def test_jaccard_join_of_odd_rows(spark, odd):
     found = jaccard_components(odd).collect()
     assert len(found) == odd.count()
