@@ -7,16 +7,19 @@ Rejected changes are written beside it with their reason.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.functions.nested import with_image_counts
 from docshift.functions.predicates import nested_any
 from docshift.operators import writers as W
+from docshift.operators.ranking import page_of, with_global_rank
 from docshift.operators.writers import compare_rows
 from docshift.plans.common import attach, run_database, sale_docs
-from docshift.session import materialize, run_id
-from docshift.sources.store import Collection, append_rows
+from docshift.session import run_folder, run_id, shared_root, write_line
+from docshift.sources.store import Collection
 
 
 def with_counts(docs: DataFrame) -> DataFrame:
@@ -127,37 +130,53 @@ def upsert_dry_run(spark: SparkSession, root: str) -> DataFrame:
 PROGRESS_SCHEMA = "page long, last_id string"
 
 
+def stage_pages(docs: DataFrame, page_size: int, max_pages: int | None = None) -> tuple[str, list]:
+    """Write ``docs`` once, with a folder ``page=N`` for each page in ``_id`` order.
+
+    Returns the folder of all pages and, in order, a row ``page, last_id`` for each.
+    """
+    spark = docs.sparkSession
+    pages = with_global_rank(docs.select("_id"), "_id").select("_id", page_of("rank", page_size).alias("page"))
+    if max_pages is not None:
+        pages = pages.where(F.col("page") < max_pages)
+    folder = run_folder(spark, "backfill_pages")
+    docs.join(pages, "_id").repartition("page").write.partitionBy("page").parquet(folder)
+    return folder, pages.groupBy("page").agg(F.max("_id").alias("last_id")).orderBy("page").collect()
+
+
 def paged_backfill(
     source: DataFrame, coll: Collection, progress_table: str, page_size: int = 500, max_pages: int | None = None
 ) -> bool:
     """Backfill ``source`` into ``coll`` page by page in ``_id`` order, resuming after the last commit.
 
-    Each page is the next ``page_size`` documents after the recorded ``_id``
-    (a bounded top-k, pushed down as ``_id > last``).  It is put beside the
-    collection before its last ``_id`` is recorded, so a run stopped anywhere
-    redoes at most one page, redoing a page changes nothing, and a page costs
-    the same however large the collection is.  Returns True once an empty page
-    is reached and all pages are settled, False if stopped by ``max_pages``.
+    The documents after the recorded ``_id`` are dealt into pages of
+    ``page_size`` once, so that a page reads nothing but its own documents.
+    Each page is put beside the collection and then its last ``_id`` recorded,
+    before the next one starts: a run stopped anywhere redoes at most one page,
+    redoing a page changes nothing, and a page costs the same however large the
+    source and the collection are.  Returns True once no page is left and all
+    are settled, False if stopped by ``max_pages``.
     """
     spark = source.sparkSession
     require(coll)
+    records = f"{shared_root(spark)}/progress/{progress_table}"
     if not spark.catalog.tableExists(progress_table):
-        spark.createDataFrame([], PROGRESS_SCHEMA).write.format("parquet").saveAsTable(progress_table)
-    done = 0
-    while max_pages is None or done < max_pages:
-        last = spark.table(progress_table).agg(F.max("page").alias("page"), F.max("last_id").alias("last_id")).first()
-        todo = source if last["last_id"] is None else source.where(F.col("_id") > F.lit(last["last_id"]))
-        # At most page_size rows, staged once for both uses below.
-        page = materialize(todo.orderBy("_id").limit(page_size), "backfill_page")
-        page_last = page.agg(F.max("_id").alias("m")).first()["m"]
-        if page_last is None:
-            coll.settle()
-            return True
-        number = 0 if last["page"] is None else last["page"] + 1
-        coll.put_beside(with_counts(page), number)
-        append_rows(spark, progress_table, spark.createDataFrame([(number, page_last)], PROGRESS_SCHEMA))
-        done += 1
-    return False
+        spark.sql(f"CREATE TABLE {progress_table} ({PROGRESS_SCHEMA}) USING json LOCATION '{records}'")
+    spark.catalog.refreshTable(progress_table)  # a stopped call may have left records that this session hasn't seen
+    last = spark.table(progress_table).agg(F.max("page").alias("page"), F.max("last_id").alias("last_id")).first()
+    todo = source if last["last_id"] is None else source.where(F.col("_id") > F.lit(last["last_id"]))
+    first = 0 if last["page"] is None else last["page"] + 1
+    folder, pages = stage_pages(todo, page_size, max_pages)
+    for page in pages:
+        number = first + page["page"]
+        docs = spark.read.schema(source.schema).parquet(f"{folder}/page={page['page']}")
+        coll.put_beside(with_counts(docs), number)
+        write_line(spark, f"{records}/{number}.json", json.dumps({"page": number, "last_id": page["last_id"]}))
+    spark.catalog.refreshTable(progress_table)
+    if max_pages is not None and len(pages) >= max_pages:
+        return False
+    coll.settle()
+    return True
 
 
 def resumable_scan_migration(

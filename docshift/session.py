@@ -98,6 +98,15 @@ def run_folder(spark: SparkSession, purpose: str, run: str | None = None) -> str
     return f"{shared_root(spark)}/runs/{purpose}_{run or run_id()}"
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write a file of one line at ``path``, for records too small and too frequent for a Spark job each."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    out = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(file, True)
+    out.write(f"{line}\n".encode())
+    out.close()
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete ``folder``, which the caller created in this run."""
     jvm = spark.sparkContext._jvm

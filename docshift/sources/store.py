@@ -109,6 +109,7 @@ class Collection:
         self.buckets = buckets
         self.keep_own = max(keep_own, 1)
         self._own: list[str] = []
+        self._begun: dict[str, list[str]] = {}  # the generation that this object has put documents beside, and its columns
 
     def exists(self) -> bool:
         return table_exists(self.spark, self.name)
@@ -164,16 +165,19 @@ class Collection:
         latest part counts.  A part that is written again, after a stop, takes the place of its first attempt.  Call
         :meth:`settle` at the end of the run.
         """
-        base, columns = f"{self.name}__base", self.read().columns
-        folder = self._beside()
+        base = f"{self.name}__base"
+        under = view_target(self.spark, base) or self.generation()
+        columns = self._begun.get(under) or self.read().columns
         rows = rows.select(*[f"`{c}`" for c in columns], F.lit(False).alias(GONE))
         if gone is not None:
             rows = rows.unionByName(gone.select(*key, F.lit(True).alias(GONE)), allowMissingColumns=True)
-        rows.write.mode("overwrite").parquet(f"{folder}/part={part}")
-        if not table_exists(self.spark, base):
-            publish_view(self.spark, base, self.generation())
-        # written anew for every part, as a view keeps the list of files that it found first
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._with_parts(columns, key)}")
+        rows.write.mode("overwrite").parquet(f"{self._beside(under)}/part={part}")
+        if under not in self._begun:
+            if not table_exists(self.spark, base):
+                publish_view(self.spark, base, under)
+            # once for all parts, as their folder is listed whenever the view is read
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._with_parts(columns, key)}")
+            self._begun = {under: columns}
 
     def before(self, part: int, key: tuple[str, ...] = ("_id",)) -> DataFrame:
         """The collection as it was before step ``part``, also when that step is repeated after a stop."""
@@ -194,9 +198,9 @@ class Collection:
         if table_exists(self.spark, f"{self.name}__base"):
             self.commit(self.read())
 
-    def _beside(self) -> str:
+    def _beside(self, base: str | None = None) -> str:
         """The folder for changes to the present base generation; a continued run finds it again."""
-        base = view_target(self.spark, f"{self.name}__base") or self.generation()
+        base = base or view_target(self.spark, f"{self.name}__base") or self.generation()
         of = zlib.crc32(base.encode())
         return f"{shared_root(self.spark)}/beside/{self.name}_{of:08x}"
 

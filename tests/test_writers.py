@@ -76,6 +76,23 @@ def test_paged_backfill_resumes_after_a_stop(spark):
     assert [r.page for r in spark.table(f"{db}.progress").orderBy("page").collect()] == [0, 1, 2]
 
 
+def test_a_page_reads_only_its_own_documents(spark, monkeypatch):
+    db, read = new_run_database(spark, "test"), []
+    docs = sales(spark).repartition(1)
+    target = Collection(spark, f"{db}.replica")
+    target.commit(with_counts(docs.limit(0)))
+    put = Collection.put_beside
+
+    def looked_at(self, rows, part):
+        read.append(sum(spark.read.parquet(f).count() for f in rows.inputFiles()))
+        put(self, rows, part)
+        assert target.read().count() == sum(read)  # readers see every page before the next one starts
+
+    monkeypatch.setattr(Collection, "put_beside", looked_at)
+    assert paged_backfill(docs, target, f"{db}.progress", page_size=4) is True
+    assert read == [4, 2]
+
+
 def test_own_intermediate_generations_are_dropped(spark):
     db = new_run_database(spark, "test")
     first = Collection(spark, f"{db}.c")
