@@ -23,6 +23,15 @@ from docshift.udf import ship_by_value
 
 ship_by_value(__name__)
 
+# Documents that are Python objects at the same time: as such they take many times their size in Arrow.
+ROWS_AT_ONCE = 256
+
+
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
 
 def map_documents(
     docs: DataFrame, fn: Callable[[dict, str], dict], schema: T.StructType, key: str = "_id"
@@ -32,7 +41,7 @@ def map_documents(
     names = schema.fieldNames()
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             out = []
             for doc in batch.to_pylist():
                 result = dict(fn(dict(doc), doc[key]) or {})
@@ -72,7 +81,7 @@ def split_documents(
     names = schema.fieldNames()
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             out = [row for doc in batch.to_pylist() for row in _keyed_children(doc, fn, names, key)]
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 

@@ -92,3 +92,22 @@ def test_python_and_column_splits_agree(spark):
     python = split_documents(sales(spark), market_split_in_python, S.SPLIT_DOC)
     cols = ["parent_id", "pos", "_id", "id", "bus"]
     assert sorted(map(str, column.select(*cols).collect())) == sorted(map(str, python.select(*cols).collect()))
+
+
+def test_python_functions_hold_few_documents_at_once(spark):
+    import weakref
+
+    from pyspark.sql import types as T
+
+    def count_alive(doc, key, alive=[]):
+        class Text(str):
+            pass
+
+        text = Text(key)
+        alive[:] = [r for r in alive if r() is not None] + [weakref.ref(text)]
+        return {"text": text, "alive": len(alive)}
+
+    docs = spark.range(8000).selectExpr("string(id) AS _id")
+    schema = T.StructType().add("_id", "string").add("text", "string").add("alive", "integer")
+    found = map_documents(docs, count_alive, schema).selectExpr("count(distinct _id) AS n", "count_if(text = _id) AS same", "max(alive) AS alive").first()
+    assert found.n == found.same == 8000 and found.alive < 600
