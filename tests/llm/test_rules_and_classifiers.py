@@ -3,8 +3,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from docshift.llm.classify import held_out
 from docshift.llm.fertility import fertility_rules
-from docshift.llm.quality import quality_scores
+from docshift.llm.quality import quality_scores, train_quality
 from docshift.llm.toxicity import toxicity_scores
 
 from .conftest import table
@@ -37,6 +38,14 @@ def test_quality_on_held_out_documents(spark, odd):
     assert quality_scores(table(spark, []), labels.limit(0)).count() == 0
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Made-up texts of one word, whose average length is one of the measures."""
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "repeat('x', int(1 + id % 7)) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    average = docs.where(~held_out()).agg(F.avg(F.length("text"))).first()[0]
+    assert abs(train_quality(docs, labels).mean[-1] - average) < 1e-9
+
+
 def test_toxicity_on_held_out_documents(spark, odd):
     docs, labels = corpus(spark, "toxic")
     found = toxicity_scores(docs, labels).join(labels, "doc_id").where("held_out").collect()
