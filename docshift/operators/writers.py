@@ -6,6 +6,10 @@ unique on both sides after change resolution, so the join itself cannot skew.
 Repeated keys in a change set are resolved first with an aggregation on the
 key (``min_by`` / ``max_by``), which combines map-side.
 
+Where both sides are large and the result needn't be bucketed, compare their ids
+first (:func:`compare_keys`): documents that only one side has then stay where
+they are.
+
 Each merge returns ``(result, rejected)``: the target rows afterwards and the
 changes that were not applied, with a reason.
 """
@@ -13,12 +17,14 @@ changes that were not applied, with a reason.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshift.schema import conform_frame
+from docshift.session import run_folder
 
 KEY = "_id"
 REASON_EXISTS = "exists"
@@ -50,11 +56,49 @@ def _outer(target: DataFrame, changes: DataFrame) -> DataFrame:
     return _tagged(target, "_t").join(_tagged(changes, "_c"), KEY, "full_outer")
 
 
+@dataclass
+class Keys:
+    """The ids of a target and its changes by who has them: ``target``, ``changes`` or ``both``."""
+
+    spark: SparkSession
+    folder: str
+    counts: dict[str, int]
+    unique: bool  # no id is changed twice
+
+    def having(self, side: str) -> DataFrame:
+        """The ids of ``side``, read from its own folder, so that the planner knows how short the list is."""
+        if not self.counts[side]:
+            return self.spark.createDataFrame([], f"{KEY} string")
+        return self.spark.read.schema(f"{KEY} string").parquet(f"{self.folder}/side={side}")
+
+    def only(self, docs: DataFrame, side: str) -> DataFrame:
+        """Those documents of the target or the changes, ``side``, that the other lacks; joined to the shorter list of ids."""
+        if not self.counts[side] or not self.counts["both"]:
+            return docs.where(F.lit(self.counts[side] > 0))
+        if self.counts[side] > self.counts["both"]:
+            return docs.join(self.having("both"), KEY, "left_anti")
+        ids = self.having(side).withColumnRenamed(KEY, "_own")
+        return docs.join(ids, F.col(KEY).eqNullSafe(F.col("_own")), "left_semi")
+
+
+def compare_keys(target: DataFrame, changes: DataFrame) -> Keys:
+    """Find which ids ``target`` and ``changes`` share, without moving their documents."""
+    spark, folder = target.sparkSession, run_folder(target.sparkSession, "keys")
+    changed = changes.groupBy(KEY).agg(F.count(F.lit(1)).alias("times"))
+    both = changed.join(target.select(KEY, F.lit(True).alias("held")), KEY, "full_outer")
+    side = F.when(F.col("times").isNull(), "target").when(F.col("held").isNull(), "changes").otherwise("both")
+    both.select(KEY, "times", side.alias("side")).write.partitionBy("side").parquet(folder)
+    ids = spark.read.schema(f"{KEY} string, times long, side string").parquet(folder)
+    found = {r["side"]: r for r in ids.groupBy("side").agg(F.count(F.lit(1)).alias("n"), F.max("times").alias("times")).collect()}
+    counts = {name: found[name]["n"] if name in found else 0 for name in ("target", "changes", "both")}
+    return Keys(spark, folder, counts, all((r["times"] or 1) == 1 for r in found.values()))
+
+
 def _reject_rows(joined: DataFrame, cond, reason: str) -> DataFrame:
     return joined.where(cond).select(F.col(KEY), F.lit(reason).alias("reason"))
 
 
-def upsert(target: DataFrame, changes: DataFrame, order: list[str] | None = None, unique: bool = False):
+def upsert(target: DataFrame, changes: DataFrame, order: list[str] | None = None, unique: bool = False, keys: Keys | None = None):
     """Insert new ids and wholly replace existing ones; other target rows stay.
 
     ``changes`` is conformed to the target's schema by name, so fields it
@@ -64,6 +108,9 @@ def upsert(target: DataFrame, changes: DataFrame, order: list[str] | None = None
     """
     schema: T.StructType = target.schema
     changes = conform_frame(_resolve(changes, order, "last", unique), schema)
+    if keys:
+        none = keys.having("both").where(F.lit(False)).select(KEY, F.lit(None).cast("string").alias("reason"))
+        return keys.only(target, "target").unionByName(changes), none
     joined = _outer(target, changes)
     cols = [c for c in schema.fieldNames() if c != KEY]
     out = joined.select(
@@ -74,13 +121,15 @@ def upsert(target: DataFrame, changes: DataFrame, order: list[str] | None = None
     return out, rejected
 
 
-def create(target: DataFrame, changes: DataFrame, order: list[str] | None = None, unique: bool = False):
+def create(target: DataFrame, changes: DataFrame, order: list[str] | None = None, unique: bool = False, keys: Keys | None = None):
     """Insert only ids the target lacks; a change for an existing id is rejected ('exists').
 
     Repeated change keys keep the first row in ``order`` (see :func:`upsert`).
     """
     schema: T.StructType = target.schema
     changes = conform_frame(_resolve(changes, order, "first", unique), schema)
+    if keys:
+        return target.unionByName(keys.only(changes, "changes")), keys.having("both").select(KEY, F.lit(REASON_EXISTS).alias("reason"))
     joined = _outer(target, changes)
     cols = [c for c in schema.fieldNames() if c != KEY]
     out = joined.select(
@@ -121,7 +170,9 @@ def merge_patches(patches: DataFrame, order: list[str]) -> DataFrame:
     return merged.select(KEY, *[build().alias(name) for name, build in built])
 
 
-def update(target: DataFrame, patches: DataFrame, unique: bool = False, order: list[str] | None = None):
+def update(
+    target: DataFrame, patches: DataFrame, unique: bool = False, order: list[str] | None = None, keys: Keys | None = None
+):
     """Patch existing ids: a non-NULL patch value wins, NULL keeps the target's.
 
     Objects merge field by field at every depth; arrays and scalars are
@@ -152,7 +203,10 @@ def update(target: DataFrame, patches: DataFrame, unique: bool = False, order: l
         return merge_value(F.col(f"_t.`{c}`"), F.col(f"_c.`{c}`"), schema[c].dataType)
 
     out = joined.where(F.col("_t").isNotNull()).select(F.col(KEY), *[merged(c).alias(c) for c in cols])
-    rejected = _reject_rows(joined, F.col("_t").isNull(), REASON_MISSING)
+    if keys and unique:
+        rejected = keys.having("changes").select(KEY, F.lit(REASON_MISSING).alias("reason"))
+    else:
+        rejected = _reject_rows(joined, F.col("_t").isNull(), REASON_MISSING)
     if repeated_rejects is not None:
         rejected = rejected.unionByName(repeated_rejects)
     return out, rejected

@@ -89,7 +89,9 @@ def run_migration(
 
     docs = source if where is None else source.where(where)
     if page is not None:
-        docs = docs.join(page_slice(docs.select("_id"), "_id", page[0], page[1]).select("_id"), "_id", "left_semi")
+        # written first, so that a short page is broadcast instead of shuffling the source
+        chosen = materialize(page_slice(docs.select("_id"), "_id", page[0], page[1]).select("_id"), "page")
+        docs = docs.join(chosen, "_id", "left_semi")
     seen, kept = Observation("matched"), Observation("kept")
     docs = docs.observe(seen, F.count(F.lit(1)).alias("matched"))
     out = docs if transform is None else transform(docs)
@@ -103,15 +105,16 @@ def run_migration(
         # fields that the documents don't have are left alone
         ready = ready.select(*[c for c in ready.columns if c in out.columns])
 
-    held = ready.select("_id").distinct().join(current.select("_id", F.lit(True).alias("held")), "_id", "left")
-    found = held.agg(F.count_if("held").alias("held"), F.count_if(F.col("held").isNull()).alias("lacked")).first()
+    keys = W.compare_keys(current, ready)
     merge = {"index": W.upsert, "create": W.create, "update": W.update}[action]
-    merged, rejected = merge(current, ready)
+    merged, rejected = merge(current, ready, unique=keys.unique, keys=keys)
+    if target.buckets:
+        merged = merged.repartition(target.buckets, "_id")
     rejected = materialize(rejected.union(fitted.where("reason IS NOT NULL").select("_id", "reason")), "migration_rejects")
     target.commit(merged)
     counts = {**seen.get, **kept.get}
     counts["skipped"] = counts["matched"] - counts["kept"]
-    written = {"inserted": 0 if action == "update" else found["lacked"], "replaced": 0 if action == "create" else found["held"]}
+    written = {"inserted": 0 if action == "update" else keys.counts["changes"], "replaced": 0 if action == "create" else keys.counts["both"]}
     return MigrationResult(target.read(), rejected, counts, written)
 
 
@@ -153,7 +156,7 @@ def run_configured(spark: SparkSession, root: str, cfg, db: str, mappings: Colle
     source_table, target_table = INDEX_TABLES.get(cfg["from_index"]), INDEX_TABLES.get(cfg["to_index"])
     source = read_table(spark, root, source_table) if source_table else spark.createDataFrame([], S.SALE_DOC)
     if target_table:
-        target = attach(spark, db, f"{name}__{cfg['to_index']}", root, target_table)
+        target = attach(spark, db, f"{name}__{cfg['to_index']}", root, target_table, bucketed=False)  # merged only once
     else:
         target = Collection(spark, f"{db}.{name}__{cfg['to_index']}")
         target.create(S.SPLIT_DOC if name == SPLIT else source.schema)

@@ -186,3 +186,31 @@ def test_in_place_edits_write_few_files(spark):
 
     frame = rewrite_in_place(spark, store("sf0.01"))
     assert len(frame.inputFiles()) <= 8
+
+
+@pytest.mark.parametrize("write", [W.upsert, W.create, W.update])
+def test_merges_by_compared_ids(spark, write):
+    target = spark.createDataFrame([("a", 1, 1), ("b", 2, None), ("c", 3, 3)], SCHEMA)
+    for more, lacked in (([], 1), ([("d", 5, 5), ("e", 6, 6), ("f", 7, 7)], 4), ([("b", 8, 8)], 1)):
+        changes = spark.createDataFrame([("b", None, 20), ("new", 9, 9), *more], SCHEMA)
+        keys = W.compare_keys(target, changes)
+        assert keys.unique == (more != [("b", 8, 8)]) and keys.counts == {"target": 2, "both": 1, "changes": lacked}
+        found, expected = write(target, changes, unique=keys.unique, keys=keys), write(target, changes)
+        assert [sorted(map(str, f.collect())) for f in found] == [sorted(map(str, e.collect())) for e in expected]
+
+
+def test_configured_runs_dont_shuffle_documents_of_one_side(spark, monkeypatch):
+    from docshift.plans.migrate import run_migration
+
+    plans, commit = [], Collection.commit
+
+    def look(self, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return commit(self, rows)
+
+    coll = Collection(spark, f"{new_run_database(spark, 'test')}.t")
+    coll.commit(sales(spark))
+    monkeypatch.setattr(Collection, "commit", look)
+    for action in ("index", "create"):
+        run_migration(sales(spark), coll, action)
+    assert len(plans) == 2 and not any("hashpartitioning" in p for p in plans)
