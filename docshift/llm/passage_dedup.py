@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshift.llm.marks import with_mark
 from docshift.llm.text import LOWER, chunks, column, mix, word_hashes, word_spans
 from docshift.session import materialize
 from docshift.udf import ship_by_value
 
 ship_by_value(__name__)
 
-FILTER_BITS = 1 << 27
 PASSAGE_WORDS = 20  # in a row that unrelated texts don't share by chance
 
 _PLACES = np.random.default_rng(11).integers(0, 1 << 63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,22 +104,6 @@ def _units(min_words: int, passage_words: int):
     return run
 
 
-def _with_mark(rows: DataFrame, key: Column, among: DataFrame) -> DataFrame:
-    """``rows`` with ``__marked``, which is true wherever ``key`` is in the one column of ``among``, and seldom elsewhere.
-
-    It tells which rows a join with ``among`` can concern, so that the others need no shuffle.  A bitmap of fixed
-    size, 16 MiB, holds a bit for each value; others may share it, so the join still decides.
-    """
-    slot = lambda value: value.bitwiseAND(FILTER_BITS - 1) + 1
-    known = slot(F.col(f"`{among.columns[0]}`"))
-    bits = among.groupBy(F.bitmap_bucket_number(known).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(known)).alias("__bits"))
-    place = F.bitmap_bit_position(slot(key))
-    byte = F.conv(F.hex(F.substring("__bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
-    found = rows.withColumn("__bucket", F.bitmap_bucket_number(slot(key))).join(F.broadcast(bits), "__bucket", "left")
-    return found.withColumn("__marked", marked).drop("__bucket", "__bits")
-
-
 def repeated_passages(docs: DataFrame, min_words: int = 6, passage_words: int = 0) -> DataFrame:
     """Every later occurrence of a line or sentence that stands elsewhere too.
 
@@ -137,7 +121,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 6, passage_words: int =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     units = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_units(min_words, passage_words), UNITS)
     repeated = materialize(units.groupBy("digest").count().where("count > 1").select("digest"), "digests")
-    likely = _with_mark(units, F.col("digest"), repeated).where("__marked").drop("__marked")
+    likely = with_mark(units, F.col("digest"), repeated).where("__marked").drop("__marked")
     places = materialize(likely.join(repeated, "digest"), "places")
     # written, so that the join can split a passage with a large share of all places
     kept = materialize(places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("kept")), "kept")
@@ -171,7 +155,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     spans = passages.groupBy(F.col("text_key").alias("__key"), F.col("doc_id").alias("__doc")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
     spans = materialize(spans, "spans")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = _with_mark(docs, F.xxhash64("text"), spans.select("__key"))
+    rows = with_mark(docs, F.xxhash64("text"), spans.select("__key"))
     same = (F.col("doc_id") == F.col("__doc")) & (F.xxhash64("text") == F.col("__key"))
     cut = rows.where("__marked").join(spans, same, "left").select(*columns, "__spans").mapInArrow(_cut, docs.schema)
     return rows.where("NOT __marked").select(*columns).union(cut)

@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_passages
-from docshift.llm import jaccard_join, vector_dedup
+from docshift.llm import jaccard_join, line_dedup, vector_dedup
 from docshift.llm.components import connected_components
 from docshift.llm.jaccard_join import jaccard_components
 from docshift.llm.line_dedup import remove_repeated_lines, repeated_runs
@@ -241,3 +242,42 @@ def test_equal_vectors_are_compared_as_one(spark, monkeypatch):
     found = {r.vec_id: tuple(r)[1:] for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert compared[0] <= 3
     assert found == {i: (399, 3, i == 3) for i in range(3, 403)} | {1: (0, 1, True), 2: (0, 2, True)}
+
+
+def parts_after(spark, job, docs):
+    """The partitions that documents end up in, by ``doc_id``, if large tables are joined."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return {r.doc_id: r.part for r in job(docs).select("doc_id", F.spark_partition_id().alias("part")).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_texts_without_repeated_lines_are_not_shuffled(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    docs = table(spark, [f"own line {i}" for i in range(40)] + [long, long]).coalesce(1)
+    parts = parts_after(spark, remove_repeated_lines, docs)
+    assert len(parts) == 42 and len({parts[i] for i in range(40)}) == 1
+
+
+def test_steps_hold_only_lines_that_share_so_much(spark, monkeypatch):
+    """Two documents share 32 lines and 40 others one line: these must not be carried through the steps for longer runs."""
+    run, line = "\n".join(f"line {i} of a run" for i in range(32)), " ".join(f"word{i}" for i in range(30))
+    texts = [run, f"start\n{run}"] + [f"{line}\nown {i}" for i in range(40)]
+    steps = []
+    whole = line_dedup.materialize
+
+    def count(rows, purpose):
+        written = whole(rows, purpose)
+        if purpose == "steps":
+            steps.append(written.count())
+        return written
+
+    monkeypatch.setattr(line_dedup, "materialize", count)
+    found = repeated_runs(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.line, r.run_lines) for r in found) == [(1, 1, 32)] + [(i, 0, 1) for i in range(3, 42)]
+    assert len(steps) == 6 and steps[0] == 2
