@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.llm import jaccard_join, line_dedup, packing, passage_dedup, quality
+from docshift.llm.marks import without
 from docshift.llm.tokens import tokenizer_path
 from docshift.session import materialize
 
@@ -27,8 +28,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its word shingles."""
-    groups = jaccard_join.jaccard_components(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    copies = jaccard_join.jaccard_components(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return without(docs, "doc_id", materialize(copies, "copies"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

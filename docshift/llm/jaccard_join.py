@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshift.llm.components import connected_components
+from docshift.llm.marks import with_mark, without
 from docshift.llm.text import chunks, column, mix, shingle_sets
 from docshift.llm.units import map_groups
 from docshift.session import materialize
@@ -186,7 +187,8 @@ def _rarest(words: int, percent: int):
 def group_by_keys(keyed: DataFrame) -> DataFrame:
     """Put nodes together that share a key, directly or through others: ``node, component``, for groups of two or more."""
     shared = materialize(keyed.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1"), "keys")
-    found = connected_components(keyed.join(shared, "key").where("node != first").select("node", "first"))
+    likely = with_mark(keyed, F.col("key"), shared.select("key")).where("__marked")  # most keys stand alone
+    found = connected_components(materialize(likely.join(shared, "key").where("node != first").select("node", "first"), "alike"))
     return found.union(found.select(F.col("component").alias("node"), "component").distinct())
 
 
@@ -254,14 +256,14 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = materialize(usable.groupBy(*same).agg(F.min("doc_id").alias("node")), "sets")
 
-    keyed = usable.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), F.explode("keys").alias("key")
-    )
+    copies = usable.select("doc_id").join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_anti").distinct()
+    keyed = without(usable, "doc_id", materialize(copies, "copies")).select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     sizes = signed.select(F.col("doc_id").alias("node"), "n_shingles")
     found = group_by_keys(keyed).join(sizes, "node")
     members = materialize(found.groupBy("node", "component").agg(F.max("n_shingles").alias("n")), "members")
     # most documents resemble no other, so only a small part of the text is kept for the products
-    texts = materialize(docs.withColumnRenamed("doc_id", "node").join(members.select("node"), "node", "left_semi"), "texts")
+    marked = with_mark(docs.withColumnRenamed("doc_id", "node"), F.xxhash64("node"), members.select(F.xxhash64("node")))
+    texts = materialize(marked.where("__marked").drop("__marked"), "texts")
     dealt = deal(members)
     if not dealt.where("blocks > 1").isEmpty():
         divided = divide_large_groups(dealt, texts, words, percent)

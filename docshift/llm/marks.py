@@ -22,3 +22,13 @@ def with_mark(rows: DataFrame, key: Column, among: DataFrame) -> DataFrame:
     marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
     found = rows.withColumn("__bucket", F.bitmap_bucket_number(slot(key))).join(F.broadcast(bits), "__bucket", "left")
     return found.withColumn("__marked", marked).drop("__bucket", "__bits")
+
+
+def without(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """``rows`` whose long ``key`` is not in ``others``, which has that one column; rows without a key stay.
+
+    ``rows`` is read twice, and only those that are likely in ``others`` are shuffled.
+    """
+    marked = with_mark(rows, F.xxhash64(F.col(key).cast("long")), others.select(F.xxhash64(F.col(key).cast("long"))))
+    left = marked.where("__marked").join(others, key, "left_anti")
+    return marked.where("NOT __marked").select(rows.columns).union(left.select(rows.columns))

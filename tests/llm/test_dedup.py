@@ -4,7 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_repeated_passages
+from corpus_pipeline import drop_near_duplicates, drop_repeated_passages
 from docshift.llm import jaccard_join, line_dedup, vector_dedup
 from docshift.llm.components import connected_components
 from docshift.llm.jaccard_join import jaccard_components
@@ -264,6 +264,12 @@ def test_texts_without_repeated_lines_are_not_shuffled(spark):
     assert len(parts) == 42 and len({parts[i] for i in range(40)}) == 1
 
 
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    docs = table(spark, [" ".join(f"own{i}x{k}" for k in range(20)) for i in range(40)] + [LINES[0], LINES[0]]).coalesce(1)
+    parts = parts_after(spark, lambda docs: drop_near_duplicates(spark, docs, ""), docs)
+    assert sorted(parts) == list(range(41)) and len({parts[i] for i in range(40)}) == 1
+
+
 def test_steps_hold_only_lines_that_share_so_much(spark, monkeypatch):
     """Two documents share 32 lines and 40 others one line: these must not be carried through the steps for longer runs."""
     run, line = "\n".join(f"line {i} of a run" for i in range(32)), " ".join(f"word{i}" for i in range(30))
